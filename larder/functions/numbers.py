@@ -5,13 +5,11 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# A decimal number with an optional exponent, or NaN / Infinity in any case.
-DECIMAL_PATTERN = r"^[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)([eE][+-]?[0-9]+)?$"
-SPECIAL_PATTERN = r"(?i)^[+-]?(nan|inf|infinity)$"
+# Outer white space, then a decimal number with an optional exponent or NaN / Infinity
+# in any case, then outer white space.
+DOUBLE_PATTERN = r"^\s*([+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)([eE][+-]?[0-9]+)?|[+-]?(?i:nan|inf|infinity))\s*$"
 # Optional sign, digits, optional dot and digits; group 1 is the integer part.
 INTEGER_PART_PATTERN = r"^([+-]?[0-9]+)([.][0-9]*)?$"
-# Outer white space (Java \s: space, tab, line breaks, form feed).
-OUTER_SPACE = r"^\s+|\s+$"
 
 SECONDS_PER_DAY = 86400
 
@@ -23,11 +21,11 @@ def _col(c: str | Column) -> Column:
 def lenient_double(c: str | Column) -> Column:
     """Text to double: decimal numbers (exponent allowed), NaN and Infinity; else NULL.
 
-    ``try_cast`` alone would accept Java suffixes such as '5d', so the text is gated first.
+    ``try_cast`` alone would accept Java suffixes such as '5d', so a pattern gates it;
+    the cast itself ignores the outer white space the pattern allows.
     """
-    text = F.regexp_replace(_col(c), OUTER_SPACE, "")
-    ok = text.rlike(DECIMAL_PATTERN) | text.rlike(SPECIAL_PATTERN)
-    return F.when(ok, text.try_cast("double"))
+    col = _col(c)
+    return F.when(col.rlike(DOUBLE_PATTERN), col.try_cast("double"))
 
 
 def lenient_long(c: str | Column) -> Column:
@@ -35,8 +33,7 @@ def lenient_long(c: str | Column) -> Column:
 
     '12.9' gives 12 while '1e3', 'oops' and ISO dates give NULL; overflow gives NULL.
     """
-    whole = F.regexp_extract(F.trim(_col(c)), INTEGER_PART_PATTERN, 1)
-    return F.when(whole != "", whole.try_cast("long"))
+    return F.regexp_extract(F.trim(_col(c)), INTEGER_PART_PATTERN, 1).try_cast("long")
 
 
 def rounded_ratio(num: str | Column, den: str | Column, digits: int = 2) -> Column:

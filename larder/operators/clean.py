@@ -81,8 +81,8 @@ def in_bounds(bounds: Mapping[str, tuple[float, float]] = spec.NUTRIENT_BOUNDS)
     """True when each bounded column is NULL or within its inclusive bounds (NaN fails)."""
     cond = F.lit(True)
     for c, (lo, hi) in bounds.items():
-        col = F.col(c)
-        cond = cond & (col.isNull() | ((col >= lo) & (col <= hi) & ~F.isnan(col)))
+        # Spark orders NaN above every number, so NaN fails the upper bound.
+        cond = cond & F.coalesce(F.col(c).between(lo, hi), F.lit(True))
     return cond
 
 

@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from larder import spec
 from larder.operators.clean import (
@@ -34,7 +35,10 @@ TIE_COLUMNS = [c for c in spec.SILVER_COLUMNS if c not in (spec.KEY, spec.TIME)]
 
 def required_rows(df: DataFrame) -> DataFrame:
     """Steps 1 to 3: sentinels to NULL, lenient casts, keep the 17 columns, require code and name."""
-    step = nullify_sentinels(df)
+    # No placeholder text parses as a number, so the sentinel rule only needs to touch
+    # the columns that stay text; the cast columns get NULL from the lenient cast alone.
+    cast_cols = set(spec.NUTRIENTS) | {spec.TIME}
+    step = nullify_sentinels(df, cols=[c for c in df.columns if c not in cast_cols and isinstance(df.schema[c].dataType, T.StringType)])
     step = cast_lenient(step)
     step = select_columns(step, spec.KEPT_COLUMNS, strict=False)
     return require_non_empty(step)
@@ -67,12 +71,12 @@ def _clean_view(df: DataFrame) -> dict[str, Column]:
     """Cleaned values of the 17 kept columns as expressions over the original row."""
     out: dict[str, Column] = {}
     for c in spec.KEPT_COLUMNS:
-        v = nullify(c)
         if c in spec.NUTRIENTS:
-            v = lenient_double(v)
+            out[c] = lenient_double(c)
         elif c == spec.TIME:
-            v = lenient_long(v)
-        out[c] = v
+            out[c] = lenient_long(c)
+        else:
+            out[c] = nullify(c)
     return out
 
 
@@ -87,7 +91,7 @@ def rejection_reason(df: DataFrame) -> Column:
     empty = ~_any_not_null([view[c] for c in others])
     bounds_ok = F.lit(True)
     for c, (lo, hi) in spec.NUTRIENT_BOUNDS.items():
-        bounds_ok = bounds_ok & (view[c].isNull() | ((view[c] >= lo) & (view[c] <= hi) & ~F.isnan(view[c])))
+        bounds_ok = bounds_ok & F.coalesce(view[c].between(lo, hi), F.lit(True))
     return (
         F.when(missing, REASONS[0])
         .when(empty, REASONS[1])

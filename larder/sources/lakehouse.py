@@ -24,11 +24,11 @@ import datetime as dt
 import uuid
 from collections.abc import Mapping
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from larder import spec
+from larder.sources.staging import path_exists
 
 LOG_DIR = "_commit_log"
 
@@ -129,10 +129,10 @@ class LayerStore:
 
     # ---- commit log -------------------------------------------------------------
     def _own_log(self) -> DataFrame | None:
-        try:
-            return self.spark.read.option("recursiveFileLookup", "true").schema(spec.COMMIT_LOG_SCHEMA).parquet(f"{self.root}/{LOG_DIR}")
-        except AnalysisException:
+        path = f"{self.root}/{LOG_DIR}"
+        if not path_exists(self.spark, path):
             return None
+        return self.spark.read.option("recursiveFileLookup", "true").schema(spec.COMMIT_LOG_SCHEMA).parquet(path)
 
     def log(self) -> DataFrame:
         """Every committed write: attached history first, then this store's commits."""

@@ -7,12 +7,16 @@ from pyspark.errors import AnalysisException
 
 
 def path_exists(spark: SparkSession, path: str) -> bool:
-    """True when ``path`` exists on the storage Spark reads (works for remote URIs)."""
-    try:
-        spark.read.format("binaryFile").load(path)
-        return True
-    except AnalysisException:
-        return False
+    """True when ``path`` exists on the storage Spark reads (any Hadoop file-system URI)."""
+    jvm = spark.sparkContext._jvm
+    if jvm is None:
+        try:
+            spark.read.format("binaryFile").load(path)
+            return True
+        except AnalysisException:
+            return False
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(hpath)
 
 
 def stage_parquet(df: DataFrame, dest: str, refresh: bool = False, compression: str = "snappy") -> DataFrame:
