@@ -19,10 +19,9 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from larder import spec
-from larder.functions import lenient_long
 from larder.operators.clean import nullify_sentinels, require_non_empty, select_columns
 from larder.operators.gold import brand_nutrition_profile, grade_by_country, top_ingredients_by_grade
-from larder.operators.incremental import high_watermark_value, stamp_ingest_time
+from larder.operators.incremental import high_watermark_value, row_time
 from larder.operators.merge import upsert, upsert_metrics
 from larder.plans.cleaning import silver_rows
 from larder.sources.delimited import parse_export_files
@@ -59,16 +58,19 @@ class LoadResult:
     mark: int | None
 
 
-def bronze_first_load(store: LayerStore, dump: DataFrame, at: dt.datetime | None = None) -> LoadResult:
-    """Create bronze from a whole dump: the 17 kept columns, every row stamped with one instant."""
+def bronze_first_load(store: LayerStore, rows: DataFrame, at: dt.datetime | None = None) -> LoadResult:
+    """Create (or replace) bronze from whole input rows, every row stamped with one instant.
+
+    Bronze takes the columns it is given; ``kept_dump_columns`` projects a full dump.
+    """
     at = load_instant(store.spark, at)
-    rows = _stamp(select_columns(dump, spec.KEPT_COLUMNS, strict=True), at)
+    rows = _stamp(rows, at)
     obs = Observation("bronze_first_load")
     version = store.write(spec.BRONZE, rows.observe(obs, F.count(F.lit(1)).alias("rows")), "Overwrite", "WRITE", at)
     return LoadResult(version, obs.get["rows"], 0, 0, None)
 
 
-def bronze_incremental_load(store: LayerStore, dump: DataFrame, at: dt.datetime | None = None) -> LoadResult:
+def bronze_incremental_load(store: LayerStore, rows: DataFrame, at: dt.datetime | None = None) -> LoadResult:
     """Append the dump rows whose time is above the committed high-water mark.
 
     Rows without a time, or at or below the mark, are skipped even for new codes. The
@@ -78,9 +80,9 @@ def bronze_incremental_load(store: LayerStore, dump: DataFrame, at: dt.datetime
     at = load_instant(store.spark, at)
     committed = store.read_appended(spec.BRONZE)
     mark = high_watermark_value(committed)
-    kept = select_columns(dump, spec.KEPT_COLUMNS, strict=True)
-    t = lenient_long(spec.TIME)
-    appended = F.lit(True) if mark is None else (t > F.lit(int(mark)))
+    kept = rows
+    t = row_time(rows, spec.TIME)
+    appended = F.lit(True) if mark is None else F.coalesce(t > F.lit(int(mark)), F.lit(False))
     obs = Observation("bronze_incremental_load")
     observed = kept.observe(
         obs,
@@ -88,8 +90,7 @@ def bronze_incremental_load(store: LayerStore, dump: DataFrame, at: dt.datetime
         F.count_if(~appended & t.isNull()).alias("no_time"),
         F.count_if(~appended & t.isNotNull()).alias("at_or_below_mark"),
     )
-    rows = _stamp(observed.filter(appended), at)
-    version = store.write(spec.BRONZE, rows, "Append", "WRITE", at, commit=False)
+    version = store.write(spec.BRONZE, _stamp(observed.filter(appended), at), "Append", "WRITE", at, commit=False)
     metrics = obs.get
     if metrics["appended"] > 0:
         store.commit(spec.BRONZE, version, "WRITE", "Append", at)
@@ -98,11 +99,16 @@ def bronze_incremental_load(store: LayerStore, dump: DataFrame, at: dt.datetime
     return LoadResult(version, metrics["appended"], metrics["no_time"], metrics["at_or_below_mark"], mark)
 
 
-def bronze_load(store: LayerStore, dump: DataFrame, at: dt.datetime | None = None) -> LoadResult:
+def bronze_load(store: LayerStore, rows: DataFrame, at: dt.datetime | None = None) -> LoadResult:
     """First load when bronze has no commit yet, incremental load otherwise."""
     if not store.commits(spec.BRONZE):
-        return bronze_first_load(store, dump, at)
-    return bronze_incremental_load(store, dump, at)
+        return bronze_first_load(store, rows, at)
+    return bronze_incremental_load(store, rows, at)
+
+
+def kept_dump_columns(dump: DataFrame) -> DataFrame:
+    """The 17 columns bronze keeps from a full dump, in bronze order; fails when one is missing."""
+    return select_columns(dump, spec.KEPT_COLUMNS, strict=True)
 
 
 def silver_first_write(store: LayerStore) -> int:
@@ -162,7 +168,7 @@ def silver_incremental_update(store: LayerStore) -> int:
 
 def silver_refresh_run(store: LayerStore, dump: DataFrame, at: dt.datetime | None = None) -> tuple[LoadResult, int]:
     """One batch run: append new dump rows to bronze and commit, then merge silver and commit."""
-    load = bronze_load(store, dump, at)
+    load = bronze_load(store, kept_dump_columns(dump), at)
     return load, silver_upsert(store)
 
 

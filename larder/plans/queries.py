@@ -342,14 +342,14 @@ def bronze_high_watermark(spark: SparkSession, folder: str) -> DataFrame:
 def bronze_first_load(spark: SparkSession, folder: str, at: dt.datetime | None = None) -> DataFrame:
     """A new bronze table from the whole dump, every row stamped with one load instant."""
     st = store(spark, folder)
-    jobs.bronze_first_load(st, dump(spark, folder), at)
+    jobs.bronze_first_load(st, jobs.kept_dump_columns(dump(spark, folder)), at)
     return st.read_appended(spec.BRONZE)
 
 
 def bronze_incremental_load(spark: SparkSession, folder: str, at: dt.datetime | None = None) -> DataFrame:
     """The dump rows appended to bronze because their time is above the committed mark."""
     st = store(spark, folder)
-    result = jobs.bronze_incremental_load(st, dump(spark, folder), at)
+    result = jobs.bronze_incremental_load(st, jobs.kept_dump_columns(dump(spark, folder)), at)
     return st.read_version(spec.BRONZE, result.version)
 
 

@@ -197,8 +197,11 @@ class LayerStore:
         row.coalesce(1).write.mode("errorifexists").parquet(f"{self.root}/{LOG_DIR}/{table}-v{version:06d}")
 
     # ---- reads ------------------------------------------------------------------
-    def read_appended(self, table: str, schema=spec.BRONZE_SCHEMA, stamp_col: str = spec.INGEST_TIME) -> DataFrame:
-        """Committed rows of an append-style table (last full write plus later appends)."""
+    def read_appended(self, table: str, schema=None, stamp_col: str = spec.INGEST_TIME) -> DataFrame:
+        """Committed rows of an append-style table (last full write plus later appends).
+
+        Without ``schema`` the columns come from the files themselves.
+        """
         commits = live_commits(self.commits(table))
         attached_versions = self._attached_versions(table)
         paths = []
@@ -206,8 +209,9 @@ class LayerStore:
             paths.append(self.attached[table])
         paths += [self.data_path(table, c["version"]) for c in commits if c["version"] not in attached_versions]
         if not paths:
-            return self.spark.createDataFrame([], schema)
-        rows = self.spark.read.schema(schema).parquet(*paths)
+            return self.spark.createDataFrame([], schema or spec.BRONZE_SCHEMA)
+        reader = self.spark.read.schema(schema) if schema is not None else self.spark.read
+        rows = reader.parquet(*paths)
         stamps = sorted({c["stamp_us"] for c in commits if c["stamp_us"] is not None})
         return rows.filter(F.col(stamp_col).isin([_micros_literal(m) for m in stamps])) if stamps else rows.limit(0)
 
@@ -225,7 +229,11 @@ class LayerStore:
         return reader.parquet(path)
 
     def read_version(self, table: str, version: int | None, schema=spec.BRONZE_SCHEMA) -> DataFrame:
-        """The rows one version wrote (empty when ``version`` is None)."""
+        """The rows one version wrote (empty when ``version`` is None).
+
+        With ``schema=None`` the columns come from the files.
+        """
         if version is None:
-            return self.spark.createDataFrame([], schema)
-        return self.spark.read.schema(schema).parquet(self.data_path(table, version))
+            return self.spark.createDataFrame([], schema or spec.BRONZE_SCHEMA)
+        reader = self.spark.read.schema(schema) if schema is not None else self.spark.read
+        return reader.parquet(self.data_path(table, version))
