@@ -140,13 +140,15 @@ def parse_tags(df: DataFrame, col: str = spec.TAGS, sep: str = ",", prefix: str
 def conform_schema(df: DataFrame, schema: T.StructType = spec.SILVER_SCHEMA) -> DataFrame:
     """Select, order and cast columns to ``schema``, dropping extras.
 
-    A NULL in a non-nullable field raises at run time instead of being written.
+    A NULL in a non-nullable field raises at run time instead of being written. The
+    check is a filter, so the columns keep their identity (and any partitioning on them).
     """
-    cols = []
-    for field in schema.fields:
-        c = F.col(field.name).cast(field.dataType)
-        if not field.nullable:
-            c = F.when(c.isNull(), F.raise_error(F.lit(f"NULL in required column {field.name}"))).otherwise(c)
-        cols.append(c.alias(field.name))
-    out = df.select(*cols)
-    return out
+    out = df.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields])
+    required = [f.name for f in schema.fields if not f.nullable]
+    if not required:
+        return out
+    missing = F.lit(False)
+    for name in required:
+        missing = missing | F.col(name).isNull()
+    message = F.lit(f"NULL in a required column of {', '.join(required)}")
+    return out.filter(F.when(missing, F.raise_error(message)).otherwise(F.lit(True)))

@@ -72,4 +72,6 @@ def latest_per_key(
         F.struct(*[F.col(c) for c in df.columns]).alias("row"),
     )
     best = source.groupBy(*keys).agg(F.min(sort_key).alias("best"))
-    return best.select(*[F.col(f"best.row.{c}").alias(c) for c in df.columns])
+    # Keys come from the grouping columns, so the output keeps the aggregate's hash
+    # partitioning and a later join or window on the keys needs no new shuffle.
+    return best.select(*[F.col(c) if c in keys else F.col(f"best.row.{c}").alias(c) for c in df.columns])

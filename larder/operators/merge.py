@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 
@@ -27,15 +27,34 @@ def assert_unique_keys(source: DataFrame, keys: Sequence[str]) -> None:
         raise ValueError(f"merge source holds a key more than once: {bad[0].asDict()}")
 
 
+def unique_keys_or_fail(source: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The source unchanged, failing at run time if any key occurs twice.
+
+    The check is a count over a window partitioned by the keys: it runs inside the job
+    that consumes the source, and the join that follows reuses its hash partitioning,
+    so it adds neither a separate pass nor a shuffle.
+    """
+    keys = list(keys)
+    copies = F.count(F.lit(1)).over(Window.partitionBy(*keys))
+    others = [c for c in source.columns if c not in keys]
+    # The guard sits on a value column when there is one, so the key columns (and their
+    # partitioning) stay untouched.
+    guarded = others[0] if others else keys[0]
+    message = F.concat(F.lit("merge source holds a key more than once: "), F.col(keys[0]).cast("string"))
+    check = F.when(copies > 1, F.raise_error(message)).otherwise(F.col(guarded))
+    return source.select(*[check.alias(c) if c == guarded else F.col(c) for c in source.columns])
+
+
 def upsert(target: DataFrame | None, source: DataFrame, keys: Sequence[str], check_unique: bool = True) -> DataFrame:
     """The target with matched rows replaced by the source row and new source rows added.
 
     A target key held by k rows yields k copies of the source row, as a row-wise merge
-    updates each of them. With no target the source is returned as is.
+    updates each of them. With no target the source is returned as is. A source key
+    held twice fails the job that evaluates the result.
     """
     keys = list(keys)
     if check_unique:
-        assert_unique_keys(source, keys)
+        source = unique_keys_or_fail(source, keys)
     if target is None:
         return source
     cols = target.columns

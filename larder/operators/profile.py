@@ -179,8 +179,11 @@ def distinct_counts(df: DataFrame, cols: Sequence[str]) -> DataFrame:
     return wide.select(*[F.coalesce(F.col(c), F.lit(0)).cast("long").alias(c) for c in cols])
 
 
-def approx_distinct_counts(df: DataFrame, cols: Sequence[str], rsd: float = 0.01) -> DataFrame:
-    """One row with HyperLogLog++ distinct-count estimates per column (mergeable sketches)."""
+def approx_distinct_counts(df: DataFrame, cols: Sequence[str], rsd: float = 0.02) -> DataFrame:
+    """One row with HyperLogLog++ distinct-count estimates per column (mergeable sketches).
+
+    The default 2% relative standard deviation keeps a 5% error bound 2.5 deviations away.
+    """
     return df.agg(*[F.approx_count_distinct(c, rsd).cast("long").alias(c) for c in cols])
 
 

@@ -62,8 +62,8 @@ def test_upsert_replaces_whole_rows_and_rejects_duplicate_keys(spark):
     got = sorted(tuple(r) for r in upsert(target, source, ["code"]).collect())
     assert got == [("A", 5, None), ("A", 5, None), ("B", 1, "Bee"), ("C", 2, "Sea")]
     assert sorted(tuple(r) for r in upsert(spark.createDataFrame(got, "code string, t long, brands string"), source, ["code"]).collect()) == got
-    with pytest.raises(ValueError):
-        upsert(target, source.unionByName(source), ["code"])
+    with pytest.raises(Exception, match="more than once"):
+        upsert(target, source.unionByName(source), ["code"]).collect()
 
 
 def _bronze(spark, rows):
