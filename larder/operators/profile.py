@@ -94,10 +94,18 @@ def column_quantiles(
         F.sum("n").over(w).alias("cum"),
         F.sum("n").over(Window.partitionBy(name)).alias("total"),
     )
-    # p is a fraction of 10,000 so the test cum / total >= p stays in exact integer arithmetic.
-    hits = cum.crossJoin(F.broadcast(df.sparkSession.createDataFrame([(p, int(round(p * 10000))) for p in probs], "p double, p10k long")))
-    hits = hits.filter(F.col("cum") * 10000 >= F.col("p10k") * F.col("total"))
-    picked = hits.groupBy(name, "p").agg(F.min("value").alias("value"))
+    # For each p, the least value whose cumulative count reaches p of the total; p is
+    # taken in units of 1/10,000 so the test stays in exact integer arithmetic.
+    picks = cum.groupBy(name).agg(
+        *[
+            F.min(F.when(F.col("cum") * 10000 >= F.col("total") * int(round(p * 10000)), F.col("value"))).alias(f"q{i}")
+            for i, p in enumerate(probs)
+        ]
+    )
+    picked = picks.select(
+        name,
+        F.explode(F.array(*[F.struct(F.lit(p).alias("p"), F.col(f"q{i}").alias("value")) for i, p in enumerate(probs)])).alias("x"),
+    ).select(name, "x.p", "x.value")
     return grid.join(F.broadcast(picked), on=[name, "p"], how="left").select(name, "p", "value")
 
 

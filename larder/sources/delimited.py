@@ -107,10 +107,15 @@ def read_export_paths(
     Each file is read whole into one row, then parsed as in ``parse_export_files``.
     """
     raw = spark.read.format("text").option("wholetext", "true").load(paths if isinstance(paths, str) else list(paths))
-    files = raw.select(F.col("_metadata.file_name").alias("file_name"), F.col("value").alias("body"))
+    files = raw.select(export_name(F.col("_metadata.file_name")).alias("file_name"), F.col("value").alias("body"))
     return parse_export_files(files, columns, require_all)
 
 
+def export_name(file_name):
+    """The export's own name: the stored file name without a compression suffix."""
+    return F.regexp_replace(file_name, r"\.(gz|bz2|deflate|zst|lz4|snappy)$", "")
+
+
 def read_delimited(spark: SparkSession, path: str | Sequence[str], sep: str = "\t") -> DataFrame:
     """Spark's own reader for dumps that share one header: header row, quoted line breaks,
     doubled quotes, every column a string (no type inference, so leading zeros survive)."""

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from larder import spec
-from larder.sources.delimited import parse_export_files
+from larder.sources.delimited import export_name, parse_export_files
 
 
 def start_export_ingest(
@@ -35,7 +35,7 @@ def start_export_ingest(
         .option("wholetext", "true")
         .option("maxFilesPerTrigger", files_per_batch)
         .load(landing)
-        .select(F.col("_metadata.file_name").alias("file_name"), F.col("value").alias("body"))
+        .select(export_name(F.col("_metadata.file_name")).alias("file_name"), F.col("value").alias("body"))
     )
     # In a streaming query current_timestamp() is the micro-batch's instant.
     stamped = parse_export_files(files, columns).withColumn(spec.INGEST_TIME, F.current_timestamp())
