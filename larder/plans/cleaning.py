@@ -115,23 +115,30 @@ def cleaning_rejects(bronze: DataFrame) -> DataFrame:
 def cleaning_funnel(bronze: DataFrame) -> DataFrame:
     """(step, name, rows_out) after each cleaning stage, from all input rows to one per code.
 
-    Steps 0 to 4 come from one aggregate over the rejection reasons; steps 5 and 6 count
-    the de-duplicated outputs. The three one-row aggregates are unioned, so the result
-    stays a lazy plan.
+    Steps 0 to 4 come from one aggregate over the rejection reasons. Steps 5 and 6 need
+    no de-duplicated rows at all: counting timed valid rows per (code, time) with a
+    partial aggregate, then taking per code the count at its greatest time, gives both
+    the rows that keep ties (their sum) and the codes (their number).
     """
     reason = rejection_reason(bronze)
     total = F.count(F.lit(1))
-    lost = [F.count_if(reason == r) for r in REASONS]
     remaining = [total]
-    for n in lost:
-        remaining.append(remaining[-1] - n)
+    for r in REASONS:
+        remaining.append(remaining[-1] - F.count_if(reason == r))
     names = ["input", "required", "non_empty", "in_range", "timed"]
     early = bronze.agg(
         F.array(*[F.struct(F.lit(i).alias("step"), F.lit(nm).alias("name"), v.alias("rows_out")) for i, (nm, v) in enumerate(zip(names, remaining))]).alias("s")
     ).select(F.explode("s").alias("s")).select("s.*")
-    latest = clean_products(bronze).agg(F.lit(5).alias("step"), F.lit("latest").alias("name"), F.count(F.lit(1)).alias("rows_out"))
-    one = silver_rows(bronze).agg(F.lit(6).alias("step"), F.lit("one_per_code").alias("name"), F.count(F.lit(1)).alias("rows_out"))
-    out = early.unionByName(latest).unionByName(one)
+    timed = bronze.filter(reason.isNull()).select(nullify(spec.KEY).alias("code"), lenient_long(spec.TIME).alias("t"))
+    per_time = timed.groupBy("code", "t").agg(F.count(F.lit(1)).alias("n"))
+    per_code = per_time.groupBy("code").agg(F.max_by("n", "t").alias("n_newest"))
+    late = per_code.agg(
+        F.array(
+            F.struct(F.lit(5).alias("step"), F.lit("latest").alias("name"), F.coalesce(F.sum("n_newest"), F.lit(0)).alias("rows_out")),
+            F.struct(F.lit(6).alias("step"), F.lit("one_per_code").alias("name"), F.count(F.lit(1)).alias("rows_out")),
+        ).alias("s")
+    ).select(F.explode("s").alias("s")).select("s.*")
+    out = early.unionByName(late)
     return out.select(F.col("step").cast("int"), "name", F.col("rows_out").cast("long"))
 
 

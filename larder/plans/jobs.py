@@ -93,6 +93,7 @@ def bronze_incremental_load(store: LayerStore, rows: DataFrame, at: dt.datetime
     version = store.write(spec.BRONZE, _stamp(observed.filter(appended), at), "Append", "WRITE", at, commit=False)
     metrics = obs.get
     if metrics["appended"] > 0:
+        store.record_audit(spec.BRONZE, version, metrics)
         store.commit(spec.BRONZE, version, "WRITE", "Append", at)
     else:
         version = None

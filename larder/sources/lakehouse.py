@@ -31,6 +31,7 @@ from larder import spec
 from larder.sources.staging import path_exists
 
 LOG_DIR = "_commit_log"
+AUDIT_DIR = "_load_audit"
 
 
 def to_micros(value: dt.datetime) -> int:
@@ -196,6 +197,34 @@ class LayerStore:
         )
         row.coalesce(1).write.mode("errorifexists").parquet(f"{self.root}/{LOG_DIR}/{table}-v{version:06d}")
 
+    def record_audit(self, table: str, version: int, counts: Mapping[str, int]) -> None:
+        """Keep a write's row accounting (for example rows skipped by a load) beside the log."""
+        row = self.spark.range(1).select(
+            F.lit(table).alias("table_name"),
+            F.lit(version).cast("long").alias("version"),
+            *[F.lit(int(v)).cast("long").alias(k) for k, v in counts.items()],
+        )
+        row.coalesce(1).write.mode("overwrite").parquet(f"{self.root}/{AUDIT_DIR}/{table}-v{version:06d}")
+
+    def audit(self) -> DataFrame | None:
+        """Every recorded write accounting, or None when nothing was recorded."""
+        path = f"{self.root}/{AUDIT_DIR}"
+        if not path_exists(self.spark, path):
+            return None
+        return self.spark.read.option("recursiveFileLookup", "true").option("mergeSchema", "true").parquet(path)
+
+    def history(self, table: str, stamp_col: str = spec.INGEST_TIME) -> DataFrame:
+        """The table's committed writes with the rows each added (matched by load stamp)."""
+        log = self.log().filter(F.col("table_name") == table)
+        if not any(c["stamp_us"] is not None for c in self.commits(table)):
+            # Snapshot tables carry no load stamps, so there is nothing to count per write.
+            return log.withColumn("rows_added", F.lit(None).cast("long"))
+        counts = self.read_appended(table).groupBy(F.col(stamp_col).alias("load_stamp")).agg(F.count(F.lit(1)).alias("rows_added"))
+        return log.join(counts, on="load_stamp", how="left").select(
+            "table_name", "version", "committed_at", "operation", "write_mode", "load_stamp",
+            F.coalesce(F.col("rows_added"), F.lit(0)).cast("long").alias("rows_added"),
+        )
+
     # ---- reads ------------------------------------------------------------------
     def read_appended(self, table: str, schema=None, stamp_col: str = spec.INGEST_TIME) -> DataFrame:
         """Committed rows of an append-style table (last full write plus later appends).

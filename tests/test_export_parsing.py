@@ -66,3 +66,13 @@ def test_stage_is_reused_until_refresh(spark, root):
     assert [r.code for r in stage_parquet(first, dest).collect()] == ["1"]
     assert [r.code for r in stage_parquet(second, dest).collect()] == ["1"]
     assert [r.code for r in stage_parquet(second, dest, refresh=True).collect()] == ["2"]
+
+
+def test_files_on_storage_plain_and_gzipped(spark, root, tmp_path):
+    from larder.sources.delimited import read_export_paths
+
+    (tmp_path / "a.tsv").write_text(FILE_A, encoding="utf-8")
+    (tmp_path / "b.tsv.gz").write_bytes(gzip.compress(FILE_B.encode("utf-8")))
+    got = sorted((tuple(r) for r in read_export_paths(spark, str(tmp_path), COLS).collect()), key=str)
+    expected = [("a.tsv",) + r for r in brute_force(FILE_A, COLS)] + [("b.tsv",) + r for r in brute_force(FILE_B, COLS)]
+    assert got == sorted(expected, key=str)

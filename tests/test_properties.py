@@ -25,3 +25,18 @@ def test_first_tie_rule_is_order_independent(spark, data_dir):
     a = latest_per_key(dump.orderBy(F.rand(1)), [spec.KEY], "_t", "first", others)
     b = latest_per_key(dump.orderBy(F.rand(2)).repartition(5), [spec.KEY], "_t", "first", others)
     assert rows_of(a) == rows_of(b)
+
+
+def test_a_hot_code_holding_a_third_of_rows(spark):
+    """One shared in-store code with a third of all rows, many of them exact copies."""
+    from pyspark.sql import Row
+
+    hot = [Row(code="2000000000008", last_modified_t=1000 + (i % 50), product_name=f"loose {i % 7}") for i in range(3000)]
+    rest = [Row(code=f"{i:013d}", last_modified_t=500 + (i % 3), product_name=f"p{i}") for i in range(6000)]
+    df = spark.createDataFrame(hot + rest).repartition(8)
+    keep = latest_per_key(df, ["code"], "last_modified_t", "keep")
+    first = latest_per_key(df, ["code"], "last_modified_t", "first")
+    hot_keep = keep.filter(F.col("code") == "2000000000008")
+    assert hot_keep.count() == 60 and hot_keep.select("last_modified_t").distinct().collect()[0][0] == 1049
+    assert first.count() == 6001
+    assert first.filter(F.col("code") == "2000000000008").collect()[0].product_name == "loose 0"

@@ -59,3 +59,13 @@ def test_gold_refresh_writes_three_tables(spark, root):
     jobs.silver_refresh_run(store, rows(spark, [("A", "10", "a")]), dt.datetime(2026, 1, 1))
     out = {r.table_name: r.rows for r in jobs.gold_refresh(store).collect()}
     assert set(out) == set(jobs.GOLD_TABLES)
+
+
+def test_history_and_audit_account_for_every_load(spark, root):
+    store = LayerStore(spark, root)
+    jobs.bronze_first_load(store, rows(spark, [("A", "10", "a"), ("B", "11", "b")]), dt.datetime(2026, 1, 1))
+    result = jobs.bronze_incremental_load(store, rows(spark, [("A", "9", "a"), ("C", "12", "c"), ("D", None, "d")]), dt.datetime(2026, 1, 2))
+    hist = {r.version: r.rows_added for r in store.history(spec.BRONZE).collect()}
+    assert hist == {0: 2, 1: 1}
+    audit = store.audit().filter(f"version = {result.version}").collect()[0]
+    assert (audit.appended, audit.no_time, audit.at_or_below_mark) == (1, 1, 1)
