@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from larder.functions import epoch_to_text, epoch_year, keyed_sample_hit, rounded_ratio
+from larder.functions.ordering import count_below
 
 
 def table_summary(df: DataFrame) -> DataFrame:
@@ -65,47 +66,64 @@ def column_quantiles(
     exact: bool = True,
     relative_error: float = 0.01,
     name: str = "nutrient",
+    buckets: int = 1000,
 ) -> DataFrame:
     """(name, p, value): percentiles of each numeric column, NULLs ignored, NaN largest.
 
-    Exact mode returns the smallest value v with at least p of the values <= v. It first
-    counts each distinct value (partial aggregate), then runs cumulative counts over
-    distinct values only, one window partition per column, so memory follows the number
-    of distinct values rather than rows. Approximate mode uses Spark's mergeable
-    quantile sketch with the given relative rank error.
+    Exact mode returns the smallest value v with at least p of the values <= v, without
+    ever placing a whole column in one task:
+
+    1. a mergeable sketch gives up to ``buckets`` boundaries per column (a small table);
+    2. every value is counted per (column, bucket) with a partial aggregate, and running
+       totals over those few buckets locate the bucket holding each target rank;
+    3. only values of those target buckets are counted per distinct value and ordered,
+       one window partition per (column, target bucket).
+
+    Approximate mode returns the sketch's answer with the given relative rank error.
     """
     cols = list(cols)
     probs = [float(p) for p in probs]
-    grid = df.sparkSession.createDataFrame([(c, p) for c in cols for p in probs], f"{name} string, p double")
+    spark = df.sparkSession
+    grid = spark.createDataFrame([(c, p) for c in cols for p in probs], f"{name} string, p double")
     values = _unpivot_values(df, cols, name)
     if not exact:
         accuracy = max(1, int(round(1.0 / relative_error)))
         sketch = values.groupBy(name).agg(F.percentile_approx("value", probs, accuracy).alias("qs"))
-        per_p = sketch.select(
-            name, F.posexplode("qs").alias("i", "value")
-        ).select(name, F.element_at(F.array(*[F.lit(p) for p in probs]), F.col("i") + 1).alias("p"), "value")
+        per_p = sketch.select(name, F.posexplode("qs").alias("i", "value")).select(
+            name, F.element_at(F.array(*[F.lit(p) for p in probs]), F.col("i") + 1).alias("p"), "value"
+        )
         return grid.join(F.broadcast(per_p), on=[name, "p"], how="left").select(name, "p", "value")
 
-    per_value = values.groupBy(name, "value").agg(F.count(F.lit(1)).alias("n"))
-    w = Window.partitionBy(name).orderBy("value").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    cum = per_value.select(
-        name,
-        "value",
-        F.sum("n").over(w).alias("cum"),
+    # 1. Bucket boundaries: at most `buckets` sketch quantiles per column (bounded size).
+    fractions = [i / buckets for i in range(1, buckets)]
+    bounds = values.groupBy(name).agg(
+        F.array_sort(F.array_distinct(F.percentile_approx("value", fractions, 10 * buckets))).alias("bounds")
+    )
+    # A value's bucket: the number of boundaries strictly below it (NaN sorts last).
+    bucketed = values.join(F.broadcast(bounds), on=name).select(
+        name, "value", count_below("bounds", "value", buckets).alias("bucket")
+    )
+    # 2. Rows per bucket, running totals, and the bucket where each p's rank falls.
+    per_bucket = bucketed.groupBy(name, "bucket").agg(F.count(F.lit(1)).alias("n"))
+    w = Window.partitionBy(name).orderBy("bucket").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    running = per_bucket.select(
+        name, "bucket", (F.sum("n").over(w) - F.col("n")).alias("before"), F.sum("n").over(w).alias("through"),
         F.sum("n").over(Window.partitionBy(name)).alias("total"),
     )
-    # For each p, the least value whose cumulative count reaches p of the total; p is
-    # taken in units of 1/10,000 so the test stays in exact integer arithmetic.
-    picks = cum.groupBy(name).agg(
-        *[
-            F.min(F.when(F.col("cum") * 10000 >= F.col("total") * int(round(p * 10000)), F.col("value"))).alias(f"q{i}")
-            for i, p in enumerate(probs)
-        ]
+    targets = running.join(F.broadcast(grid), on=name).filter(
+        # p of the total, in units of 1/10,000 so the comparison is exact integer arithmetic.
+        (F.col("through") * 10000 >= F.col("total") * F.round(F.col("p") * 10000).cast("long"))
+        & (F.col("before") * 10000 < F.col("total") * F.round(F.col("p") * 10000).cast("long"))
+    ).select(name, "p", "bucket", "before", "total")
+    # 3. Exact order inside the target buckets only.
+    inside = bucketed.join(F.broadcast(targets.select(name, "bucket").distinct()), on=[name, "bucket"], how="left_semi")
+    per_value = inside.groupBy(name, "bucket", "value").agg(F.count(F.lit(1)).alias("n"))
+    wv = Window.partitionBy(name, "bucket").orderBy("value").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    cum = per_value.select(name, "bucket", "value", F.sum("n").over(wv).alias("cum_in_bucket"))
+    hits = cum.join(F.broadcast(targets), on=[name, "bucket"]).filter(
+        (F.col("before") + F.col("cum_in_bucket")) * 10000 >= F.col("total") * F.round(F.col("p") * 10000).cast("long")
     )
-    picked = picks.select(
-        name,
-        F.explode(F.array(*[F.struct(F.lit(p).alias("p"), F.col(f"q{i}").alias("value")) for i, p in enumerate(probs)])).alias("x"),
-    ).select(name, "x.p", "x.value")
+    picked = hits.groupBy(name, "p").agg(F.min("value").alias("value"))
     return grid.join(F.broadcast(picked), on=[name, "p"], how="left").select(name, "p", "value")
 
 

@@ -138,3 +138,13 @@ def test_times_compare_as_numbers(spark):
 def test_rates_round_half_up_exactly(spark):
     df = spark.createDataFrame([(29, 200), (1, 3), (0, 0)], "a long, n long")
     assert [r[0] for r in df.select(rounded_ratio("a", "n")).collect()] == [0.15, 0.33, None]
+
+
+def test_binary_search_counts_values_below(spark):
+    from larder.functions.ordering import count_below
+
+    bounds = [1.0, 2.0, 2.0, 5.0, float("nan")]
+    rows = [(v,) for v in [0.5, 1.0, 1.5, 2.0, 3.0, 5.0, 9.0, float("nan")]]
+    df = spark.createDataFrame(rows, "v double").select("v", F.array(*[F.lit(b) for b in bounds]).alias("b"))
+    got = [r[0] for r in df.select(count_below("b", "v", len(bounds))).collect()]
+    assert got == [sum(1 for b in bounds if (b < v if v == v else b == b)) for (v,) in rows]
