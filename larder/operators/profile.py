@@ -66,18 +66,18 @@ def column_quantiles(
     exact: bool = True,
     relative_error: float = 0.01,
     name: str = "nutrient",
-    buckets: int = 1000,
+    buckets: int = 256,
 ) -> DataFrame:
     """(name, p, value): percentiles of each numeric column, NULLs ignored, NaN largest.
 
     Exact mode returns the smallest value v with at least p of the values <= v, without
     ever placing a whole column in one task:
 
-    1. a mergeable sketch gives up to ``buckets`` boundaries per column (a small table);
-    2. every value is counted per (column, bucket) with a partial aggregate, and running
-       totals over those few buckets locate the bucket holding each target rank;
-    3. only values of those target buckets are counted per distinct value and ordered,
-       one window partition per (column, target bucket).
+    1. each distinct value is counted with a partial aggregate;
+    2. a sketch over the distinct values gives up to ``buckets`` edges per column;
+    3. running totals over the buckets locate the bucket holding each target rank;
+    4. only the distinct values of those target buckets are ordered, one window
+       partition per (column, target bucket).
 
     Approximate mode returns the sketch's answer with the given relative rank error.
     """
@@ -94,35 +94,35 @@ def column_quantiles(
         )
         return grid.join(F.broadcast(per_p), on=[name, "p"], how="left").select(name, "p", "value")
 
-    # 1. Bucket boundaries: at most `buckets` sketch quantiles per column (bounded size).
+    # 1. Each distinct value with its row count (partial aggregate: repeats collapse map-side).
+    per_value = values.groupBy(name, "value").agg(F.count(F.lit(1)).alias("n"))
+    # 2. Bucket edges: up to `buckets` sketch quantiles of each column's distinct values,
+    #    so buckets hold similar numbers of distinct values (a small, bounded table).
     fractions = [i / buckets for i in range(1, buckets)]
-    bounds = values.groupBy(name).agg(
-        F.array_sort(F.array_distinct(F.percentile_approx("value", fractions, 10 * buckets))).alias("bounds")
+    bounds = per_value.groupBy(name).agg(
+        F.array_sort(F.array_distinct(F.percentile_approx("value", fractions, 4 * buckets))).alias("bounds")
     )
-    # A value's bucket: the number of boundaries strictly below it (NaN sorts last).
-    bucketed = values.join(F.broadcast(bounds), on=name).select(
-        name, "value", count_below("bounds", "value", buckets).alias("bucket")
+    # A value's bucket is the number of edges strictly below it (NaN sorts last).
+    bucketed = per_value.join(F.broadcast(bounds), on=name).select(
+        name, "value", "n", count_below("bounds", "value", buckets).alias("bucket")
     )
-    # 2. Rows per bucket, running totals, and the bucket where each p's rank falls.
-    per_bucket = bucketed.groupBy(name, "bucket").agg(F.count(F.lit(1)).alias("n"))
+    # 3. Rows per bucket, running totals, and the bucket where each p's rank falls.
+    per_bucket = bucketed.groupBy(name, "bucket").agg(F.sum("n").alias("n"))
     w = Window.partitionBy(name).orderBy("bucket").rowsBetween(Window.unboundedPreceding, Window.currentRow)
     running = per_bucket.select(
         name, "bucket", (F.sum("n").over(w) - F.col("n")).alias("before"), F.sum("n").over(w).alias("through"),
         F.sum("n").over(Window.partitionBy(name)).alias("total"),
     )
+    # p in units of 1/10,000 keeps the rank test in exact integer arithmetic.
+    need = F.col("total") * F.round(F.col("p") * 10000).cast("long")
     targets = running.join(F.broadcast(grid), on=name).filter(
-        # p of the total, in units of 1/10,000 so the comparison is exact integer arithmetic.
-        (F.col("through") * 10000 >= F.col("total") * F.round(F.col("p") * 10000).cast("long"))
-        & (F.col("before") * 10000 < F.col("total") * F.round(F.col("p") * 10000).cast("long"))
+        (F.col("through") * 10000 >= need) & (F.col("before") * 10000 < need)
     ).select(name, "p", "bucket", "before", "total")
-    # 3. Exact order inside the target buckets only.
+    # 4. Exact order inside the target buckets only.
     inside = bucketed.join(F.broadcast(targets.select(name, "bucket").distinct()), on=[name, "bucket"], how="left_semi")
-    per_value = inside.groupBy(name, "bucket", "value").agg(F.count(F.lit(1)).alias("n"))
     wv = Window.partitionBy(name, "bucket").orderBy("value").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    cum = per_value.select(name, "bucket", "value", F.sum("n").over(wv).alias("cum_in_bucket"))
-    hits = cum.join(F.broadcast(targets), on=[name, "bucket"]).filter(
-        (F.col("before") + F.col("cum_in_bucket")) * 10000 >= F.col("total") * F.round(F.col("p") * 10000).cast("long")
-    )
+    cum = inside.select(name, "bucket", "value", F.sum("n").over(wv).alias("cum_in_bucket"))
+    hits = cum.join(F.broadcast(targets), on=[name, "bucket"]).filter((F.col("before") + F.col("cum_in_bucket")) * 10000 >= need)
     picked = hits.groupBy(name, "p").agg(F.min("value").alias("value"))
     return grid.join(F.broadcast(picked), on=[name, "p"], how="left").select(name, "p", "value")
 

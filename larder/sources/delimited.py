@@ -63,18 +63,24 @@ def parse_records(text: str, columns: Sequence[str], require_all: bool = False,
     return out
 
 
+OUTPUT_CHUNK_ROWS = 50_000
+
+
+def _frame(names: list[str], rows: list[list[str | None]], columns: list[str]) -> pd.DataFrame:
+    frame = pd.DataFrame(rows, columns=columns, dtype=object) if rows else pd.DataFrame({c: pd.Series([], dtype=object) for c in columns})
+    frame.insert(0, "file_name", pd.Series(names, dtype=object))
+    return frame
+
+
 def _parse_batches(columns: list[str], require_all: bool):
     def parse(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            names: list[str] = []
-            rows: list[list[str | None]] = []
             for name, body in zip(batch["file_name"], batch["body"]):
                 recs = parse_records(_decode(body), columns, require_all, name)
-                names.extend([name] * len(recs))
-                rows.extend(recs)
-            frame = pd.DataFrame(rows, columns=columns, dtype=object) if rows else pd.DataFrame({c: pd.Series([], dtype=object) for c in columns})
-            frame.insert(0, "file_name", pd.Series(names, dtype=object))
-            yield frame
+                # Emit each file in bounded chunks so output batches stay small.
+                for start in range(0, len(recs), OUTPUT_CHUNK_ROWS):
+                    chunk = recs[start : start + OUTPUT_CHUNK_ROWS]
+                    yield _frame([name] * len(chunk), chunk, columns)
 
     return parse
 

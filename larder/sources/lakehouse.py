@@ -127,6 +127,10 @@ class LayerStore:
         self.root = root.rstrip("/")
         self.attached = dict(attached or {})
         self.attached_log = attached_log
+        # The log is read once and then kept in step with this store's own commits
+        # (one writer per table).
+        self._commits: dict[str, list[dict]] | None = None
+        self._attached: dict[str, set[int]] | None = None
 
     # ---- commit log -------------------------------------------------------------
     def _own_log(self) -> DataFrame | None:
@@ -150,13 +154,41 @@ class LayerStore:
             out = out.unionByName(p)
         return out
 
+    def _load_log(self) -> None:
+        rows = (
+            self.log()
+            .select(
+                "table_name",
+                "version",
+                "operation",
+                "write_mode",
+                F.unix_micros("committed_at").alias("committed_us"),
+                F.unix_micros("load_stamp").alias("stamp_us"),
+            )
+            .dropDuplicates(["table_name", "version"])
+            .collect()
+        )
+        self._commits = {}
+        for r in rows:
+            d = r.asDict()
+            self._commits.setdefault(d.pop("table_name"), []).append(d)
+        for v in self._commits.values():
+            v.sort(key=lambda c: c["version"])
+        self._attached = {}
+        if self.attached_log is not None:
+            for r in conform_log(self.spark.read.parquet(self.attached_log)).select("table_name", "version").collect():
+                self._attached.setdefault(r["table_name"], set()).add(r["version"])
+
     def commits(self, table: str) -> list[dict]:
-        return log_rows(self.log(), table)
+        """The table's commits in version order (epoch-micro times)."""
+        if self._commits is None:
+            self._load_log()
+        return list(self._commits.get(table, []))
 
     def _attached_versions(self, table: str) -> set[int]:
-        if self.attached_log is None:
-            return set()
-        return {c["version"] for c in log_rows(conform_log(self.spark.read.parquet(self.attached_log)), table)}
+        if self._attached is None:
+            self._load_log()
+        return set(self._attached.get(table, set()))
 
     def next_version(self, table: str) -> int:
         commits = self.commits(table)
@@ -196,6 +228,11 @@ class LayerStore:
             (F.timestamp_micros(F.lit(to_micros(load_stamp))) if load_stamp is not None else F.lit(None).cast("timestamp")).alias("load_stamp"),
         )
         row.coalesce(1).write.mode("errorifexists").parquet(f"{self.root}/{LOG_DIR}/{table}-v{version:06d}")
+        if self._commits is not None:
+            self._commits.setdefault(table, []).append(
+                {"version": version, "operation": operation, "write_mode": write_mode, "committed_us": to_micros(now),
+                 "stamp_us": to_micros(load_stamp) if load_stamp is not None else None}
+            )
 
     def record_audit(self, table: str, version: int, counts: Mapping[str, int]) -> None:
         """Keep a write's row accounting (for example rows skipped by a load) beside the log."""
