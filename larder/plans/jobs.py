@@ -215,3 +215,18 @@ def gold_refresh(store: LayerStore) -> DataFrame:
 def cleaned_dump(dump: DataFrame) -> DataFrame:
     """The dump with sentinels as NULL and only rows that have a code and a name."""
     return require_non_empty(nullify_sentinels(dump))
+
+
+def run_pipeline(
+    store: LayerStore,
+    files: DataFrame,
+    refresh: bool = False,
+    at: dt.datetime | None = None,
+) -> DataFrame:
+    """Export files to gold in one run: stage, load bronze, merge silver, rebuild gold.
+
+    Each layer commits before the next one starts, so a run that stops midway is
+    completed by simply running it again.
+    """
+    run_from_export_files(store, files, refresh=refresh, at=at)
+    return gold_refresh(store)

@@ -112,9 +112,13 @@ def read_export_paths(
 
     Each file is read whole into one row, then parsed as in ``parse_export_files``.
     """
+    return parse_export_files(export_files_at(spark, paths), columns, require_all)
+
+
+def export_files_at(spark: SparkSession, paths: str | Sequence[str]) -> DataFrame:
+    """Files on storage as (file_name, body) rows, one row per whole file (.gz decompressed)."""
     raw = spark.read.format("text").option("wholetext", "true").load(paths if isinstance(paths, str) else list(paths))
-    files = raw.select(export_name(F.col("_metadata.file_name")).alias("file_name"), F.col("value").alias("body"))
-    return parse_export_files(files, columns, require_all)
+    return raw.select(export_name(F.col("_metadata.file_name")).alias("file_name"), F.col("value").alias("body"))
 
 
 def export_name(file_name):
