@@ -96,3 +96,15 @@ def top_ingredients_by_grade(silver: DataFrame, k: int = 10) -> DataFrame:
 def nutrient_means_by_grade(silver: DataFrame, nutrients: Sequence[str] = tuple(spec.NUTRIENTS)) -> DataFrame:
     """Per grade (NULL its own group): products and the mean of each nutrient."""
     return silver.groupBy(spec.GRADE).agg(F.count(F.lit(1)).cast("long").alias("products"), *_means(nutrients))
+
+
+def rank_brands_by_country(profile: DataFrame, k: int = 10) -> DataFrame:
+    """The k best brands of each country from a brand-and-country profile.
+
+    Best means the lowest mean grade score (NULL scores last), then more products, then
+    brand name. The rank filter lets Spark keep only k rows per country in each task
+    before the shuffle.
+    """
+    w = Window.partitionBy("country").orderBy(F.asc_nulls_last("avg_grade_score"), F.desc("products"), F.asc("brand"))
+    ranked = profile.select("country", F.row_number().over(w).alias("rank"), "brand", "products", "avg_grade_score")
+    return ranked.filter(F.col("rank") <= k)

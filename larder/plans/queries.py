@@ -30,7 +30,7 @@ from larder.operators.clean import (
 from larder.operators.dedup import latest_per_key
 from larder.operators.incremental import high_watermark, late_revisions, watermark_reasons, high_watermark_value
 from larder.plans import cleaning, jobs
-from larder.sources.delimited import parse_export_files
+from larder.sources.delimited import audit_export_files, parse_export_files
 from larder.sources.lakehouse import LayerStore, committed_rows, conform_log, scratch_root
 
 
@@ -272,6 +272,12 @@ def brand_nutrition_profile_overall(spark: SparkSession, folder: str) -> DataFra
     return gold.brand_nutrition_profile(silver(spark, folder), by_country=False)
 
 
+def brand_rankings_by_country(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten best brands of each country by mean grade score, among brand-country pairs
+    with at least 5 products."""
+    return gold.rank_brands_by_country(gold.brand_nutrition_profile(silver(spark, folder)), 10)
+
+
 def grade_by_country(spark: SparkSession, folder: str) -> DataFrame:
     """Products per country and grade."""
     return _write_gold(spark, folder, "gold_grade_by_country", gold.grade_by_country(silver(spark, folder)))
@@ -314,6 +320,11 @@ def read_export_files(spark: SparkSession, folder: str) -> DataFrame:
     return parse_export_files(table(spark, folder, "export_files"), spec.KEPT_COLUMNS)
 
 
+def export_file_audit(spark: SparkSession, folder: str) -> DataFrame:
+    """Per export file: header width, missing kept columns, records, short, long and multi-line records."""
+    return audit_export_files(table(spark, folder, "export_files"))
+
+
 def stage_dump(spark: SparkSession, folder: str) -> DataFrame:
     """The export records staged as snappy Parquet, reused by later runs unless refreshed."""
     dest = f"{scratch_root(spark)}/stage"

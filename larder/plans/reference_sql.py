@@ -259,6 +259,11 @@ BRAND_NUTRITION_PROFILE_OVERALL = f"""WITH b AS (
 SELECT brand, count(*)::BIGINT AS products, {_SILVER_MEANS}, avg(score) AS avg_grade_score
 FROM b GROUP BY brand HAVING count(*) >= 5"""
 
+BRAND_RANKINGS_BY_COUNTRY = f"""WITH p AS ({BRAND_NUTRITION_PROFILE})
+SELECT country, row_number() OVER (PARTITION BY country ORDER BY avg_grade_score ASC NULLS LAST, products DESC, brand ASC)::INTEGER AS rank,
+    brand, products, avg_grade_score
+FROM p QUALIFY rank <= 10"""
+
 GRADE_BY_COUNTRY = f"""WITH c AS (
     SELECT unnest({_items('countries_en')}) AS country, nutriscore_grade FROM silver_products WHERE nutriscore_grade IS NOT NULL
 )
@@ -438,6 +443,7 @@ BY_QUERY = {
     "brand_nutrition_profile": BRAND_NUTRITION_PROFILE,
     "brand_nutrition_profile_overall": BRAND_NUTRITION_PROFILE_OVERALL,
     "grade_by_country": GRADE_BY_COUNTRY,
+    "brand_rankings_by_country": BRAND_RANKINGS_BY_COUNTRY,
     "top_ingredients_by_grade": TOP_INGREDIENTS_BY_GRADE,
     "nutrient_means_by_grade": NUTRIENT_MEANS_BY_GRADE,
     "country_product_counts": COUNTRY_PRODUCT_COUNTS,

@@ -139,3 +139,45 @@ def read_delimited(spark: SparkSession, path: str | Sequence[str], sep: str = "\
         encoding="utf-8",
         inferSchema=False,
     )
+
+
+AUDIT_SCHEMA = T.StructType(
+    [
+        T.StructField("file_name", T.StringType(), True),
+        T.StructField("header_columns", T.IntegerType(), True),
+        T.StructField("missing_kept_columns", T.IntegerType(), True),
+        T.StructField("records", T.LongType(), True),
+        T.StructField("short_records", T.LongType(), True),
+        T.StructField("long_records", T.LongType(), True),
+        T.StructField("multiline_records", T.LongType(), True),
+    ]
+)
+
+
+def _audit_file(name: str, text: str, columns: Sequence[str]) -> tuple:
+    reader = csv.reader(io.StringIO(text, newline=""), delimiter="\t", quotechar='"', doublequote=True, strict=False)
+    header = next(reader, None) or []
+    width = len(header)
+    records = short = long_ = multiline = 0
+    for fields in reader:
+        if not fields:
+            continue
+        records += 1
+        short += len(fields) < width
+        long_ += len(fields) > width
+        multiline += any("\n" in f or "\r" in f for f in fields)
+    missing = sum(1 for c in columns if c not in set(header))
+    return (name, width, missing, records, short, long_, multiline)
+
+
+def audit_export_files(files: DataFrame, columns: Sequence[str] = tuple(spec.KEPT_COLUMNS)) -> DataFrame:
+    """Per export file: header width, kept columns it lacks, records, short and long records
+    (fewer or more fields than the header) and records holding a quoted line break."""
+    columns = list(columns)
+
+    def audit(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            rows = [_audit_file(n, _decode(b), columns) for n, b in zip(batch["file_name"], batch["body"])]
+            yield pd.DataFrame(rows, columns=[f.name for f in AUDIT_SCHEMA.fields])
+
+    return files.select("file_name", "body").mapInPandas(audit, AUDIT_SCHEMA)

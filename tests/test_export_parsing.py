@@ -76,3 +76,19 @@ def test_files_on_storage_plain_and_gzipped(spark, root, tmp_path):
     got = sorted((tuple(r) for r in read_export_paths(spark, str(tmp_path), COLS).collect()), key=str)
     expected = [("a.tsv",) + r for r in brute_force(FILE_A, COLS)] + [("b.tsv",) + r for r in brute_force(FILE_B, COLS)]
     assert got == sorted(expected, key=str)
+
+
+def test_audit_counts_like_brute_force(spark, data_dir):
+    from larder.sources.delimited import audit_export_files
+
+    files = spark.read.parquet(f"{data_dir}/sf0.1/export_files.parquet")
+    got = {r.file_name: r for r in audit_export_files(files).collect()}
+    for f in files.collect():
+        rows = list(csv.reader(io.StringIO(f.body, newline=""), delimiter="\t"))
+        header, body = rows[0], [r for r in rows[1:] if r]
+        a = got[f.file_name]
+        assert a.header_columns == len(header) and a.records == len(body)
+        assert a.short_records == sum(len(r) < len(header) for r in body)
+        assert a.long_records == sum(len(r) > len(header) for r in body)
+        assert a.multiline_records == sum(any("\n" in x or "\r" in x for x in r) for r in body)
+        assert a.missing_kept_columns == sum(c not in header for c in spec.KEPT_COLUMNS)
