@@ -17,9 +17,19 @@ from larder import spec
 from larder.functions import lenient_long
 
 
+def epoch_micros(at: dt.datetime) -> int:
+    """Epoch microseconds of a datetime; a naive value is read as UTC."""
+    if at.tzinfo is None:
+        at = at.replace(tzinfo=dt.timezone.utc)
+    delta = at - dt.datetime(1970, 1, 1, tzinfo=dt.timezone.utc)
+    return (delta.days * 86400 + delta.seconds) * 1_000_000 + delta.microseconds
+
+
 def stamp_ingest_time(df: DataFrame, at: dt.datetime | None = None, col: str = spec.INGEST_TIME) -> DataFrame:
-    """Add the load instant: ``at`` when given, else the query's current timestamp (one per query)."""
-    stamp = F.lit(at).cast("timestamp") if at is not None else F.current_timestamp()
+    """Add the load instant: ``at`` when given (naive means UTC), else the query's current
+    timestamp, which is one value for the whole query. Built from epoch microseconds so
+    no session or machine time zone can shift it."""
+    stamp = F.timestamp_micros(F.lit(epoch_micros(at))) if at is not None else F.current_timestamp()
     return df.withColumn(col, stamp)
 
 

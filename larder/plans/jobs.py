@@ -21,11 +21,11 @@ from pyspark.sql import functions as F
 from larder import spec
 from larder.operators.clean import nullify_sentinels, require_non_empty, select_columns
 from larder.operators.gold import brand_nutrition_profile, grade_by_country, top_ingredients_by_grade
-from larder.operators.incremental import high_watermark_value, row_time
+from larder.operators.incremental import high_watermark_value, row_time, stamp_ingest_time
 from larder.operators.merge import upsert, upsert_metrics
 from larder.plans.cleaning import silver_rows
 from larder.sources.delimited import parse_export_files
-from larder.sources.lakehouse import LayerStore, to_micros
+from larder.sources.lakehouse import LayerStore
 from larder.sources.staging import stage_parquet
 
 LOAD_INSTANT_CONF = "spark.larder.loadInstant"
@@ -44,7 +44,7 @@ def load_instant(spark: SparkSession, at: dt.datetime | None = None) -> dt.datet
 
 
 def _stamp(df: DataFrame, at: dt.datetime) -> DataFrame:
-    return df.withColumn(spec.INGEST_TIME, F.timestamp_micros(F.lit(to_micros(at))))
+    return stamp_ingest_time(df, at, spec.INGEST_TIME)
 
 
 @dataclass

@@ -28,18 +28,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from larder import spec
+from larder.operators.incremental import epoch_micros
 from larder.sources.staging import path_exists
 
 LOG_DIR = "_commit_log"
 AUDIT_DIR = "_load_audit"
 
 
-def to_micros(value: dt.datetime) -> int:
-    """Epoch microseconds of a datetime (naive values are read as UTC)."""
-    if value.tzinfo is None:
-        value = value.replace(tzinfo=dt.timezone.utc)
-    delta = value - dt.datetime(1970, 1, 1, tzinfo=dt.timezone.utc)
-    return (delta.days * 86400 + delta.seconds) * 1_000_000 + delta.microseconds
+
 
 
 def _micros_literal(m: int):
@@ -222,16 +218,16 @@ class LayerStore:
         row = self.spark.range(1).select(
             F.lit(table).alias("table_name"),
             F.lit(version).cast("long").alias("version"),
-            F.timestamp_micros(F.lit(to_micros(now))).alias("committed_at"),
+            F.timestamp_micros(F.lit(epoch_micros(now))).alias("committed_at"),
             F.lit(operation).alias("operation"),
             F.lit(write_mode).cast("string").alias("write_mode"),
-            (F.timestamp_micros(F.lit(to_micros(load_stamp))) if load_stamp is not None else F.lit(None).cast("timestamp")).alias("load_stamp"),
+            (F.timestamp_micros(F.lit(epoch_micros(load_stamp))) if load_stamp is not None else F.lit(None).cast("timestamp")).alias("load_stamp"),
         )
         row.coalesce(1).write.mode("errorifexists").parquet(f"{self.root}/{LOG_DIR}/{table}-v{version:06d}")
         if self._commits is not None:
             self._commits.setdefault(table, []).append(
-                {"version": version, "operation": operation, "write_mode": write_mode, "committed_us": to_micros(now),
-                 "stamp_us": to_micros(load_stamp) if load_stamp is not None else None}
+                {"version": version, "operation": operation, "write_mode": write_mode, "committed_us": epoch_micros(now),
+                 "stamp_us": epoch_micros(load_stamp) if load_stamp is not None else None}
             )
 
     def record_audit(self, table: str, version: int, counts: Mapping[str, int]) -> None:
