@@ -148,3 +148,40 @@ def test_binary_search_counts_values_below(spark):
     df = spark.createDataFrame(rows, "v double").select("v", F.array(*[F.lit(b) for b in bounds]).alias("b"))
     got = [r[0] for r in df.select(count_below("b", "v", len(bounds))).collect()]
     assert got == [sum(1 for b in bounds if (b < v if v == v else b == b)) for (v,) in rows]
+
+
+def _python_double(text):
+    import re
+
+    if text is None or not re.fullmatch(r"\s*([+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)([eE][+-]?[0-9]+)?|[+-]?(?i:nan|inf|infinity))\s*", text):
+        return None
+    return float(text.strip())
+
+
+def _python_long(text):
+    import re
+
+    if text is None:
+        return None
+    m = re.fullmatch(r"([+-]?[0-9]+)([.][0-9]*)?", text.strip(" "))
+    if not m:
+        return None
+    v = int(m.group(1))
+    return v if -(2**63) <= v < 2**63 else None
+
+
+def test_lenient_casts_agree_with_an_independent_parser(spark):
+    import random
+
+    rng = random.Random(11)
+    alphabet = list("0123456789+-.eE ,") + ["\t", "nan", "inf", "x", " "]
+    texts = ["".join(rng.choice(alphabet) for _ in range(rng.randint(0, 8))) for _ in range(3000)]
+    texts += ["99999999999999999999", "-9223372036854775808", "9223372036854775808", "1e400", "-0"]
+    df = spark.createDataFrame([(t,) for t in texts], "v string").select("v", lenient_double("v").alias("d"), lenient_long("v").alias("l"))
+    for r in df.collect():
+        want_d, want_l = _python_double(r.v), _python_long(r.v)
+        assert r.l == want_l, r.v
+        if want_d is None or r.d is None:
+            assert want_d is None and r.d is None, r.v
+        else:
+            assert (want_d != want_d and r.d != r.d) or want_d == r.d, r.v

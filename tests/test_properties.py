@@ -40,3 +40,37 @@ def test_a_hot_code_holding_a_third_of_rows(spark):
     assert hot_keep.count() == 60 and hot_keep.select("last_modified_t").distinct().collect()[0][0] == 1049
     assert first.count() == 6001
     assert first.filter(F.col("code") == "2000000000008").collect()[0].product_name == "loose 0"
+
+
+def test_hot_copy_group_is_split_by_adaptive_skew_join(spark):
+    """A group of identical rows holding a third of the input lands in one join partition;
+    adaptive execution splits that partition across tasks and the result stays exact."""
+    from pyspark.sql import Row
+
+    copies = [Row(code="2000000000008", last_modified_t=7, product_name="loose")] * 40000
+    rest = [Row(code=f"{i:013d}", last_modified_t=i % 5, product_name=f"p{i}") for i in range(8000)]
+    df = spark.createDataFrame(copies + rest).repartition(8)
+    conf = {
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "1k",
+        "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "1",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "1k",
+        "spark.sql.adaptive.coalescePartitions.enabled": "false",
+        "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    }
+    old = {k: spark.conf.get(k, None) for k in conf}
+    try:
+        for k, v in conf.items():
+            spark.conf.set(k, v)
+        out = latest_per_key(df, ["code"], "last_modified_t", "keep")
+        rows = out.collect()
+        assert len(rows) == 48000
+        assert sum(1 for r in rows if r.code == "2000000000008") == 40000
+        plan = out._jdf.queryExecution().executedPlan().toString()
+        assert "isFinalPlan=true" in plan and "skew=true" in plan
+    finally:
+        for k, v in old.items():
+            if v is None:
+                spark.conf.unset(k)
+            else:
+                spark.conf.set(k, v)
