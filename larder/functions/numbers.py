@@ -5,9 +5,9 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Outer white space, then a decimal number with an optional exponent or NaN / Infinity
-# in any case, then outer white space.
-DOUBLE_PATTERN = r"^\s*([+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)([eE][+-]?[0-9]+)?|[+-]?(?i:nan|inf|infinity))\s*$"
+# Outer white space, then a decimal number with an optional exponent, a signed or
+# unsigned Infinity, or an unsigned NaN (any case), then outer white space.
+DOUBLE_PATTERN = r"^\s*([+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)([eE][+-]?[0-9]+)?|[+-]?(?i:inf|infinity)|(?i:nan))\s*$"
 # Optional sign, digits, optional dot and digits; group 1 is the integer part.
 INTEGER_PART_PATTERN = r"^([+-]?[0-9]+)([.][0-9]*)?$"
 

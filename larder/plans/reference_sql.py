@@ -12,7 +12,7 @@ from __future__ import annotations
 from larder import spec
 
 DECIMAL = r"[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)([eE][+-]?[0-9]+)?"
-SPECIAL = r"(?i)[+-]?(nan|inf|infinity)"
+SPECIAL = r"(?i)([+-]?(inf|infinity)|nan)"
 
 
 def _nz(c: str) -> str:

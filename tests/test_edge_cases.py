@@ -153,9 +153,10 @@ def test_binary_search_counts_values_below(spark):
 def _python_double(text):
     import re
 
-    if text is None or not re.fullmatch(r"\s*([+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)([eE][+-]?[0-9]+)?|[+-]?(?i:nan|inf|infinity))\s*", text):
+    if text is None or not re.fullmatch(r"\s*([+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)([eE][+-]?[0-9]+)?|[+-]?(?i:inf|infinity)|(?i:nan))\s*", text, re.ASCII):
         return None
-    return float(text.strip())
+    # White space here is ASCII only: a non-breaking space is not trimmed.
+    return float(text.strip(" \t\n\r\f\v"))
 
 
 def _python_long(text):
@@ -174,7 +175,7 @@ def test_lenient_casts_agree_with_an_independent_parser(spark):
     import random
 
     rng = random.Random(11)
-    alphabet = list("0123456789+-.eE ,") + ["\t", "nan", "inf", "x", " "]
+    alphabet = list("0123456789+-.eE ,") + ["\t", "nan", "inf", "x", "\u00a0"]
     texts = ["".join(rng.choice(alphabet) for _ in range(rng.randint(0, 8))) for _ in range(3000)]
     texts += ["99999999999999999999", "-9223372036854775808", "9223372036854775808", "1e400", "-0"]
     df = spark.createDataFrame([(t,) for t in texts], "v string").select("v", lenient_double("v").alias("d"), lenient_long("v").alias("l"))
@@ -182,6 +183,6 @@ def test_lenient_casts_agree_with_an_independent_parser(spark):
         want_d, want_l = _python_double(r.v), _python_long(r.v)
         assert r.l == want_l, r.v
         if want_d is None or r.d is None:
-            assert want_d is None and r.d is None, r.v
+            assert want_d is None and r.d is None, repr(r.v)
         else:
             assert (want_d != want_d and r.d != r.d) or want_d == r.d, r.v
