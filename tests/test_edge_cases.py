@@ -90,8 +90,8 @@ def test_row_with_only_code_name_and_time_is_kept(spark):
 
 
 def test_sentinels_trim_spaces_only(spark):
-    got = [r[0] for r in one_col(spark, [" N/A ", "\tna", " Acme ", "UNKNOWN", " na"]).select(nullify("v")).collect()]
-    assert got == [None, "\tna", " Acme ", None, " na"]
+    got = [r[0] for r in one_col(spark, [" N/A ", "\tna", " Acme ", "UNKNOWN", "\u00a0na"]).select(nullify("v")).collect()]
+    assert got == [None, "\tna", " Acme ", None, "\u00a0na"]
 
 
 def test_grades_are_not_trimmed(spark):
