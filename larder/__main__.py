@@ -35,7 +35,7 @@ def main(argv: list[str] | None = None) -> int:
     q = sub.add_parser("query", help="run one named query")
     q.add_argument("name")
     q.add_argument("--tables", required=True, help="folder holding <table>.parquet files")
-    q.add_argument("--out", help="write the result here as Parquet instead of showing it")
+    q.add_argument("--out", help="write the result to this new path as Parquet instead of showing it")
     r = sub.add_parser("run", help="export files -> bronze -> silver -> gold")
     r.add_argument("--root", required=True, help="store folder for the layer tables")
     r.add_argument("--exports", required=True, help="path or glob of export files (.gz allowed)")
@@ -54,7 +54,7 @@ def main(argv: list[str] | None = None) -> int:
             parser.error(f"unknown query {args.name!r}")
         df = getattr(queries, args.name)(spark, args.tables)
         if args.out:
-            df.write.mode("overwrite").parquet(args.out)
+            df.write.mode("errorifexists").parquet(args.out)
         else:
             df.show(20, truncate=False)
         return 0

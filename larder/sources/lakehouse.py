@@ -2,12 +2,13 @@
 
 Without a transactional table format, atomicity comes from a folder convention:
 
-* every write goes to its own directory ``<root>/<table>/v<version>/``, so a merge never
-  overwrites the files it reads, and a retried write simply overwrites the leftovers of
-  a crashed attempt at the same version;
-* when the data is written, one row is added to the commit log as its own Parquet
-  directory ``<root>/_commit_log/<table>-v<version>``, created with ``errorifexists``
-  so a version can be committed only once;
+* every write attempt goes to its own new directory ``<root>/<table>/v<version>-<id>/``,
+  so a merge never overwrites the files it reads and nothing is ever deleted; a retried
+  write is a new attempt at the same version, and the crashed attempt's files simply
+  stay unreferenced;
+* when the data is written, one row naming that directory is added to the commit log as
+  its own Parquet directory ``<root>/_commit_log/<table>-v<version>``, created with
+  ``errorifexists`` so a version can be committed only once;
 * readers see only committed versions. An append-style table (bronze) is the last full
   write plus the appends committed after it, and its rows are also filtered to the
   committed load stamps; a snapshot table (silver) is its newest committed version.
@@ -26,6 +27,7 @@ from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from larder import spec
 from larder.operators.incremental import epoch_micros
@@ -34,6 +36,13 @@ from larder.sources.staging import path_exists
 LOG_DIR = "_commit_log"
 AUDIT_DIR = "_load_audit"
 
+# This store's own log rows also name the directory each committed version lives in.
+OWN_LOG_SCHEMA = T.StructType(spec.COMMIT_LOG_SCHEMA.fields + [T.StructField("location", T.StringType(), True)])
+
+
+def _attempt_id() -> str:
+    return uuid.uuid4().hex[:12]
+
 
 
 
@@ -127,13 +136,14 @@ class LayerStore:
         # (one writer per table).
         self._commits: dict[str, list[dict]] | None = None
         self._attached: dict[str, set[int]] | None = None
+        self._pending: dict[tuple[str, int], str] = {}
 
     # ---- commit log -------------------------------------------------------------
     def _own_log(self) -> DataFrame | None:
         path = f"{self.root}/{LOG_DIR}"
         if not path_exists(self.spark, path):
             return None
-        return self.spark.read.option("recursiveFileLookup", "true").schema(spec.COMMIT_LOG_SCHEMA).parquet(path)
+        return self.spark.read.option("recursiveFileLookup", "true").schema(OWN_LOG_SCHEMA).parquet(path)
 
     def log(self) -> DataFrame:
         """Every committed write: attached history first, then this store's commits."""
@@ -151,8 +161,16 @@ class LayerStore:
         return out
 
     def _load_log(self) -> None:
+        own = self._own_log()
+        located = self.log().withColumn("location", F.lit(None).cast("string"))
+        if own is not None:
+            located = (
+                conform_log(self.spark.read.parquet(self.attached_log)).withColumn("location", F.lit(None).cast("string"))
+                if self.attached_log is not None
+                else self.spark.createDataFrame([], OWN_LOG_SCHEMA)
+            ).unionByName(own.select(*[f.name for f in OWN_LOG_SCHEMA.fields]))
         rows = (
-            self.log()
+            located
             .select(
                 "table_name",
                 "version",
@@ -160,6 +178,7 @@ class LayerStore:
                 "write_mode",
                 F.unix_micros("committed_at").alias("committed_us"),
                 F.unix_micros("load_stamp").alias("stamp_us"),
+                "location",
             )
             .dropDuplicates(["table_name", "version"])
             .collect()
@@ -191,7 +210,13 @@ class LayerStore:
         return (commits[-1]["version"] + 1) if commits else 0
 
     def data_path(self, table: str, version: int) -> str:
-        return f"{self.root}/{table}/v{version:06d}"
+        """Where a version's data lives: the committed attempt, else the pending one."""
+        for c in self.commits(table):
+            if c["version"] == version and c.get("location"):
+                return c["location"]
+        if (table, version) in self._pending:
+            return self._pending[(table, version)]
+        raise KeyError(f"{table} has no version {version} written by this store")
 
     # ---- writes -----------------------------------------------------------------
     def write(
@@ -208,12 +233,16 @@ class LayerStore:
         ``commit=False`` writes the data only, as a crash before the commit would leave it.
         """
         version = self.next_version(table)
-        df.write.mode("overwrite").parquet(self.data_path(table, version))
+        location = f"{self.root}/{table}/v{version:06d}-{_attempt_id()}"
+        df.write.mode("errorifexists").parquet(location)
+        self._pending[(table, version)] = location
         if commit:
             self.commit(table, version, operation, write_mode, load_stamp)
         return version
 
     def commit(self, table: str, version: int, operation: str, write_mode: str | None, load_stamp: dt.datetime | None) -> None:
+        """Make the pending attempt of ``version`` the table's committed data."""
+        location = self._pending.pop((table, version))
         now = dt.datetime.now(dt.timezone.utc)
         row = self.spark.range(1).select(
             F.lit(table).alias("table_name"),
@@ -222,12 +251,13 @@ class LayerStore:
             F.lit(operation).alias("operation"),
             F.lit(write_mode).cast("string").alias("write_mode"),
             (F.timestamp_micros(F.lit(epoch_micros(load_stamp))) if load_stamp is not None else F.lit(None).cast("timestamp")).alias("load_stamp"),
+            F.lit(location).alias("location"),
         )
         row.coalesce(1).write.mode("errorifexists").parquet(f"{self.root}/{LOG_DIR}/{table}-v{version:06d}")
         if self._commits is not None:
             self._commits.setdefault(table, []).append(
                 {"version": version, "operation": operation, "write_mode": write_mode, "committed_us": epoch_micros(now),
-                 "stamp_us": epoch_micros(load_stamp) if load_stamp is not None else None}
+                 "stamp_us": epoch_micros(load_stamp) if load_stamp is not None else None, "location": location}
             )
 
     def record_audit(self, table: str, version: int, counts: Mapping[str, int]) -> None:
@@ -237,7 +267,7 @@ class LayerStore:
             F.lit(version).cast("long").alias("version"),
             *[F.lit(int(v)).cast("long").alias(k) for k, v in counts.items()],
         )
-        row.coalesce(1).write.mode("overwrite").parquet(f"{self.root}/{AUDIT_DIR}/{table}-v{version:06d}")
+        row.coalesce(1).write.mode("errorifexists").parquet(f"{self.root}/{AUDIT_DIR}/{table}-v{version:06d}-{_attempt_id()}")
 
     def audit(self) -> DataFrame | None:
         """Every recorded write accounting, or None when nothing was recorded."""

@@ -2,7 +2,11 @@
 
 from __future__ import annotations
 
+import time
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.errors import AnalysisException
 
 
@@ -19,13 +23,36 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(hpath)
 
 
+STAGE_LOG = "_stages"
+
+
+def finished_stage(spark: SparkSession, dest: str) -> str | None:
+    """The location of the newest finished stage under ``dest``, if any."""
+    log = f"{dest.rstrip('/')}/{STAGE_LOG}"
+    if not path_exists(spark, log):
+        return None
+    rows = spark.read.option("recursiveFileLookup", "true").parquet(log).orderBy(F.desc("finished_us")).limit(1).collect()
+    return rows[0]["location"] if rows else None
+
+
 def stage_parquet(df: DataFrame, dest: str, refresh: bool = False, compression: str = "snappy") -> DataFrame:
-    """Write ``df`` to ``dest`` as Parquet once and return a scan of the stage.
+    """Stage ``df`` as compressed Parquet under ``dest`` once and return a scan of the stage.
 
-    A finished stage (one whose write left Spark's success marker) is reused as is unless
-    ``refresh`` is set, in which case it is rebuilt from ``df``.
+    A finished stage is reused as is unless ``refresh`` is set. A refresh writes a new
+    stage beside the old one; a stage counts as finished once its row is in the stage
+    log, which is written after the data, so a crashed staging is never reused.
     """
     spark = df.sparkSession
-    if refresh or not path_exists(spark, f"{dest.rstrip('/')}/_SUCCESS"):
-        df.write.mode("overwrite").option("compression", compression).parquet(dest)
-    return spark.read.parquet(dest)
+    base = dest.rstrip("/")
+    if not refresh:
+        done = finished_stage(spark, base)
+        if done is not None:
+            return spark.read.parquet(done)
+    attempt = uuid.uuid4().hex[:12]
+    location = f"{base}/stage-{attempt}"
+    df.write.mode("errorifexists").option("compression", compression).parquet(location)
+    finished = int(time.time() * 1_000_000)
+    spark.range(1).select(F.lit(location).alias("location"), F.lit(finished).alias("finished_us")).coalesce(1).write.mode(
+        "errorifexists"
+    ).parquet(f"{base}/{STAGE_LOG}/{finished:020d}-{attempt}")
+    return spark.read.parquet(location)

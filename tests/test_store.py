@@ -18,7 +18,7 @@ def rows(spark, items):
     return spark.createDataFrame(out, SCHEMA)
 
 
-def test_crashed_load_stays_invisible_and_retry_overwrites_it(spark, root):
+def test_crashed_load_stays_invisible_and_a_retry_replaces_it(spark, root):
     store = LayerStore(spark, root)
     jobs.bronze_first_load(store, rows(spark, [("A", "10", "a")]), dt.datetime(2026, 1, 1))
     crashed = jobs._stamp(rows(spark, [("B", "20", "b")]), dt.datetime(2026, 1, 2))
