@@ -1,7 +1,7 @@
 """Command line: run the catalogue jobs or a named query.
 
     python -m larder query NAME --tables FOLDER [--out PATH]
-    python -m larder run --root ROOT --exports PATH [--refresh]
+    python -m larder run --root ROOT --exports PATH [--refresh] [--incremental]
     python -m larder list
 
 ``query`` runs one named query over a folder of catalogue tables and writes the result
@@ -40,6 +40,7 @@ def main(argv: list[str] | None = None) -> int:
     r.add_argument("--root", required=True, help="store folder for the layer tables")
     r.add_argument("--exports", required=True, help="path or glob of export files (.gz allowed)")
     r.add_argument("--refresh", action="store_true", help="rebuild the Parquet stage from the files")
+    r.add_argument("--incremental", action="store_true", help="merge only new bronze loads into silver (newest wins)")
     sub.add_parser("list", help="list the named queries")
     args = parser.parse_args(argv)
 
@@ -63,7 +64,8 @@ def main(argv: list[str] | None = None) -> int:
     from larder.sources.lakehouse import LayerStore
 
     store = LayerStore(spark, args.root)
-    jobs.run_pipeline(store, export_files_at(spark, args.exports), refresh=args.refresh).show(truncate=False)
+    files = export_files_at(spark, args.exports)
+    jobs.run_pipeline(store, files, refresh=args.refresh, incremental=args.incremental).show(truncate=False)
     return 0
 
 

@@ -79,3 +79,22 @@ def upsert_metrics(target: DataFrame, source: DataFrame, keys: Sequence[str]) ->
         F.coalesce(F.sum(F.when(F.col("t_rows").isNull(), F.col("s_rows"))), zero).cast("long").alias("rows_inserted"),
         F.coalesce(F.sum(F.when(F.col("s_rows").isNull(), F.col("t_rows"))), zero).cast("long").alias("rows_copied"),
     )
+
+
+def merge_newest(target: DataFrame | None, offered: DataFrame, keys: Sequence[str], pick) -> DataFrame:
+    """The target after offering one row per key, where ``pick`` decides each contested key.
+
+    Keys the offer does not touch are copied as they are; for touched keys ``pick`` (a
+    function from rows to one row per key, such as newest-wins) chooses among the target
+    row(s) and the offered row. When ``pick`` is a minimum over a total order, merging is
+    associative: offering new rows to a table built by the same rule equals rebuilding it
+    from all rows.
+    """
+    keys = list(keys)
+    if target is None:
+        return pick(offered)
+    target = target.select(*offered.columns)
+    touched = offered.select(*keys)
+    untouched = target.join(touched, on=keys, how="left_anti")
+    contested = target.join(touched, on=keys, how="left_semi").unionByName(offered)
+    return untouched.unionByName(pick(contested))

@@ -23,7 +23,7 @@ from larder.operators.clean import nullify_sentinels, require_non_empty, select_
 from larder.operators.gold import brand_nutrition_profile, grade_by_country, top_ingredients_by_grade
 from larder.operators.incremental import high_watermark_value, row_time, stamp_ingest_time
 from larder.operators.merge import upsert, upsert_metrics
-from larder.plans.cleaning import silver_rows
+from larder.plans.cleaning import silver_rows, valid_rows
 from larder.sources.delimited import parse_export_files
 from larder.sources.lakehouse import LayerStore
 from larder.sources.staging import stage_parquet
@@ -173,6 +173,31 @@ def silver_refresh_run(store: LayerStore, dump: DataFrame, at: dt.datetime | Non
     return load, silver_upsert(store)
 
 
+def silver_merge_new_loads(store: LayerStore) -> int:
+    """Merge into silver the bronze loads committed since silver's last write, newest wins.
+
+    Only the new loads are read. Per code the newest valid revision is kept (ties by the
+    silver columns); because that rule is a minimum over a total order, the result equals
+    a full rebuild from all bronze whenever silver was built by the same rule, late
+    backfills included: an older revision never replaces a newer one.
+    """
+    from larder.streaming.silver import best_per_code, merge_newest_silver
+
+    offered = best_per_code(valid_rows(new_bronze_since_silver(store)))
+    target = store.read_snapshot(spec.SILVER, spec.SILVER_SCHEMA)
+    merged = merge_newest_silver(target, offered)
+    if target is None:
+        return store.write(spec.SILVER, merged, "Overwrite", "WRITE")
+    return store.write(spec.SILVER, merged, None, "MERGE")
+
+
+def silver_refresh_incremental(store: LayerStore, dump: DataFrame, at: dt.datetime | None = None) -> tuple[LoadResult, int]:
+    """One batch run whose cost follows the new data, not the whole history: append new
+    dump rows to bronze, then merge only the new loads into silver (newest wins)."""
+    load = bronze_load(store, kept_dump_columns(dump), at)
+    return load, silver_merge_new_loads(store)
+
+
 def stage_export_files(files: DataFrame, dest: str, refresh: bool = False) -> DataFrame:
     """Parse export files (every kept column required) and stage their records as Parquet."""
     records = parse_export_files(files, spec.KEPT_COLUMNS, require_all=True).drop("file_name")
@@ -222,11 +247,17 @@ def run_pipeline(
     files: DataFrame,
     refresh: bool = False,
     at: dt.datetime | None = None,
+    incremental: bool = False,
 ) -> DataFrame:
     """Export files to gold in one run: stage, load bronze, merge silver, rebuild gold.
 
     Each layer commits before the next one starts, so a run that stops midway is
-    completed by simply running it again.
+    completed by simply running it again. ``incremental`` merges only the new bronze
+    loads into silver (newest wins) instead of rebuilding from all of bronze.
     """
-    run_from_export_files(store, files, refresh=refresh, at=at)
+    if incremental:
+        staged = stage_export_files(files, f"{store.root}/_stage", refresh=refresh)
+        silver_refresh_incremental(store, staged, at)
+    else:
+        run_from_export_files(store, files, refresh=refresh, at=at)
     return gold_refresh(store)

@@ -17,6 +17,7 @@ from pyspark.sql.types import StructType
 from larder import spec
 from larder.operators.clean import conform_schema
 from larder.operators.dedup import latest_per_key
+from larder.operators.merge import merge_newest
 from larder.plans.cleaning import TIE_COLUMNS, valid_rows
 from larder.sources.lakehouse import LayerStore
 
@@ -26,19 +27,12 @@ def best_per_code(rows: DataFrame) -> DataFrame:
     return latest_per_key(rows, [spec.KEY], spec.TIME, ties="first", tie_columns=TIE_COLUMNS)
 
 
-def merge_newest(target: DataFrame | None, batch_best: DataFrame) -> DataFrame:
-    """Silver after offering ``batch_best`` rows: a code changes only if the offer wins.
-
-    Codes the batch does not touch are copied; touched codes are re-decided between the
-    target row(s) and the offered row.
-    """
-    if target is None:
-        return conform_schema(batch_best, spec.SILVER_SCHEMA)
-    target = target.select(*spec.SILVER_COLUMNS)
-    keys = batch_best.select(spec.KEY)
-    untouched = target.join(keys, on=spec.KEY, how="left_anti")
-    contested = target.join(keys, on=spec.KEY, how="left_semi").unionByName(batch_best)
-    return conform_schema(untouched.unionByName(best_per_code(contested)), spec.SILVER_SCHEMA)
+def merge_newest_silver(target: DataFrame | None, batch_best: DataFrame) -> DataFrame:
+    """Silver after offering ``batch_best`` rows: a code changes only if the offer wins."""
+    merged = merge_newest(
+        None if target is None else target.select(*spec.SILVER_COLUMNS), batch_best.select(*spec.SILVER_COLUMNS), [spec.KEY], best_per_code
+    )
+    return conform_schema(merged, spec.SILVER_SCHEMA)
 
 
 def silver_batch_writer(store: LayerStore):
@@ -46,7 +40,7 @@ def silver_batch_writer(store: LayerStore):
 
     def write(batch: DataFrame, batch_id: int) -> None:
         offered = best_per_code(valid_rows(batch))
-        merged = merge_newest(store.read_snapshot(spec.SILVER, spec.SILVER_SCHEMA), offered)
+        merged = merge_newest_silver(store.read_snapshot(spec.SILVER, spec.SILVER_SCHEMA), offered)
         target_exists = bool(store.commits(spec.SILVER))
         store.write(spec.SILVER, merged, None if target_exists else "Overwrite", "MERGE" if target_exists else "WRITE")
 

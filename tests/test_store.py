@@ -87,3 +87,24 @@ def test_pipeline_from_files_on_storage(spark, root, data_dir, tmp_path):
     load, _ = jobs.run_from_export_files(store, export_files_at(spark, str(tmp_path)), at=dt.datetime(2026, 8, 2))
     assert load.version is None and load.appended == 0
     assert sorted(map(str, store.read_snapshot(spec.SILVER).collect())) == before
+
+
+def test_incremental_merge_equals_a_full_rebuild_even_with_backfills(spark, root):
+    from larder.operators.incremental import stamp_ingest_time
+    from larder.plans.cleaning import silver_rows
+
+    loads = [
+        rows(spark, [("A", "10", "a1"), ("B", "5", "b1"), ("C", "7", "c")]),
+        rows(spark, [("A", "20", "a2"), ("D", "30", "d")]),
+        # A late load of older revisions (A at 15 is older than silver's A at 20).
+        rows(spark, [("A", "15", "a-old"), ("B", "40", "b2"), ("E", "3", "e")]),
+    ]
+    store = LayerStore(spark, root)
+    for i, d in enumerate(loads):
+        at = dt.datetime(2026, 1, 1 + i)
+        store.write(spec.BRONZE, stamp_ingest_time(d, at), "Overwrite" if i == 0 else "Append", "WRITE", at)
+        jobs.silver_merge_new_loads(store)
+    everything = loads[0].unionByName(loads[1]).unionByName(loads[2])
+    names = {r.code: r.product_name for r in store.read_snapshot(spec.SILVER).collect()}
+    assert names == {"A": "a2", "B": "b2", "C": "c", "D": "d", "E": "e"}
+    assert sorted(map(str, store.read_snapshot(spec.SILVER).collect())) == sorted(map(str, silver_rows(everything).collect()))
