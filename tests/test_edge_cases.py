@@ -1,4 +1,7 @@
-"""Exact semantics of the cleaning and loading rules on hand-written odd inputs."""
+"""Exact semantics of the cleaning and loading rules on hand-written odd inputs.
+
+All rows here, including the deliberately malformed texts, are made up for the tests.
+"""
 
 import datetime as dt
 

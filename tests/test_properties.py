@@ -1,4 +1,7 @@
-"""Results do not depend on partitioning or on how input is split."""
+"""Results do not depend on partitioning or on how input is split.
+
+Rows built inline (such as the shared in-store code) are made up for the tests.
+"""
 
 from pyspark.sql import functions as F
 

@@ -1,4 +1,7 @@
-"""Layer store: commits, crash leftovers, retries and reruns."""
+"""Layer store: commits, crash leftovers, retries and reruns.
+
+The product rows built here are made up for the tests.
+"""
 
 import datetime as dt
 
