@@ -59,19 +59,40 @@ def latest_per_key(
     if ties != "first":
         raise ValueError("ties must be 'keep' or 'first'")
     others = list(tie_columns) if tie_columns is not None else [c for c in df.columns if c not in set(keys) | {order_col}]
-    if isinstance(df.schema[order_col].dataType, T.IntegralType):
+    integral = isinstance(df.schema[order_col].dataType, T.IntegralType)
+    if integral:
         # bitwise_not reverses the order of an integer without overflow: newest sorts first.
         newest_first = [F.bitwise_not(F.col(order_col)).alias("newest_first")]
         source = valid
     else:
         newest_first = []
         source = latest_per_key(df, keys, order_col, "keep")
+    # Columns whose sort key holds the value itself are read back from the key; only the
+    # rest (arrays compared as text, the order column when not integral, columns outside
+    # the tie order) travel a second time, which keeps the shuffled aggregates small.
+    from_key = {c: i for i, c in enumerate(others) if _key_holds_value(df, c)}
+    carried = [c for c in df.columns if c not in set(keys) and c not in from_key and not (integral and c == order_col)]
     sort_key = F.struct(
         *newest_first,
         *[_tie_key(df, c).alias(f"k{i}") for i, c in enumerate(others)],
-        F.struct(*[F.col(c) for c in df.columns]).alias("row"),
+        F.struct(*[F.col(c) for c in carried]).alias("row") if carried else F.lit(None).alias("row"),
     )
     best = source.groupBy(*keys).agg(F.min(sort_key).alias("best"))
-    # Keys come from the grouping columns, so the output keeps the aggregate's hash
-    # partitioning and a later join or window on the keys needs no new shuffle.
-    return best.select(*[F.col(c) if c in keys else F.col(f"best.row.{c}").alias(c) for c in df.columns])
+
+    def out(c: str) -> Column:
+        # Keys come from the grouping columns, so the output keeps the aggregate's hash
+        # partitioning and a later join or window on the keys needs no new shuffle.
+        if c in keys:
+            return F.col(c)
+        if integral and c == order_col:
+            return F.bitwise_not(F.col("best.newest_first")).cast(df.schema[c].dataType).alias(c)
+        if c in from_key:
+            return F.col(f"best.k{from_key[c]}.v").alias(c)
+        return F.col(f"best.row.{c}").alias(c)
+
+    return best.select(*[out(c) for c in df.columns])
+
+
+def _key_holds_value(df: DataFrame, c: str) -> bool:
+    """True when a column's tie key stores the column's own value (not a text rendering)."""
+    return isinstance(df.schema[c].dataType, (T.StringType, T.NumericType, T.BooleanType, T.DateType, T.TimestampType))
