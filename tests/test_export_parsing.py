@@ -92,3 +92,14 @@ def test_audit_counts_like_brute_force(spark, data_dir):
         assert a.long_records == sum(len(r) > len(header) for r in body)
         assert a.multiline_records == sum(any("\n" in x or "\r" in x for x in r) for r in body)
         assert a.missing_kept_columns == sum(c not in header for c in spec.KEPT_COLUMNS)
+
+
+def test_uniform_dump_with_sparks_reader(spark, tmp_path):
+    from larder.sources.delimited import read_delimited
+
+    # A made-up dump: leading zeros, a quoted line break with doubled quotes, a short and a long record.
+    text = 'code\tproduct_name\tbrands\n007\t"two\nlines ""q"""\tAcme\n008\tshort\n009\tlong\tB\textra\n'
+    path = tmp_path / "dump.tsv.gz"
+    path.write_bytes(gzip.compress(text.encode("utf-8")))
+    got = sorted(tuple(r) for r in read_delimited(spark, str(path)).collect())
+    assert got == [("007", 'two\nlines "q"', "Acme"), ("008", "short", None), ("009", "long", "B")]
