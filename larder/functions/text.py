@@ -43,27 +43,36 @@ def grade_score(c: str | Column, scores: Mapping[str, int] = spec.GRADE_SCORES)
     return expr
 
 
-def clean_tags(c: str | Column, sep: str = ",", prefix: str = spec.TAG_PREFIX) -> Column:
-    """Split a delimited tag text into an array, trim each item and drop one language prefix.
-
-    Order, repeats and empty items are kept; NULL stays NULL.
+def clean_tags(c: str | Column, prefix_letters: int = spec.TAG_PREFIX_LETTERS) -> Column:
+    """Split a comma-separated tag text into an array: each item loses its outer spaces,
+    then one leading language prefix (lower-case ASCII letters and a colon).
+
+    Order, repeats and empty items are kept; NULL stays NULL. The work is three
+    whole-text replacements and one split, all code-generated built-ins (no per-item
+    lambda): trim spaces after item starts, trim spaces before item ends (``\\z`` is the
+    very end, so a trailing line break is not taken for one), then drop one prefix at
+    each item start.
     """
-    return F.transform(
-        F.split(_col(c), sep, -1),
-        lambda x: F.regexp_replace(F.trim(x), prefix, ""),
-    )
+    text = F.regexp_replace(_col(c), r"(^|,) +", "$1")
+    text = F.regexp_replace(text, r" +(,|\z)", "$1")
+    text = F.regexp_replace(text, rf"(^|,)[a-z]{{{prefix_letters}}}:", "$1")
+    return F.split(text, ",", -1)
 
 
 def distinct_items(c: str | Column, sep: str | None = ",") -> Column:
     """Distinct, space-trimmed, non-empty items of a list, as an array.
 
-    With ``sep`` the column is a delimited text; with ``sep=None`` it is already an array.
-    A NULL input gives an empty array, so ``explode`` simply emits nothing.
+    With ``sep`` the column is a delimited text, split with a pattern that swallows the
+    spaces around each separator (code-generated, no per-item lambda); with ``sep=None``
+    it is already an array and each item is trimmed. A NULL input gives NULL, and
+    ``explode`` of NULL emits nothing.
     """
     col = _col(c)
-    items = F.split(col, sep, -1) if sep is not None else col
-    trimmed = F.transform(F.coalesce(items, F.array().cast("array<string>")), lambda x: F.trim(x))
-    return F.array_distinct(F.filter(trimmed, lambda x: x.isNotNull() & (x != "")))
+    if sep is not None:
+        items = F.split(F.trim(col), f" *\\Q{sep}\\E *", -1)
+    else:
+        items = F.transform(col, lambda x: F.trim(x))
+    return F.array_distinct(F.array_remove(items, ""))
 
 
 def keyed_sample_hit(key: str | Column, fraction: float, seed: int) -> Column:
