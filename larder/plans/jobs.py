@@ -25,7 +25,7 @@ from larder.operators.incremental import high_watermark_value, row_time, stamp_i
 from larder.operators.merge import upsert, upsert_metrics
 from larder.plans.cleaning import silver_rows, valid_rows
 from larder.sources.delimited import parse_export_files
-from larder.sources.lakehouse import LayerStore
+from larder.sources.lakehouse import LayerStore, live_commits
 from larder.sources.staging import stage_parquet
 
 LOAD_INSTANT_CONF = "spark.larder.loadInstant"
@@ -141,30 +141,44 @@ def silver_upsert_metrics(store: LayerStore) -> DataFrame:
     return upsert_metrics(target, source, [spec.KEY])
 
 
+def _fresh_loads(store: LayerStore) -> list[dict]:
+    """Bronze commits made after silver's last write (all of them when silver has none)."""
+    silver = store.commits(spec.SILVER)
+    last = max((c["committed_us"] for c in silver if c["committed_us"] is not None), default=None)
+    bronze = live_commits(store.commits(spec.BRONZE))
+    return [c for c in bronze if last is None or (c["committed_us"] is not None and c["committed_us"] > last)]
+
+
 def new_bronze_since_silver(store: LayerStore) -> DataFrame:
     """Committed bronze rows of loads committed after silver's last write.
 
     Silver's commit time records what it has consumed: every bronze load committed
     before it was read by that write.
     """
-    log = store.log()
-    silver_last = log.filter(F.col("table_name") == spec.SILVER).agg(F.max(F.unix_micros("committed_at"))).collect()[0][0]
     bronze = store.read_appended(spec.BRONZE)
-    if silver_last is None:
+    if not store.commits(spec.SILVER):
         return bronze
-    fresh = [
-        c["stamp_us"]
-        for c in store.commits(spec.BRONZE)
-        if c["committed_us"] is not None and c["committed_us"] > silver_last and c["stamp_us"] is not None
-    ]
+    fresh = [c["stamp_us"] for c in _fresh_loads(store) if c["stamp_us"] is not None]
     if not fresh:
         return bronze.limit(0)
     return bronze.filter(F.col(spec.INGEST_TIME).isin([F.timestamp_micros(F.lit(m)) for m in fresh]))
 
 
+def _record_consumed(store: LayerStore, version: int, loads: list[dict]) -> None:
+    """Note in the audit which bronze loads a silver write consumed."""
+    store.record_audit(
+        spec.SILVER,
+        version,
+        {"consumed_loads": len(loads), "consumed_through_version": max((c["version"] for c in loads), default=-1)},
+    )
+
+
 def silver_incremental_update(store: LayerStore) -> int:
     """Merge into silver only the bronze loads committed after silver's last write."""
-    return silver_merge(store, silver_rows(new_bronze_since_silver(store)))
+    loads = _fresh_loads(store)
+    version = silver_merge(store, silver_rows(new_bronze_since_silver(store)))
+    _record_consumed(store, version, loads)
+    return version
 
 
 def silver_refresh_run(store: LayerStore, dump: DataFrame, at: dt.datetime | None = None) -> tuple[LoadResult, int]:
@@ -183,12 +197,16 @@ def silver_merge_new_loads(store: LayerStore) -> int:
     """
     from larder.streaming.silver import best_per_code, merge_newest_silver
 
+    loads = _fresh_loads(store)
     offered = best_per_code(valid_rows(new_bronze_since_silver(store)))
     target = store.read_snapshot(spec.SILVER, spec.SILVER_SCHEMA)
     merged = merge_newest_silver(target, offered)
     if target is None:
-        return store.write(spec.SILVER, merged, "Overwrite", "WRITE")
-    return store.write(spec.SILVER, merged, None, "MERGE")
+        version = store.write(spec.SILVER, merged, "Overwrite", "WRITE")
+    else:
+        version = store.write(spec.SILVER, merged, None, "MERGE")
+    _record_consumed(store, version, loads)
+    return version
 
 
 def silver_refresh_incremental(store: LayerStore, dump: DataFrame, at: dt.datetime | None = None) -> tuple[LoadResult, int]:

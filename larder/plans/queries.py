@@ -256,7 +256,8 @@ def profile_catalogue(spark: SparkSession, folder: str) -> DataFrame:
 
 # ---- gold ---------------------------------------------------------------------------------
 
-def _write_gold(spark: SparkSession, folder: str, name: str, df: DataFrame) -> DataFrame:
+def _write_table(spark: SparkSession, name: str, df: DataFrame) -> DataFrame:
+    """Write ``df`` as a new committed table in a fresh store and read it back."""
     st = LayerStore(spark, scratch_root(spark))
     version = st.write(name, df, "Overwrite", "WRITE")
     return spark.read.parquet(st.data_path(name, version))
@@ -264,7 +265,7 @@ def _write_gold(spark: SparkSession, folder: str, name: str, df: DataFrame) -> D
 
 def brand_nutrition_profile(spark: SparkSession, folder: str) -> DataFrame:
     """Per brand and country with at least 5 products: nutrient means and mean grade score."""
-    return _write_gold(spark, folder, "gold_brand_nutrition_profile", gold.brand_nutrition_profile(silver(spark, folder)))
+    return _write_table(spark, "gold_brand_nutrition_profile", gold.brand_nutrition_profile(silver(spark, folder)))
 
 
 def brand_nutrition_profile_overall(spark: SparkSession, folder: str) -> DataFrame:
@@ -280,12 +281,12 @@ def brand_rankings_by_country(spark: SparkSession, folder: str) -> DataFrame:
 
 def grade_by_country(spark: SparkSession, folder: str) -> DataFrame:
     """Products per country and grade."""
-    return _write_gold(spark, folder, "gold_grade_by_country", gold.grade_by_country(silver(spark, folder)))
+    return _write_table(spark, "gold_grade_by_country", gold.grade_by_country(silver(spark, folder)))
 
 
 def top_ingredients_by_grade(spark: SparkSession, folder: str) -> DataFrame:
     """For each grade, the ten ingredients found in the most products."""
-    return _write_gold(spark, folder, "gold_top_ingredients_by_grade", gold.top_ingredients_by_grade(silver(spark, folder)))
+    return _write_table(spark, "gold_top_ingredients_by_grade", gold.top_ingredients_by_grade(silver(spark, folder)))
 
 
 def nutrient_means_by_grade(spark: SparkSession, folder: str) -> DataFrame:
@@ -444,7 +445,7 @@ def silver_incremental_update(spark: SparkSession, folder: str) -> DataFrame:
 def cleaning_rejects(spark: SparkSession, folder: str) -> DataFrame:
     """Committed bronze rows cleaning rejects, with the first rule each fails; written to quarantine."""
     rejects = cleaning.cleaning_rejects(committed_bronze(spark, folder))
-    return _write_gold(spark, folder, "quarantine_products", rejects)
+    return _write_table(spark, "quarantine_products", rejects)
 
 
 def cleaning_funnel(spark: SparkSession, folder: str) -> DataFrame:

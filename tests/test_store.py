@@ -111,3 +111,17 @@ def test_incremental_merge_equals_a_full_rebuild_even_with_backfills(spark, root
     names = {r.code: r.product_name for r in store.read_snapshot(spec.SILVER).collect()}
     assert names == {"A": "a2", "B": "b2", "C": "c", "D": "d", "E": "e"}
     assert sorted(map(str, store.read_snapshot(spec.SILVER).collect())) == sorted(map(str, silver_rows(everything).collect()))
+
+
+def test_incremental_merges_record_the_loads_they_consumed(spark, root):
+    from larder.operators.incremental import stamp_ingest_time
+
+    store = LayerStore(spark, root)
+    for i in range(2):
+        at = dt.datetime(2026, 2, 1 + i)
+        d = rows(spark, [(f"K{i}", str(10 + i), f"k{i}")])
+        store.write(spec.BRONZE, stamp_ingest_time(d, at), "Overwrite" if i == 0 else "Append", "WRITE", at)
+    first = jobs.silver_merge_new_loads(store)
+    second = jobs.silver_merge_new_loads(store)
+    audit = {r.version: (r.consumed_loads, r.consumed_through_version) for r in store.audit().filter("table_name = 'silver_products'").collect()}
+    assert audit == {first: (2, 1), second: (0, -1)}
