@@ -64,10 +64,31 @@ def bronze_first_load(store: LayerStore, rows: DataFrame, at: dt.datetime | None
     Bronze takes the columns it is given; ``kept_dump_columns`` projects a full dump.
     """
     at = load_instant(store.spark, at)
-    rows = _stamp(rows, at)
     obs = Observation("bronze_first_load")
-    version = store.write(spec.BRONZE, rows.observe(obs, F.count(F.lit(1)).alias("rows")), "Overwrite", "WRITE", at)
-    return LoadResult(version, obs.get["rows"], 0, 0, None)
+    observed = rows.observe(obs, F.count(F.lit(1)).alias("rows"), F.max(row_time(rows, spec.TIME)).alias("max_time"))
+    version = store.write(spec.BRONZE, _stamp(observed, at), "Overwrite", "WRITE", at, commit=False)
+    metrics = obs.get
+    store.commit(spec.BRONZE, version, "WRITE", "Overwrite", at, max_time=metrics["max_time"])
+    return LoadResult(version, metrics["rows"], 0, 0, None)
+
+
+def committed_high_watermark(store: LayerStore) -> int | None:
+    """The greatest committed bronze row time.
+
+    Loads written by this store carry their maximum in the commit log, so only attached
+    history (which has no such record) is scanned, and only its time column.
+    """
+    commits = live_commits(store.commits(spec.BRONZE))
+    known = [c["max_time"] for c in commits if c.get("location") and c.get("max_time") is not None]
+    if any(not c.get("location") for c in commits):
+        stamps = [c["stamp_us"] for c in commits if not c.get("location") and c["stamp_us"] is not None]
+        attached = store.read_appended(spec.BRONZE).filter(
+            F.col(spec.INGEST_TIME).isin([F.timestamp_micros(F.lit(m)) for m in stamps])
+        )
+        scanned = high_watermark_value(attached.select(spec.TIME))
+        if scanned is not None:
+            known.append(scanned)
+    return max(known) if known else None
 
 
 def bronze_incremental_load(store: LayerStore, rows: DataFrame, at: dt.datetime | None = None) -> LoadResult:
@@ -78,8 +99,7 @@ def bronze_incremental_load(store: LayerStore, rows: DataFrame, at: dt.datetime
     empty append is not committed, so rerunning with the same dump changes nothing.
     """
     at = load_instant(store.spark, at)
-    committed = store.read_appended(spec.BRONZE)
-    mark = high_watermark_value(committed)
+    mark = committed_high_watermark(store)
     kept = rows
     t = row_time(rows, spec.TIME)
     appended = F.lit(True) if mark is None else F.coalesce(t > F.lit(int(mark)), F.lit(False))
@@ -89,12 +109,13 @@ def bronze_incremental_load(store: LayerStore, rows: DataFrame, at: dt.datetime
         F.count_if(appended).alias("appended"),
         F.count_if(~appended & t.isNull()).alias("no_time"),
         F.count_if(~appended & t.isNotNull()).alias("at_or_below_mark"),
+        F.max(F.when(appended, t)).alias("max_time"),
     )
     version = store.write(spec.BRONZE, _stamp(observed.filter(appended), at), "Append", "WRITE", at, commit=False)
     metrics = obs.get
     if metrics["appended"] > 0:
-        store.record_audit(spec.BRONZE, version, metrics)
-        store.commit(spec.BRONZE, version, "WRITE", "Append", at)
+        store.record_audit(spec.BRONZE, version, {k: v for k, v in metrics.items() if k != "max_time"})
+        store.commit(spec.BRONZE, version, "WRITE", "Append", at, max_time=metrics["max_time"])
     else:
         version = None
     return LoadResult(version, metrics["appended"], metrics["no_time"], metrics["at_or_below_mark"], mark)

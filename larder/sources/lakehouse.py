@@ -36,8 +36,12 @@ from larder.sources.staging import path_exists
 LOG_DIR = "_commit_log"
 AUDIT_DIR = "_load_audit"
 
-# This store's own log rows also name the directory each committed version lives in.
-OWN_LOG_SCHEMA = T.StructType(spec.COMMIT_LOG_SCHEMA.fields + [T.StructField("location", T.StringType(), True)])
+# This store's own log rows also name the directory each committed version lives in and,
+# for loads, the greatest row time they added (so the high-water mark needs no scan).
+OWN_LOG_SCHEMA = T.StructType(
+    spec.COMMIT_LOG_SCHEMA.fields
+    + [T.StructField("location", T.StringType(), True), T.StructField("max_time", T.LongType(), True)]
+)
 
 
 def _attempt_id() -> str:
@@ -162,10 +166,11 @@ class LayerStore:
 
     def _load_log(self) -> None:
         own = self._own_log()
-        located = self.log().withColumn("location", F.lit(None).cast("string"))
+        extra = [F.lit(None).cast("string").alias("location"), F.lit(None).cast("long").alias("max_time")]
+        located = self.log().select("*", *extra)
         if own is not None:
             located = (
-                conform_log(self.spark.read.parquet(self.attached_log)).withColumn("location", F.lit(None).cast("string"))
+                conform_log(self.spark.read.parquet(self.attached_log)).select("*", *extra)
                 if self.attached_log is not None
                 else self.spark.createDataFrame([], OWN_LOG_SCHEMA)
             ).unionByName(own.select(*[f.name for f in OWN_LOG_SCHEMA.fields]))
@@ -179,6 +184,7 @@ class LayerStore:
                 F.unix_micros("committed_at").alias("committed_us"),
                 F.unix_micros("load_stamp").alias("stamp_us"),
                 "location",
+                "max_time",
             )
             .dropDuplicates(["table_name", "version"])
             .collect()
@@ -240,8 +246,19 @@ class LayerStore:
             self.commit(table, version, operation, write_mode, load_stamp)
         return version
 
-    def commit(self, table: str, version: int, operation: str, write_mode: str | None, load_stamp: dt.datetime | None) -> None:
-        """Make the pending attempt of ``version`` the table's committed data."""
+    def commit(
+        self,
+        table: str,
+        version: int,
+        operation: str,
+        write_mode: str | None,
+        load_stamp: dt.datetime | None,
+        max_time: int | None = None,
+    ) -> None:
+        """Make the pending attempt of ``version`` the table's committed data.
+
+        ``max_time`` records the greatest row time the version added (loads only).
+        """
         location = self._pending.pop((table, version))
         now = dt.datetime.now(dt.timezone.utc)
         row = self.spark.range(1).select(
@@ -252,12 +269,14 @@ class LayerStore:
             F.lit(write_mode).cast("string").alias("write_mode"),
             (F.timestamp_micros(F.lit(epoch_micros(load_stamp))) if load_stamp is not None else F.lit(None).cast("timestamp")).alias("load_stamp"),
             F.lit(location).alias("location"),
+            F.lit(max_time).cast("long").alias("max_time"),
         )
         row.coalesce(1).write.mode("errorifexists").parquet(f"{self.root}/{LOG_DIR}/{table}-v{version:06d}")
         if self._commits is not None:
             self._commits.setdefault(table, []).append(
                 {"version": version, "operation": operation, "write_mode": write_mode, "committed_us": epoch_micros(now),
-                 "stamp_us": epoch_micros(load_stamp) if load_stamp is not None else None, "location": location}
+                 "stamp_us": epoch_micros(load_stamp) if load_stamp is not None else None, "location": location,
+                 "max_time": max_time}
             )
 
     def record_audit(self, table: str, version: int, counts: Mapping[str, int]) -> None:

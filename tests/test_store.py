@@ -125,3 +125,20 @@ def test_incremental_merges_record_the_loads_they_consumed(spark, root):
     second = jobs.silver_merge_new_loads(store)
     audit = {r.version: (r.consumed_loads, r.consumed_through_version) for r in store.audit().filter("table_name = 'silver_products'").collect()}
     assert audit == {first: (2, 1), second: (0, -1)}
+
+
+def test_mark_from_the_commit_log_equals_a_scan(spark, root, data_dir):
+    from larder.operators.incremental import high_watermark_value
+    from larder.plans import queries
+
+    own = LayerStore(spark, f"{root}/own")
+    jobs.bronze_first_load(own, rows(spark, [("A", "10", "a"), ("B", None, "b")]), dt.datetime(2026, 3, 1))
+    jobs.bronze_incremental_load(own, rows(spark, [("C", "25.7", "c"), ("D", "oops", "d")]), dt.datetime(2026, 3, 2))
+    assert jobs.committed_high_watermark(own) == high_watermark_value(own.read_appended(spec.BRONZE)) == 25
+
+    folder = f"{data_dir}/sf0.01"
+    mixed = queries.store(spark, folder)
+    assert jobs.committed_high_watermark(mixed) == high_watermark_value(mixed.read_appended(spec.BRONZE))
+    dump = jobs.kept_dump_columns(queries.dump(spark, folder))
+    jobs.bronze_incremental_load(mixed, dump, dt.datetime(2026, 8, 1))
+    assert jobs.committed_high_watermark(mixed) == high_watermark_value(mixed.read_appended(spec.BRONZE))
