@@ -189,3 +189,24 @@ def test_lenient_casts_agree_with_an_independent_parser(spark):
             assert want_d is None and r.d is None, repr(r.v)
         else:
             assert (want_d != want_d and r.d != r.d) or want_d == r.d, r.v
+
+
+def test_ratios_and_epoch_text_agree_with_python(spark):
+    import datetime as pydt
+    import random
+    from decimal import ROUND_HALF_UP, Decimal
+
+    from larder.functions import epoch_to_text, epoch_year
+
+    rng = random.Random(5)
+    pairs = [(rng.randint(0, 10**6), rng.randint(1, 10**6)) for _ in range(500)] + [(29, 200), (1, 8), (5, 1000), (2**40, 3)]
+    got = [r[0] for r in spark.createDataFrame(pairs, "a long, n long").select(rounded_ratio("a", "n")).collect()]
+    want = [float((Decimal(a) / Decimal(n)).quantize(Decimal("0.01"), rounding=ROUND_HALF_UP)) for a, n in pairs]
+    assert got == want
+
+    times = [rng.randint(-2 * 10**9, 10**10) for _ in range(500)] + [0, -1, 86399, 86400, 4102444800]
+    rows = spark.createDataFrame([(t,) for t in times], "t long").select("t", epoch_to_text("t").alias("s"), epoch_year("t").alias("y")).collect()
+    epoch = pydt.datetime(1970, 1, 1)
+    for r in rows:
+        d = epoch + pydt.timedelta(seconds=r.t)
+        assert r.s == d.strftime("%Y-%m-%d %H:%M:%S") and r.y == d.year, r.t
