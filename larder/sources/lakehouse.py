@@ -326,12 +326,14 @@ class LayerStore:
         stamps = sorted({c["stamp_us"] for c in commits if c["stamp_us"] is not None})
         return rows.filter(F.col(stamp_col).isin([_micros_literal(m) for m in stamps])) if stamps else rows.limit(0)
 
-    def read_snapshot(self, table: str, schema=None) -> DataFrame | None:
-        """The newest committed version of a snapshot table, or None when it has none."""
+    def read_snapshot(self, table: str, schema=None, version: int | None = None) -> DataFrame | None:
+        """A committed version of a snapshot table (the newest by default), or None when it has none."""
         commits = self.commits(table)
         if not commits:
             return None
-        last = commits[-1]["version"]
+        if version is not None and version not in {c["version"] for c in commits}:
+            raise KeyError(f"{table} has no committed version {version}")
+        last = commits[-1]["version"] if version is None else version
         if last in self._attached_versions(table):
             path = self.attached[table]
         else:
@@ -339,6 +341,21 @@ class LayerStore:
         reader = self.spark.read.schema(schema) if schema is not None else self.spark.read
         return reader.parquet(path)
 
+    def unreferenced(self, table: str) -> list[str]:
+        """Data directories of ``table`` under this store that no commit names.
+
+        These are attempts that crashed before committing. The store never deletes them;
+        the list tells an operator what can be removed safely.
+        """
+        jvm = self.spark.sparkContext._jvm
+        base = jvm.org.apache.hadoop.fs.Path(f"{self.root}/{table}")
+        fs = base.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
+        if not fs.exists(base):
+            return []
+        live = {c["location"].rstrip("/").rsplit("/", 1)[-1] for c in self.commits(table) if c.get("location")}
+        names = [st.getPath().getName() for st in fs.listStatus(base) if st.isDirectory()]
+        return sorted(f"{self.root}/{table}/{n}" for n in names if n not in live)
+
     def read_version(self, table: str, version: int | None, schema=spec.BRONZE_SCHEMA) -> DataFrame:
         """The rows one version wrote (empty when ``version`` is None).
 

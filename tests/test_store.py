@@ -142,3 +142,16 @@ def test_mark_from_the_commit_log_equals_a_scan(spark, root, data_dir):
     dump = jobs.kept_dump_columns(queries.dump(spark, folder))
     jobs.bronze_incremental_load(mixed, dump, dt.datetime(2026, 8, 1))
     assert jobs.committed_high_watermark(mixed) == high_watermark_value(mixed.read_appended(spec.BRONZE))
+
+
+def test_older_versions_and_unreferenced_attempts(spark, root):
+    store = LayerStore(spark, root)
+    first = store.write("gold_t", spark.createDataFrame([(1,)], "x int"), "Overwrite")
+    crashed = store.write("gold_t", spark.createDataFrame([(9,)], "x int"), "Overwrite", commit=False)
+    second = store.write("gold_t", spark.createDataFrame([(2,)], "x int"), "Overwrite")
+    assert crashed == second
+    assert [r.x for r in store.read_snapshot("gold_t").collect()] == [2]
+    assert [r.x for r in store.read_snapshot("gold_t", version=first).collect()] == [1]
+    leftovers = store.unreferenced("gold_t")
+    assert len(leftovers) == 1 and leftovers[0].split("/")[-1].startswith(f"v{second:06d}-")
+    assert [r.x for r in spark.read.parquet(leftovers[0]).collect()] == [9]
