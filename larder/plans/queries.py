@@ -435,6 +435,14 @@ def silver_refresh_run(spark: SparkSession, folder: str, at: dt.datetime | None
     return st.read_snapshot(spec.SILVER, spec.SILVER_SCHEMA)
 
 
+def silver_refresh_incremental(spark: SparkSession, folder: str, at: dt.datetime | None = None) -> DataFrame:
+    """Silver after a run that costs what the new data costs: new dump rows go to bronze,
+    then only loads committed since silver's last write are merged, newest revision wins."""
+    st = store(spark, folder)
+    jobs.silver_refresh_incremental(st, dump(spark, folder), at)
+    return st.read_snapshot(spec.SILVER, spec.SILVER_SCHEMA)
+
+
 def silver_incremental_update(spark: SparkSession, folder: str) -> DataFrame:
     """Silver after merging only the bronze loads committed since silver's last write."""
     st = store(spark, folder)

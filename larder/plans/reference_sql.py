@@ -90,6 +90,15 @@ valid AS (
 )"""
 
 
+def _newest_first_order() -> str:
+    order = ["last_modified_t DESC"] + [
+        (f"array_to_string({c}, ',') ASC NULLS LAST" if c == spec.TAGS else f"{c} ASC NULLS LAST")
+        for c in spec.SILVER_COLUMNS
+        if c not in (spec.KEY, spec.TIME)
+    ]
+    return ", ".join(order)
+
+
 def _one_per_code(valid: str = "valid") -> str:
     order = ["last_modified_t DESC"] + [
         (f"array_to_string({c}, ',') ASC NULLS LAST" if c == spec.TAGS else f"{c} ASC NULLS LAST")
@@ -412,6 +421,28 @@ c AS (
 )
 SELECT country, nutriscore_grade, count(*)::BIGINT AS rows FROM c GROUP BY country, nutriscore_grade"""
 
+SILVER_REFRESH_INCREMENTAL = f"""WITH {COMMITTED_BRONZE},
+m AS (SELECT {MARK} AS mark),
+fresh AS (
+    SELECT {KEPT_COLS} FROM bronze_products WHERE ingest_at_t IN (
+        SELECT load_stamp FROM commit_log WHERE table_name = 'bronze_products'
+          AND committed_at > (SELECT max(committed_at) FROM commit_log WHERE table_name = 'silver_products')
+    )
+    UNION ALL
+    SELECT {KEPT_COLS} FROM product_dump, m WHERE m.mark IS NULL OR {_lng('last_modified_t')} > m.mark
+),
+{_valid_rows('fresh')},
+{_one_per_code()},
+contested AS (
+    SELECT {SILVER_COLS} FROM silver_products WHERE code IN (SELECT code FROM one)
+    UNION ALL
+    SELECT {SILVER_COLS} FROM one
+),
+best AS (SELECT * FROM contested QUALIFY row_number() OVER (PARTITION BY code ORDER BY {_newest_first_order()}) = 1)
+SELECT {SILVER_COLS} FROM silver_products t WHERE NOT EXISTS (SELECT 1 FROM one s WHERE s.code = t.code)
+UNION ALL
+SELECT {SILVER_COLS} FROM best"""
+
 # Query name -> reference SQL, for every query whose result is fully determined.
 BY_QUERY = {
     "select_columns": SELECT_COLUMNS,
@@ -461,6 +492,7 @@ BY_QUERY = {
     "silver_upsert_metrics": SILVER_UPSERT_METRICS,
     "silver_refresh_run": SILVER_REFRESH_RUN,
     "silver_incremental_update": SILVER_INCREMENTAL_UPDATE,
+    "silver_refresh_incremental": SILVER_REFRESH_INCREMENTAL,
     "cleaning_rejects": CLEANING_REJECTS,
     "cleaning_funnel": CLEANING_FUNNEL,
     "stream_dump_to_silver": STREAM_DUMP_TO_SILVER,
