@@ -15,9 +15,11 @@ from __future__ import annotations
 import csv
 import gzip
 import io
+import sys
 from collections.abc import Iterator, Sequence
 
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -26,6 +28,10 @@ from larder import spec
 
 csv.field_size_limit(1 << 30)
 
+# The functions below run inside Python workers. Shipping them by value means executors
+# need no installed copy of this package to parse files.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 
 def _decode(body) -> str:
     """A body as text: bytes are gunzipped when they carry the gzip magic, then UTF-8 decoded."""

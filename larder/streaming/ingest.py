@@ -29,14 +29,17 @@ def start_export_ingest(
     columns: Sequence[str] = tuple(spec.KEPT_COLUMNS),
     available_now: bool = True,
 ) -> StreamingQuery:
-    """Start the ingest stream; with ``available_now`` it stops once every landed file is in."""
-    files = (
-        spark.readStream.format("text")
-        .option("wholetext", "true")
-        .option("maxFilesPerTrigger", files_per_batch)
-        .load(landing)
-        .select(export_name(F.col("_metadata.file_name")).alias("file_name"), F.col("value").alias("body"))
-    )
+    """Start the ingest stream; with ``available_now`` it stops once every landed file is in.
+
+    Each landed file is one export. Its name is taken from a ``file_name=<name>`` folder
+    when files were landed that way (as Spark's partitioned text writer does), else from
+    the file's own name without a compression suffix.
+    """
+    raw = spark.readStream.format("text").option("wholetext", "true").option("maxFilesPerTrigger", files_per_batch).load(landing)
+    # Files landed by Spark's partitioned writer sit in `file_name=<export name>/` folders,
+    # which the source exposes as a column; otherwise the stored file name is used.
+    name = F.col("file_name") if "file_name" in raw.columns else export_name(F.col("_metadata.file_name"))
+    files = raw.select(name.alias("file_name"), F.col("value").alias("body"))
     # In a streaming query current_timestamp() is the micro-batch's instant.
     stamped = parse_export_files(files, columns).withColumn(spec.INGEST_TIME, F.current_timestamp())
     writer = stamped.writeStream.format("parquet").option("checkpointLocation", checkpoint).option("path", bronze_path)
