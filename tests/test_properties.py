@@ -77,3 +77,47 @@ def test_hot_copy_group_is_split_by_adaptive_skew_join(spark):
                 spark.conf.unset(k)
             else:
                 spark.conf.set(k, v)
+
+
+def test_newest_per_key_matches_a_brute_force(spark):
+    """Random made-up rows with NULL keys and times, ties, copies, empty strings and arrays."""
+    import random
+
+    rng = random.Random(23)
+    texts = [None, "", "a", "B", "é", "a b", "z"]
+    rows = []
+    for _ in range(600):
+        row = (
+            rng.choice([None, "k1", "k2", "k3", "k4", " k1"]),
+            rng.choice([None, 1, 2, 3, 3]),
+            rng.choice(texts),
+            rng.choice([None, 1.5, -0.5, 2.0]),
+            rng.choice([None, [], ["x"], ["x", "y"], ["", "y"]]),
+        )
+        rows.append(row)
+        if rng.random() < 0.1:
+            rows.append(row)
+    schema = "code string, t long, name string, v double, tags array<string>"
+    df = spark.createDataFrame(rows, schema)
+
+    valid = [r for r in rows if r[0] is not None and r[1] is not None]
+    newest = {}
+    for r in valid:
+        newest[r[0]] = max(newest.get(r[0], r[1]), r[1])
+    want_keep = sorted((r for r in valid if r[1] == newest[r[0]]), key=str)
+
+    def order(r):
+        tags = None if r[4] is None else ",".join(r[4])
+        return tuple((x is None, x if x is not None else "") for x in (r[2], r[3], tags))
+
+    want_first = {}
+    for r in sorted((r for r in valid if r[1] == newest[r[0]]), key=order):
+        want_first.setdefault(r[0], r)
+
+    def plain(df_rows):
+        return sorted((tuple(list(x) if isinstance(x, list) else x for x in r) for r in df_rows), key=str)
+
+    got_keep = plain(latest_per_key(df, ["code"], "t", "keep").collect())
+    got_first = plain(latest_per_key(df, ["code"], "t", "first").collect())
+    assert got_keep == plain(want_keep)
+    assert got_first == plain(want_first.values())
