@@ -409,6 +409,16 @@ def clean_products(spark: SparkSession, folder: str) -> DataFrame:
     return cleaning.clean_products(committed_bronze(spark, folder))
 
 
+def silver_history(spark: SparkSession, folder: str) -> DataFrame:
+    """Every accepted revision time of each code in committed bronze (rows passing cleaning
+    steps 1 to 7 with a time), valid until the code's next revision time (NULL for the
+    newest), with the number of rows at that time."""
+    from larder.operators.history import validity_intervals
+
+    accepted = cleaning.valid_rows(committed_bronze(spark, folder))
+    return validity_intervals(accepted, spec.KEY, spec.TIME)
+
+
 def silver_first_write(spark: SparkSession, folder: str) -> DataFrame:
     """A new silver table from committed bronze: one conformed row per code."""
     st = store(spark, folder)

@@ -443,6 +443,11 @@ SELECT {SILVER_COLS} FROM silver_products t WHERE NOT EXISTS (SELECT 1 FROM one
 UNION ALL
 SELECT {SILVER_COLS} FROM best"""
 
+SILVER_HISTORY = f"""WITH {COMMITTED_BRONZE},
+{_valid_rows('committed')},
+pairs AS (SELECT code, last_modified_t AS t, count(*) AS n FROM valid WHERE last_modified_t IS NOT NULL GROUP BY code, last_modified_t)
+SELECT code, t AS valid_from, lead(t) OVER (PARTITION BY code ORDER BY t) AS valid_to, n::BIGINT AS revisions FROM pairs"""
+
 # Query name -> reference SQL, for every query whose result is fully determined.
 BY_QUERY = {
     "select_columns": SELECT_COLUMNS,
@@ -493,6 +498,7 @@ BY_QUERY = {
     "silver_refresh_run": SILVER_REFRESH_RUN,
     "silver_incremental_update": SILVER_INCREMENTAL_UPDATE,
     "silver_refresh_incremental": SILVER_REFRESH_INCREMENTAL,
+    "silver_history": SILVER_HISTORY,
     "cleaning_rejects": CLEANING_REJECTS,
     "cleaning_funnel": CLEANING_FUNNEL,
     "stream_dump_to_silver": STREAM_DUMP_TO_SILVER,

@@ -118,6 +118,19 @@ def scratch_root(spark: SparkSession) -> str:
     return f"{base.rstrip('/')}/larder-{uuid.uuid4().hex[:12]}"
 
 
+def use_checkpoint_dir(spark: SparkSession) -> str:
+    """Make sure ``DataFrame.checkpoint`` writes to the shared folder named by the session."""
+    current = spark.sparkContext.getCheckpointDir()
+    if current:
+        return current
+    base = spark.conf.get("spark.checkpoint.dir", None)
+    if not base:
+        # Only a local session gets a private folder (see scratch_root).
+        base = scratch_root(spark).rsplit("/", 1)[0]
+    spark.sparkContext.setCheckpointDir(base)
+    return spark.sparkContext.getCheckpointDir()
+
+
 class LayerStore:
     """Versioned layer tables under ``root`` with a commit log.
 

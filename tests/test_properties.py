@@ -121,3 +121,26 @@ def test_newest_per_key_matches_a_brute_force(spark):
     got_first = plain(latest_per_key(df, ["code"], "t", "first").collect())
     assert got_keep == plain(want_keep)
     assert got_first == plain(want_first.values())
+
+
+def test_validity_intervals_with_a_hot_key_across_partitions(spark):
+    """Made-up revisions: one key holds most rows, so it spans several range partitions."""
+    import random
+    from collections import Counter
+
+    from larder.operators.history import validity_intervals
+
+    rng = random.Random(3)
+    rows = [("HOT", rng.randint(1, 3000)) for _ in range(6000)] + [(f"c{i % 300}", rng.randint(1, 50)) for i in range(3000)]
+    rows += [(None, 5), ("x", None)]
+    df = spark.createDataFrame(rows, "code string, t long")
+    counts = Counter((k, t) for k, t in rows if k is not None and t is not None)
+    times = {}
+    for k, t in counts:
+        times.setdefault(k, []).append(t)
+    want = []
+    for k, ts in times.items():
+        ts.sort()
+        want += [(k, t, ts[i + 1] if i + 1 < len(ts) else None, counts[(k, t)]) for i, t in enumerate(ts)]
+    for parts in (1, 5, 16):
+        assert sorted(tuple(r) for r in validity_intervals(df, "code", "t", parts).collect()) == sorted(want)
