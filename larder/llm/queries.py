@@ -9,7 +9,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from larder.llm import packing, piece_encoding, token_store
+from larder.llm import packing, piece_encoding, quality_model, quality_rules, token_store, toxicity, url_filter
 from larder.sources.lakehouse import scratch_root
 
 
@@ -37,3 +37,24 @@ def stored_documents(spark: SparkSession, folder: str) -> DataFrame:
     path = f"{scratch_root(spark)}/tokens"
     token_store.write_tokens(_table(spark, folder, "documents"), path, tokenizer_file("word_bpe_49k.json").decode(), end_id=1)
     return token_store.read_tokens(spark, path, with_ids=False)
+
+
+def document_quality(spark: SparkSession, folder: str) -> DataFrame:
+    """Quality score of every document, learned from the labelled ones that are not held out."""
+    return quality_model.quality_verdicts(_table(spark, folder, "documents"), _table(spark, folder, "labels"))
+
+
+def page_url_verdicts(spark: SparkSession, folder: str) -> DataFrame:
+    """Whether each page's address may be crawled: by rule, or else by the classifier."""
+    allow, block = ["com/", "www.example.com/en/"], ["example.com/en/", "net/es/", "net/fr/"]
+    return url_filter.judge_urls(_table(spark, folder, "pages"), allow, block, url_filter.fit_url_model(spark))
+
+
+def document_rules(spark: SparkSession, folder: str) -> DataFrame:
+    """Counts of every document and whether the quality rules keep it."""
+    return quality_rules.judge_quality(_table(spark, folder, "documents")).drop("content")
+
+
+def document_toxicity(spark: SparkSession, folder: str) -> DataFrame:
+    """Toxicity score of every document, learned from the labelled ones that are not held out."""
+    return toxicity.toxicity_verdicts(_table(spark, folder, "documents"), _table(spark, folder, "labels"))
