@@ -9,7 +9,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from larder.llm import packing, piece_encoding, quality_model, quality_rules, token_store, toxicity, url_filter
+from larder.llm import fingerprints, packing, piece_encoding, quality_model, quality_rules, token_store, toxicity, url_filter
 from larder.sources.lakehouse import scratch_root
 
 
@@ -58,3 +58,8 @@ def document_rules(spark: SparkSession, folder: str) -> DataFrame:
 def document_toxicity(spark: SparkSession, folder: str) -> DataFrame:
     """Toxicity score of every document, learned from the labelled ones that are not held out."""
     return toxicity.toxicity_verdicts(_table(spark, folder, "documents"), _table(spark, folder, "labels"))
+
+
+def edited_fingerprints(spark: SparkSession, folder: str) -> DataFrame:
+    """Fingerprints of every document and of an edited copy, and how alike they are."""
+    return fingerprints.compare_edited(_table(spark, folder, "documents"))
