@@ -9,7 +9,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from larder.llm import fingerprints, packing, piece_encoding, quality_model, quality_rules, token_store, toxicity, url_filter
+from larder.llm import fingerprints, packing, piece_encoding, quality_model, quality_rules, substring_dedup, token_store, toxicity, url_filter
 from larder.sources.lakehouse import scratch_root
 
 
@@ -63,3 +63,8 @@ def document_toxicity(spark: SparkSession, folder: str) -> DataFrame:
 def edited_fingerprints(spark: SparkSession, folder: str) -> DataFrame:
     """Fingerprints of every document and of an edited copy, and how alike they are."""
     return fingerprints.compare_edited(_table(spark, folder, "documents"))
+
+
+def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document without the passages of 50 words or more that an earlier one holds; counts and digest."""
+    return substring_dedup.repeat_digests(_table(spark, folder, "documents"))
