@@ -9,7 +9,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from larder.llm import fingerprints, packing, piece_encoding, quality_model, quality_rules, substring_dedup, token_store, toxicity, url_filter
+from larder.llm import fingerprints, jaccard_join, packing, piece_encoding, quality_model, quality_rules, substring_dedup, token_store, toxicity, url_filter
 from larder.sources.lakehouse import scratch_root
 
 
@@ -68,3 +68,8 @@ def edited_fingerprints(spark: SparkSession, folder: str) -> DataFrame:
 def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
     """Every document without the passages of 50 words or more that an earlier one holds; counts and digest."""
     return substring_dedup.repeat_digests(_table(spark, folder, "documents"))
+
+
+def similar_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Near-duplicate classes of all documents: five-word n-grams, Jaccard similarity of 0.8 or more."""
+    return jaccard_join.similar_documents(_table(spark, folder, "documents")).drop("row_key")
