@@ -5,24 +5,24 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from larder.sources.lakehouse import use_checkpoint_dir
+from larder.llm.stored import stored
+
 
 
 def components(edges: DataFrame) -> DataFrame:
     """(node, root) for every node of ``edges`` (a, b): the root is the smallest node it is connected to.
 
     Every round, a node takes the smallest label around it and then that label's own
-    label, so paths shrink by half and more. Each round's labels are checkpointed.
+    label, so paths shrink by half and more. Each round's labels are stored.
     """
-    use_checkpoint_dir(edges.sparkSession)
     edges = edges.select("a", "b").filter("a <> b").distinct()
-    both = edges.unionByName(edges.select(F.col("b").alias("a"), F.col("a").alias("b"))).checkpoint()
-    labels = both.groupBy(F.col("a").alias("node")).agg(F.least(F.min("b"), F.col("node")).alias("root")).checkpoint()
+    both = stored(edges.unionByName(edges.select(F.col("b").alias("a"), F.col("a").alias("b"))))
+    labels = stored(both.groupBy(F.col("a").alias("node")).agg(F.least(F.min("b"), F.col("node")).alias("root")))
     while True:
         around = both.join(labels, both["b"] == labels["node"]).groupBy("a").agg(F.min("root").alias("_near"))
         lower = labels.join(around, labels["node"] == around["a"]).select("node", F.col("root").alias("_old"), F.least("root", "_near").alias("root"))
         jump = labels.select(F.col("node").alias("_at"), F.col("root").alias("_further"))
-        labels = lower.join(jump, F.col("root") == F.col("_at")).select("node", "_old", F.least("root", "_further").alias("root")).checkpoint()
+        labels = stored(lower.join(jump, F.col("root") == F.col("_at")).select("node", "_old", F.least("root", "_further").alias("root")))
         if not labels.filter("root <> _old").head(1):
             return labels.select("node", "root")
         labels = labels.select("node", "root")

@@ -66,12 +66,13 @@ def _next_higher(ids: DataFrame, column: str, levels: int = 2) -> DataFrame:
     """Each distinct id with the next higher one (``_above``; NULL for the highest), in groups of neighbours."""
     if not levels:
         return ids.withColumn("_above", F.lead(column).over(Window.orderBy(column)))
-    groups = ids.withColumn("_group", F.floor(F.col(column) / BLOCK))
-    inner = groups.withColumn("_above", F.lead(column).over(Window.partitionBy("_group").orderBy(column)))
-    lowest = groups.groupBy("_group").agg(F.min(column).alias("_lowest"))
-    after = _next_higher(lowest.select("_group"), "_group", levels - 1).withColumnRenamed("_above", "_next")
-    start = lowest.select(F.col("_group").alias("_next"), "_lowest")
-    found = inner.join(after.join(start, "_next").select("_group", "_lowest"), "_group", "left")
+    group = f"_group{levels}"
+    groups = ids.withColumn(group, F.floor(F.col(column) / BLOCK))
+    inner = groups.withColumn("_above", F.lead(column).over(Window.partitionBy(group).orderBy(column)))
+    lowest = groups.groupBy(group).agg(F.min(column).alias("_lowest"))
+    after = _next_higher(lowest.select(group), group, levels - 1).withColumnRenamed("_above", "_next")
+    start = lowest.select(F.col(group).alias("_next"), "_lowest")
+    found = inner.join(after.join(start, "_next").select(group, "_lowest"), group, "left")
     return found.select(column, F.coalesce("_above", "_lowest").alias("_above"))
 
 

@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 
 from larder.llm.components import components
 from larder.llm.word_hashes import run_hashes, word_hashes
-from larder.sources.lakehouse import use_checkpoint_dir
+from larder.llm.stored import stored
 
 #: Tokens of a set's embedding, and the tree levels at which a node may be small enough.
 PLACES = 64
@@ -186,10 +186,9 @@ def similar_documents(docs: DataFrame, threshold: float = 0.8, size: int = 5, re
     of id and text. ``recall`` is the chance to find a pair right at the threshold when
     nodes are small at the second level after the first.
     """
-    use_checkpoint_dir(docs.sparkSession)
     runs = math.ceil(math.log(1 - recall) / math.log(1 - threshold ** LEVELS[1])) + 2
     texts = docs.select(F.xxhash64("doc_id", "text").alias("row_key"), "doc_id", "text")
-    rows = texts.mapInArrow(_embed(size), "_row long, doc_id long, _set long, _tokens binary").checkpoint()
+    rows = stored(texts.mapInArrow(_embed(size), "_row long, doc_id long, _set long, _tokens binary"))
     named = rows.filter("_set is not null")
     sets = named.groupBy("_set").agg(F.count(F.lit(1)).alias("_copies"), F.min("doc_id").alias("_first"), F.min("_row").alias("_sample"))
     tokens = named.groupBy("_set").agg(F.first("_tokens").alias("_tokens"))
@@ -200,7 +199,7 @@ def similar_documents(docs: DataFrame, threshold: float = 0.8, size: int = 5, re
     for level in LEVELS:
         node = f"_n{level}"
         crowded = active.groupBy(node).agg(F.count(F.lit(1)).alias("_size")).filter("_size > 1")
-        split = active.join(crowded, node).checkpoint()
+        split = stored(active.join(crowded, node))
         small.append(split.filter(F.col("_size") <= SMALL).select(F.col(node).alias("_node"), "_set"))
         large = split.filter(F.col("_size") > SMALL)
         active = large.drop("_size", node)
@@ -222,7 +221,7 @@ def similar_documents(docs: DataFrame, threshold: float = 0.8, size: int = 5, re
     placed = placed.select(pair.alias("_pair"), "_set", "_copies", (F.col("_block") > F.col("_other")).cast("int").alias("_side"), "_sample")
     chosen = texts.select(F.col("row_key").alias("_sample"), "text").join(placed.select("_sample").distinct(), "_sample").dropDuplicates(["_sample"])
     paired = placed.join(chosen, "_sample").select("_pair", "_set", "_copies", "_side", "text").repartition("_pair").sortWithinPartitions("_pair")
-    linked = paired.mapInArrow(_exact(size, threshold), "a long, b long, links long").checkpoint()
+    linked = stored(paired.mapInArrow(_exact(size, threshold), "a long, b long, links long"))
 
     degree = linked.groupBy(F.col("a").alias("_set")).agg(F.sum("links").alias("_links"))
     roots = components(linked).withColumnsRenamed({"node": "_set"})

@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from larder.llm.text_stats import document_statistics
-from larder.sources.lakehouse import use_checkpoint_dir
+from larder.llm.stored import stored
 
 #: Standard deviation that each part of the vector is taken to have at least, as most texts agree in some of them.
 LEAST_SPREAD = {"_length": 0.05, "_symbols": 0.05, "_upper": 0.05, "_repeats": 0.15}
@@ -63,11 +63,10 @@ def judge_quality(docs: DataFrame, cutoff: float = 50.0, kept_share: float = 0.7
     and fails; NULL languages and sources are groups of their own. ``content`` is a hash
     of the row's text, language and source, equal for rows that are judged alike.
     """
-    use_checkpoint_dir(docs.sparkSession)
     rows = document_statistics(docs.withColumn("content", F.xxhash64("text", "lang", "source")), "content", "lang", "source")
     failed = (F.col("n_words") < 20) | (100 * F.col("n_repeat_words") > 30 * F.col("n_words"))
     rows = rows.withColumn("base_failed", failed).withColumns(_vector())
-    rows = rows.withColumns({"_lang": F.coalesce("lang", F.lit("")), "_source": F.coalesce("source", F.lit(""))}).drop("lang", "source").checkpoint()
+    rows = stored(rows.withColumns({"_lang": F.coalesce("lang", F.lit("")), "_source": F.coalesce("source", F.lit(""))}).drop("lang", "source"))
     sizes = rows.groupBy("_lang", "_source").count()
     group = F.when(F.col("count") >= least_group, F.concat(F.lit("="), "_source")).otherwise("")
     groups = sizes.select("_lang", "_source", group.alias("_group"))
@@ -78,7 +77,7 @@ def judge_quality(docs: DataFrame, cutoff: float = 50.0, kept_share: float = 0.7
     spread = {(i, j): (F.pow((F.col(p)[2] - F.col(p)[0]) / 1.349, F.lit(2)) + LEAST_SPREAD[p] ** 2) if i == j else F.lit(0.0) for i, p in enumerate(PARTS) for j in range(i + 1)}
     found = quartiles.select(*keys, *(F.col(p)[1].alias(f"_m{i}") for i, p in enumerate(PARTS)), *(c.alias(f"_l{i}{j}") for (i, j), c in _triangle(spread).items()))
     for _ in range(steps):
-        found = found.checkpoint()
+        found = stored(found)
         near = rows.join(found, keys).select(*keys, *PARTS, _distance().alias("_d"))
         edge = near.groupBy(keys).agg(F.percentile_approx("_d", kept_share, 1000).alias("_edge"))
         closest = near.join(edge, keys).filter("_d <= _edge")
@@ -86,7 +85,7 @@ def judge_quality(docs: DataFrame, cutoff: float = 50.0, kept_share: float = 0.7
         moments = closest.groupBy(keys).agg(*(F.avg(p).alias(f"_m{i}") for i, p in enumerate(PARTS)), *(c.alias(f"_c{i}{j}") for (i, j), c in pairs.items()))
         covariance = {(i, j): F.col(f"_c{i}{j}") - F.col(f"_m{i}") * F.col(f"_m{j}") + (LEAST_SPREAD[PARTS[i]] ** 2 if i == j else 0.0) for i, j in pairs}
         found = moments.select(*keys, *(f"_m{i}" for i in range(len(PARTS))), *(c.alias(f"_l{i}{j}") for (i, j), c in _triangle(covariance).items()))
-    judged = rows.join(found.checkpoint(), keys).withColumn("distance", _distance())
+    judged = rows.join(stored(found), keys).withColumn("distance", _distance())
     return judged.select(
         "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed",
         (~F.col("base_failed") & (F.col("distance") <= cutoff)).alias("kept"), "distance", "content",
