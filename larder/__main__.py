@@ -38,8 +38,10 @@ def main(argv: list[str] | None = None) -> int:
     q.add_argument("--out", help="write the result to this new path as Parquet instead of showing it")
     r = sub.add_parser("run", help="export files -> bronze -> silver -> gold")
     r.add_argument("--root", required=True, help="store folder for the layer tables")
-    r.add_argument("--exports", required=True, help="path or glob of export files (.gz allowed)")
-    r.add_argument("--refresh", action="store_true", help="rebuild the Parquet stage from the files")
+    source = r.add_mutually_exclusive_group(required=True)
+    source.add_argument("--exports", help="path or glob of export files, each with its own header (.gz allowed)")
+    source.add_argument("--dump", help="path or glob of a dump of any size with one common header (.gz allowed)")
+    r.add_argument("--reuse-stage", action="store_true", help="load the records staged by an earlier run instead of the files")
     r.add_argument("--incremental", action="store_true", help="merge only new bronze loads into silver (newest wins)")
     sub.add_parser("list", help="list the named queries")
     args = parser.parse_args(argv)
@@ -64,8 +66,11 @@ def main(argv: list[str] | None = None) -> int:
     from larder.sources.lakehouse import LayerStore
 
     store = LayerStore(spark, args.root)
+    if args.dump:
+        jobs.run_from_dump(store, args.dump, incremental=args.incremental).show(truncate=False)
+        return 0
     files = export_files_at(spark, args.exports)
-    jobs.run_pipeline(store, files, refresh=args.refresh, incremental=args.incremental).show(truncate=False)
+    jobs.run_pipeline(store, files, refresh=not args.reuse_stage, incremental=args.incremental).show(truncate=False)
     return 0
 
 

@@ -7,9 +7,9 @@ from pyspark.sql import functions as F
 
 # Outer white space, then a decimal number with an optional exponent, a signed or
 # unsigned Infinity, or an unsigned NaN (any case), then outer white space.
-DOUBLE_PATTERN = r"^\s*([+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)([eE][+-]?[0-9]+)?|[+-]?(?i:inf|infinity)|(?i:nan))\s*$"
+DOUBLE_PATTERN = r"^\s*([+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)([eE][+-]?[0-9]+)?|[+-]?(?i:inf|infinity)|(?i:nan))\s*\z"
 # Optional sign, digits, optional dot and digits; group 1 is the integer part.
-INTEGER_PART_PATTERN = r"^([+-]?[0-9]+)([.][0-9]*)?$"
+INTEGER_PART_PATTERN = r"^([+-]?[0-9]+)([.][0-9]*)?\z"
 
 SECONDS_PER_DAY = 86400
 
@@ -18,14 +18,18 @@ def _col(c: str | Column) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
-def lenient_double(c: str | Column) -> Column:
+def lenient_double(c: str | Column, infinity: bool = True) -> Column:
     """Text to double: decimal numbers (exponent allowed), NaN and Infinity; else NULL.
 
+    Without ``infinity`` an infinite value is NULL too.
+
     ``try_cast`` alone would accept Java suffixes such as '5d', so a pattern gates it;
     the cast itself ignores the outer white space the pattern allows.
     """
     col = _col(c)
-    return F.when(col.rlike(DOUBLE_PATTERN), col.try_cast("double"))
+    number = col.try_cast("double")
+    accepted = col.rlike(DOUBLE_PATTERN)
+    return F.when(accepted if infinity else accepted & ~F.abs(number).eqNullSafe(F.lit(float("inf"))), number)
 
 
 def lenient_long(c: str | Column) -> Column:

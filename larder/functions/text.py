@@ -71,7 +71,7 @@ def distinct_items(c: str | Column, sep: str | None = ",") -> Column:
     if sep is not None:
         items = F.split(F.trim(col), f" *\\Q{sep}\\E *", -1)
     else:
-        items = F.transform(col, lambda x: F.trim(x))
+        items = F.array_compact(F.transform(col, lambda x: F.trim(x)))
     return F.array_distinct(F.array_remove(items, ""))
 
 

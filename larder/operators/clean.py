@@ -66,13 +66,14 @@ def cast_lenient(
     df: DataFrame,
     doubles: Sequence[str] = tuple(spec.NUTRIENTS),
     longs: Sequence[str] = (spec.TIME,),
+    infinity: bool = True,
 ) -> DataFrame:
     """Cast number texts without failing: malformed values become NULL.
 
     Doubles accept decimals with exponent, NaN and Infinity; longs take the integer part
     of '[+-]digits[.digits]'. One projection, whatever the number of columns.
     """
-    casts: dict[str, Column] = {c: lenient_double(c) for c in doubles}
+    casts: dict[str, Column] = {c: lenient_double(c, infinity) for c in doubles}
     casts.update({c: lenient_long(c) for c in longs})
     return df.select(*[casts[c].alias(c) if c in casts else F.col(c) for c in df.columns])
 

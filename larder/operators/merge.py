@@ -14,19 +14,6 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 
-def duplicate_source_keys(source: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Keys held by more than one source row, with their row count (partial aggregate)."""
-    keys = list(keys)
-    return source.groupBy(*keys).agg(F.count(F.lit(1)).alias("rows")).filter(F.col("rows") > 1)
-
-
-def assert_unique_keys(source: DataFrame, keys: Sequence[str]) -> None:
-    """Raise when the source holds a key twice, since a merge would then be ambiguous."""
-    bad = duplicate_source_keys(source, keys).limit(1).collect()
-    if bad:
-        raise ValueError(f"merge source holds a key more than once: {bad[0].asDict()}")
-
-
 def unique_keys_or_fail(source: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The source unchanged, failing at run time if any key occurs twice.
 

@@ -7,6 +7,7 @@ Each returns a DataFrame and scans its input once. Wide profiles are one aggrega
 from __future__ import annotations
 
 from collections.abc import Sequence
+from fractions import Fraction
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -85,6 +86,11 @@ def column_quantiles(
     probs = [float(p) for p in probs]
     spark = df.sparkSession
     grid = spark.createDataFrame([(c, p) for c in cols for p in probs], f"{name} string, p double")
+    # Each p as an exact fraction, so that ranks are compared without rounding.
+    shares = [Fraction(repr(p)).limit_denominator(10**9) for p in probs]
+    ranks = spark.createDataFrame(
+        [(c, p, s.numerator, s.denominator) for c in cols for p, s in zip(probs, shares, strict=True)], f"{name} string, p double, top long, parts long"
+    )
     values = _unpivot_values(df, cols, name)
     if not exact:
         accuracy = max(1, int(round(1.0 / relative_error)))
@@ -113,16 +119,17 @@ def column_quantiles(
         name, "bucket", (F.sum("n").over(w) - F.col("n")).alias("before"), F.sum("n").over(w).alias("through"),
         F.sum("n").over(Window.partitionBy(name)).alias("total"),
     )
-    # p in units of 1/10,000 keeps the rank test in exact integer arithmetic.
-    need = F.col("total") * F.round(F.col("p") * 10000).cast("long")
-    targets = running.join(F.broadcast(grid), on=name).filter(
-        (F.col("through") * 10000 >= need) & (F.col("before") * 10000 < need)
-    ).select(name, "p", "bucket", "before", "total")
+    wide = lambda c: c.cast("decimal(20,0)")
+    need = wide(F.col("total")) * wide(F.col("top"))
+    reached = lambda rows: wide(rows) * wide(F.col("parts")) >= need
+    targets = running.join(F.broadcast(ranks), on=name).filter(
+        reached(F.col("through")) & ~reached(F.col("before"))
+    ).select(name, "p", "bucket", "before", "total", "top", "parts")
     # 4. Exact order inside the target buckets only.
     inside = bucketed.join(F.broadcast(targets.select(name, "bucket").distinct()), on=[name, "bucket"], how="left_semi")
     wv = Window.partitionBy(name, "bucket").orderBy("value").rowsBetween(Window.unboundedPreceding, Window.currentRow)
     cum = inside.select(name, "bucket", "value", F.sum("n").over(wv).alias("cum_in_bucket"))
-    hits = cum.join(F.broadcast(targets), on=[name, "bucket"]).filter((F.col("before") + F.col("cum_in_bucket")) * 10000 >= need)
+    hits = cum.join(F.broadcast(targets), on=[name, "bucket"]).filter(reached(F.col("before") + F.col("cum_in_bucket")))
     picked = hits.groupBy(name, "p").agg(F.min("value").alias("value"))
     return grid.join(F.broadcast(picked), on=[name, "p"], how="left").select(name, "p", "value")
 

@@ -39,7 +39,7 @@ def required_rows(df: DataFrame) -> DataFrame:
     # the columns that stay text; the cast columns get NULL from the lenient cast alone.
     cast_cols = set(spec.NUTRIENTS) | {spec.TIME}
     step = nullify_sentinels(df, cols=[c for c in df.columns if c not in cast_cols and isinstance(df.schema[c].dataType, T.StringType)])
-    step = cast_lenient(step)
+    step = cast_lenient(step, infinity=False)
     step = select_columns(step, spec.KEPT_COLUMNS, strict=False)
     return require_non_empty(step)
 
@@ -72,7 +72,7 @@ def _clean_view(df: DataFrame) -> dict[str, Column]:
     out: dict[str, Column] = {}
     for c in spec.KEPT_COLUMNS:
         if c in spec.NUTRIENTS:
-            out[c] = lenient_double(c)
+            out[c] = lenient_double(c, infinity=False)
         elif c == spec.TIME:
             out[c] = lenient_long(c)
         else:

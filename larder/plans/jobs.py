@@ -13,18 +13,19 @@ the previous committed state readable and a rerun heals it:
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from larder import spec
-from larder.operators.clean import nullify_sentinels, require_non_empty, select_columns
+from larder.operators.clean import select_columns
 from larder.operators.gold import brand_nutrition_profile, grade_by_country, top_ingredients_by_grade
 from larder.operators.incremental import high_watermark_value, row_time, stamp_ingest_time
 from larder.operators.merge import upsert, upsert_metrics
 from larder.plans.cleaning import silver_rows, valid_rows
-from larder.sources.delimited import parse_export_files
+from larder.sources.delimited import parse_export_files, read_delimited
 from larder.sources.lakehouse import LayerStore, live_commits
 from larder.sources.staging import stage_parquet
 
@@ -40,7 +41,7 @@ def load_instant(spark: SparkSession, at: dt.datetime | None = None) -> dt.datet
     if fixed:
         value = dt.datetime.fromisoformat(fixed)
         return value if value.tzinfo is not None else value.replace(tzinfo=dt.timezone.utc)
-    return dt.datetime.now(dt.timezone.utc).replace(microsecond=0)
+    return dt.datetime.now(dt.timezone.utc)
 
 
 def _stamp(df: DataFrame, at: dt.datetime) -> DataFrame:
@@ -75,17 +76,14 @@ def bronze_first_load(store: LayerStore, rows: DataFrame, at: dt.datetime | None
 def committed_high_watermark(store: LayerStore) -> int | None:
     """The greatest committed bronze row time.
 
-    Loads written by this store carry their maximum in the commit log, so only attached
-    history (which has no such record) is scanned, and only its time column.
+    Incremental and first loads carry their maximum in the commit log, so only other loads
+    and attached history are scanned, and only their time column.
     """
     commits = live_commits(store.commits(spec.BRONZE))
-    known = [c["max_time"] for c in commits if c.get("location") and c.get("max_time") is not None]
-    if any(not c.get("location") for c in commits):
-        stamps = [c["stamp_us"] for c in commits if not c.get("location") and c["stamp_us"] is not None]
-        attached = store.read_appended(spec.BRONZE).filter(
-            F.col(spec.INGEST_TIME).isin([F.timestamp_micros(F.lit(m)) for m in stamps])
-        )
-        scanned = high_watermark_value(attached.select(spec.TIME))
+    known = [c["max_time"] for c in commits if c.get("max_time") is not None]
+    unknown = {c["version"] for c in commits if c.get("max_time") is None}
+    if unknown:
+        scanned = high_watermark_value(store.read_appended(spec.BRONZE, versions=unknown).select(spec.TIME))
         if scanned is not None:
             known.append(scanned)
     return max(known) if known else None
@@ -133,24 +131,34 @@ def kept_dump_columns(dump: DataFrame) -> DataFrame:
     return select_columns(dump, spec.KEPT_COLUMNS, strict=True)
 
 
+def _last_load(store: LayerStore) -> int | None:
+    """The newest committed bronze version; taken before bronze is read, so later loads stay new."""
+    return max((c["version"] for c in store.commits(spec.BRONZE)), default=None)
+
+
 def silver_first_write(store: LayerStore) -> int:
     """Create silver from committed bronze: one typed row per code, replacing any earlier silver."""
+    last = _last_load(store)
     source = silver_rows(store.read_appended(spec.BRONZE))
-    return store.write(spec.SILVER, source, "Overwrite", "WRITE")
+    return store.write(spec.SILVER, source, "Overwrite", "WRITE", consumed=last)
+
 
+def silver_merge(store: LayerStore, source: DataFrame, consumed: int | None = None) -> int:
+    """Upsert ``source`` (one row per code) into the current silver snapshot as a new version.
 
-def silver_merge(store: LayerStore, source: DataFrame) -> int:
-    """Upsert ``source`` (one row per code) into the current silver snapshot as a new version."""
+    ``consumed`` is the last bronze version that ``source`` was built from.
+    """
     target = store.read_snapshot(spec.SILVER, spec.SILVER_SCHEMA)
     if target is None:
-        return store.write(spec.SILVER, upsert(None, source, [spec.KEY]), "Overwrite", "WRITE")
+        return store.write(spec.SILVER, upsert(None, source, [spec.KEY]), "Overwrite", "WRITE", consumed=consumed)
     merged = upsert(target.select(*spec.SILVER_COLUMNS), source, [spec.KEY])
-    return store.write(spec.SILVER, merged, None, "MERGE")
+    return store.write(spec.SILVER, merged, None, "MERGE", consumed=consumed)
 
 
 def silver_upsert(store: LayerStore) -> int:
     """Merge the newest valid revision of every committed bronze product into silver."""
-    return silver_merge(store, silver_rows(store.read_appended(spec.BRONZE)))
+    last = _last_load(store)
+    return silver_merge(store, silver_rows(store.read_appended(spec.BRONZE)), last)
 
 
 def silver_upsert_metrics(store: LayerStore) -> DataFrame:
@@ -163,43 +171,34 @@ def silver_upsert_metrics(store: LayerStore) -> DataFrame:
 
 
 def _fresh_loads(store: LayerStore) -> list[dict]:
-    """Bronze commits made after silver's last write (all of them when silver has none)."""
-    silver = store.commits(spec.SILVER)
+    """Bronze loads that silver has not consumed (all of them when silver has no commit).
+
+    Silver's commits name the last bronze version they read. For attached history, which
+    does not, the commit times decide.
+    """
+    silver, bronze = store.commits(spec.SILVER), live_commits(store.commits(spec.BRONZE))
+    consumed = max((c["consumed"] for c in silver if c.get("consumed") is not None), default=None)
+    if consumed is not None:
+        return [c for c in bronze if c["version"] > consumed]
     last = max((c["committed_us"] for c in silver if c["committed_us"] is not None), default=None)
-    bronze = live_commits(store.commits(spec.BRONZE))
     return [c for c in bronze if last is None or (c["committed_us"] is not None and c["committed_us"] > last)]
 
 
 def new_bronze_since_silver(store: LayerStore) -> DataFrame:
-    """Committed bronze rows of loads committed after silver's last write.
+    """Committed bronze rows that silver has not consumed, read from their own loads only."""
+    return store.read_appended(spec.BRONZE, versions={c["version"] for c in _fresh_loads(store)})
 
-    Silver's commit time records what it has consumed: every bronze load committed
-    before it was read by that write.
-    """
-    bronze = store.read_appended(spec.BRONZE)
-    if not store.commits(spec.SILVER):
-        return bronze
-    fresh = [c["stamp_us"] for c in _fresh_loads(store) if c["stamp_us"] is not None]
-    if not fresh:
-        return bronze.limit(0)
-    return bronze.filter(F.col(spec.INGEST_TIME).isin([F.timestamp_micros(F.lit(m)) for m in fresh]))
-
-
-def _record_consumed(store: LayerStore, version: int, loads: list[dict]) -> None:
-    """Note in the audit which bronze loads a silver write consumed."""
-    store.record_audit(
-        spec.SILVER,
-        version,
-        {"consumed_loads": len(loads), "consumed_through_version": max((c["version"] for c in loads), default=-1)},
-    )
+
+def _current_silver(store: LayerStore) -> int | None:
+    """Silver's version when nothing new has to be merged into it, else None."""
+    silver = store.commits(spec.SILVER)
+    return silver[-1]["version"] if silver and not _fresh_loads(store) else None
 
 
 def silver_incremental_update(store: LayerStore) -> int:
-    """Merge into silver only the bronze loads committed after silver's last write."""
-    loads = _fresh_loads(store)
-    version = silver_merge(store, silver_rows(new_bronze_since_silver(store)))
-    _record_consumed(store, version, loads)
-    return version
+    """Merge into silver only the bronze loads that it has not consumed; the version that holds them."""
+    current, last = _current_silver(store), _last_load(store)
+    return current if current is not None else silver_merge(store, silver_rows(new_bronze_since_silver(store)), last)
 
 
 def silver_refresh_run(store: LayerStore, dump: DataFrame, at: dt.datetime | None = None) -> tuple[LoadResult, int]:
@@ -209,7 +208,7 @@ def silver_refresh_run(store: LayerStore, dump: DataFrame, at: dt.datetime | Non
 
 
 def silver_merge_new_loads(store: LayerStore) -> int:
-    """Merge into silver the bronze loads committed since silver's last write, newest wins.
+    """Merge into silver the bronze loads that it has not consumed, newest wins.
 
     Only the new loads are read. Per code the newest valid revision is kept (ties by the
     silver columns); because that rule is a minimum over a total order, the result equals
@@ -218,16 +217,15 @@ def silver_merge_new_loads(store: LayerStore) -> int:
     """
     from larder.streaming.silver import best_per_code, merge_newest_silver
 
-    loads = _fresh_loads(store)
+    current, last = _current_silver(store), _last_load(store)
+    if current is not None:
+        return current
     offered = best_per_code(valid_rows(new_bronze_since_silver(store)))
     target = store.read_snapshot(spec.SILVER, spec.SILVER_SCHEMA)
     merged = merge_newest_silver(target, offered)
     if target is None:
-        version = store.write(spec.SILVER, merged, "Overwrite", "WRITE")
-    else:
-        version = store.write(spec.SILVER, merged, None, "MERGE")
-    _record_consumed(store, version, loads)
-    return version
+        return store.write(spec.SILVER, merged, "Overwrite", "WRITE", consumed=last)
+    return store.write(spec.SILVER, merged, None, "MERGE", consumed=last)
 
 
 def silver_refresh_incremental(store: LayerStore, dump: DataFrame, at: dt.datetime | None = None) -> tuple[LoadResult, int]:
@@ -246,14 +244,28 @@ def stage_export_files(files: DataFrame, dest: str, refresh: bool = False) -> Da
 def run_from_export_files(
     store: LayerStore,
     files: DataFrame,
-    refresh: bool = False,
+    refresh: bool = True,
     at: dt.datetime | None = None,
 ) -> tuple[LoadResult, int]:
-    """The end-to-end entry point: stage the export files, load bronze, merge silver."""
+    """The end-to-end entry point: stage the export files, load bronze, merge silver.
+
+    Without ``refresh`` an earlier stage is used again, whatever ``files`` holds.
+    """
     staged = stage_export_files(files, f"{store.root}/_stage", refresh=refresh)
     return silver_refresh_run(store, staged, at)
 
 
+def run_from_dump(store: LayerStore, paths: str | Sequence[str], at: dt.datetime | None = None, incremental: bool = False) -> DataFrame:
+    """One catalogue dump to gold: files with one common header, read and staged by Spark, then loaded.
+
+    Spark streams through the files (compressed ones too), so their size is not limited.
+    """
+    dump = kept_dump_columns(read_delimited(store.spark, paths))
+    staged = stage_parquet(dump, f"{store.root}/_stage", refresh=True)
+    (silver_refresh_incremental if incremental else silver_refresh_run)(store, staged, at)
+    return gold_refresh(store)
+
+
 def gold_tables(silver: DataFrame) -> dict[str, DataFrame]:
     """The three gold aggregates over a silver snapshot."""
     return {
@@ -276,15 +288,10 @@ def gold_refresh(store: LayerStore) -> DataFrame:
     return store.spark.createDataFrame(out, "table_name string, version bigint, rows bigint")
 
 
-def cleaned_dump(dump: DataFrame) -> DataFrame:
-    """The dump with sentinels as NULL and only rows that have a code and a name."""
-    return require_non_empty(nullify_sentinels(dump))
-
-
 def run_pipeline(
     store: LayerStore,
     files: DataFrame,
-    refresh: bool = False,
+    refresh: bool = True,
     at: dt.datetime | None = None,
     incremental: bool = False,
 ) -> DataFrame:

@@ -326,10 +326,9 @@ def export_file_audit(spark: SparkSession, folder: str) -> DataFrame:
     return audit_export_files(table(spark, folder, "export_files"))
 
 
-def stage_dump(spark: SparkSession, folder: str) -> DataFrame:
-    """The export records staged as snappy Parquet, reused by later runs unless refreshed."""
-    dest = f"{scratch_root(spark)}/stage"
-    return jobs.stage_export_files(table(spark, folder, "export_files"), dest)
+def stage_dump(spark: SparkSession, folder: str, dest: str | None = None, refresh: bool = False) -> DataFrame:
+    """The export records staged as snappy Parquet under ``dest`` (default: a new folder), reused by later runs unless refreshed."""
+    return jobs.stage_export_files(table(spark, folder, "export_files"), dest or f"{scratch_root(spark)}/stage", refresh)
 
 
 def run_from_export_files(spark: SparkSession, folder: str, at: dt.datetime | None = None) -> DataFrame:

@@ -15,8 +15,10 @@ from __future__ import annotations
 import csv
 import gzip
 import io
+import re
 import sys
 from collections.abc import Iterator, Sequence
+from itertools import islice
 
 import pandas as pd
 from pyspark import cloudpickle
@@ -26,8 +28,6 @@ from pyspark.sql import types as T
 
 from larder import spec
 
-csv.field_size_limit(1 << 30)
-
 # The functions below run inside Python workers. Shipping them by value means executors
 # need no installed copy of this package to parse files.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -41,32 +41,41 @@ def _decode(body) -> str:
         raw = bytes(body)
         if raw[:2] == b"\x1f\x8b":
             raw = gzip.decompress(raw)
-        return raw.decode("utf-8")
-    return body
+        body = raw.decode("utf-8")
+    return body.removeprefix("\ufeff")
+
+
+#: Stands for a carriage return inside a field while a file is parsed.
+_RETURN = "\ue00d"
+
+
+def _records(text: str) -> Iterator[list[str]]:
+    """Fields of each record. Only line feeds (after a carriage return or not) end a record."""
+    csv.field_size_limit(sys.maxsize)  # set here because every worker has its own limit
+    held = _RETURN not in text and re.search(r"\r(?!\n)", text) is not None
+    if held:
+        text = re.sub(r"\r(?!\n)", _RETURN, text)
+    for fields in csv.reader(io.StringIO(text, newline=""), delimiter="\t", quotechar='"', doublequote=True, strict=False):
+        yield [f.replace(_RETURN, "\r") for f in fields] if held else fields
 
 
-def parse_records(text: str, columns: Sequence[str], require_all: bool = False, source: str = "") -> list[list[str | None]]:
+def parse_records(text: str, columns: Sequence[str], require_all: bool = False, source: str = "") -> Iterator[list[str | None]]:
     """Records of one delimited file, projected onto ``columns`` by header name.
 
     Empty fields become None, short records are padded with None, fields beyond the
     header are dropped and blank lines are skipped.
     """
-    reader = csv.reader(io.StringIO(text, newline=""), delimiter="\t", quotechar='"', doublequote=True, strict=False)
+    reader = _records(text)
     header = next(reader, None)
     if header is None:
-        return []
+        return iter(())
     position = {name: i for i, name in reversed(list(enumerate(header)))}
     missing = [c for c in columns if c not in position]
     if missing and require_all:
         raise ValueError(f"export file {source!r} lacks columns {missing}")
     picks = [position.get(c) for c in columns]
-    out = []
-    for fields in reader:
-        if not fields:
-            continue
-        n = len(fields)
-        out.append([(fields[i] or None) if i is not None and i < n else None for i in picks])
-    return out
+    pick = lambda fields: [(fields[i] or None) if i is not None and i < len(fields) else None for i in picks]
+    return (pick(fields) for fields in reader if fields)
 
 
 OUTPUT_CHUNK_ROWS = 50_000
@@ -83,14 +92,19 @@ def _parse_batches(columns: list[str], require_all: bool):
         for batch in batches:
             for name, body in zip(batch["file_name"], batch["body"]):
                 recs = parse_records(_decode(body), columns, require_all, name)
-                # Emit each file in bounded chunks so output batches stay small.
-                for start in range(0, len(recs), OUTPUT_CHUNK_ROWS):
-                    chunk = recs[start : start + OUTPUT_CHUNK_ROWS]
+                # Records are sent on as they are parsed, in bounded chunks.
+                while chunk := list(islice(recs, OUTPUT_CHUNK_ROWS)):
                     yield _frame([name] * len(chunk), chunk, columns)
 
     return parse
 
 
+def _spread(files: DataFrame) -> DataFrame:
+    """Files dealt out over tasks, as one stored partition can hold many of them."""
+    tasks = int(files.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return files.select("file_name", "body").repartition(tasks, "file_name")
+
+
 def parse_export_files(
     files: DataFrame,
     columns: Sequence[str] = tuple(spec.KEPT_COLUMNS),
@@ -105,7 +119,7 @@ def parse_export_files(
     schema = T.StructType(
         [T.StructField("file_name", T.StringType(), True)] + [T.StructField(c, T.StringType(), True) for c in columns]
     )
-    return files.select("file_name", "body").mapInPandas(_parse_batches(columns, require_all), schema)
+    return _spread(files).mapInPandas(_parse_batches(columns, require_all), schema)
 
 
 def read_export_paths(
@@ -161,7 +175,7 @@ AUDIT_SCHEMA = T.StructType(
 
 
 def _audit_file(name: str, text: str, columns: Sequence[str]) -> tuple:
-    reader = csv.reader(io.StringIO(text, newline=""), delimiter="\t", quotechar='"', doublequote=True, strict=False)
+    reader = _records(text)
     header = next(reader, None) or []
     width = len(header)
     records = short = long_ = multiline = 0
@@ -186,4 +200,4 @@ def audit_export_files(files: DataFrame, columns: Sequence[str] = tuple(spec.KEP
             rows = [_audit_file(n, _decode(b), columns) for n, b in zip(batch["file_name"], batch["body"])]
             yield pd.DataFrame(rows, columns=[f.name for f in AUDIT_SCHEMA.fields])
 
-    return files.select("file_name", "body").mapInPandas(audit, AUDIT_SCHEMA)
+    return _spread(files).mapInPandas(audit, AUDIT_SCHEMA)

@@ -23,7 +23,7 @@ from __future__ import annotations
 
 import datetime as dt
 import uuid
-from collections.abc import Mapping
+from collections.abc import Collection, Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -40,7 +40,7 @@ AUDIT_DIR = "_load_audit"
 # for loads, the greatest row time they added (so the high-water mark needs no scan).
 OWN_LOG_SCHEMA = T.StructType(
     spec.COMMIT_LOG_SCHEMA.fields
-    + [T.StructField("location", T.StringType(), True), T.StructField("max_time", T.LongType(), True)]
+    + [T.StructField("location", T.StringType(), True), T.StructField("max_time", T.LongType(), True), T.StructField("consumed", T.LongType(), True)]
 )
 
 
@@ -179,7 +179,7 @@ class LayerStore:
 
     def _load_log(self) -> None:
         own = self._own_log()
-        extra = [F.lit(None).cast("string").alias("location"), F.lit(None).cast("long").alias("max_time")]
+        extra = [F.lit(None).cast("string").alias("location"), F.lit(None).cast("long").alias("max_time"), F.lit(None).cast("long").alias("consumed")]
         located = self.log().select("*", *extra)
         if own is not None:
             located = (
@@ -198,6 +198,7 @@ class LayerStore:
                 F.unix_micros("load_stamp").alias("stamp_us"),
                 "location",
                 "max_time",
+                "consumed",
             )
             .dropDuplicates(["table_name", "version"])
             .collect()
@@ -246,9 +247,12 @@ class LayerStore:
         operation: str = "WRITE",
         load_stamp: dt.datetime | None = None,
         commit: bool = True,
+        consumed: int | None = None,
     ) -> int:
         """Write ``df`` as the next version of ``table`` and commit it.
 
+        ``consumed`` records the last version of the table's source that went into it.
+
         ``commit=False`` writes the data only, as a crash before the commit would leave it.
         """
         version = self.next_version(table)
@@ -256,7 +260,7 @@ class LayerStore:
         df.write.mode("errorifexists").parquet(location)
         self._pending[(table, version)] = location
         if commit:
-            self.commit(table, version, operation, write_mode, load_stamp)
+            self.commit(table, version, operation, write_mode, load_stamp, consumed=consumed)
         return version
 
     def commit(
@@ -267,6 +271,7 @@ class LayerStore:
         write_mode: str | None,
         load_stamp: dt.datetime | None,
         max_time: int | None = None,
+        consumed: int | None = None,
     ) -> None:
         """Make the pending attempt of ``version`` the table's committed data.
 
@@ -283,13 +288,15 @@ class LayerStore:
             (F.timestamp_micros(F.lit(epoch_micros(load_stamp))) if load_stamp is not None else F.lit(None).cast("timestamp")).alias("load_stamp"),
             F.lit(location).alias("location"),
             F.lit(max_time).cast("long").alias("max_time"),
+            F.lit(consumed).cast("long").alias("consumed"),
         )
-        row.coalesce(1).write.mode("errorifexists").parquet(f"{self.root}/{LOG_DIR}/{table}-v{version:06d}")
+        # A commit that broke off leaves a folder without rows, which the next attempt does not meet.
+        row.coalesce(1).write.mode("errorifexists").parquet(f"{self.root}/{LOG_DIR}/{table}-v{version:06d}-{_attempt_id()}")
         if self._commits is not None:
             self._commits.setdefault(table, []).append(
                 {"version": version, "operation": operation, "write_mode": write_mode, "committed_us": epoch_micros(now),
                  "stamp_us": epoch_micros(load_stamp) if load_stamp is not None else None, "location": location,
-                 "max_time": max_time}
+                 "max_time": max_time, "consumed": consumed}
             )
 
     def record_audit(self, table: str, version: int, counts: Mapping[str, int]) -> None:
@@ -321,23 +328,30 @@ class LayerStore:
         )
 
     # ---- reads ------------------------------------------------------------------
-    def read_appended(self, table: str, schema=None, stamp_col: str = spec.INGEST_TIME) -> DataFrame:
+    def read_appended(
+        self, table: str, schema=None, stamp_col: str = spec.INGEST_TIME, versions: Collection[int] | None = None
+    ) -> DataFrame:
         """Committed rows of an append-style table (last full write plus later appends).
 
-        Without ``schema`` the columns come from the files themselves.
+        ``versions`` reads only those of its loads. Loads of this store are known by their
+        folders; only attached history, where all loads share one folder, is told apart by
+        its stamps. Without ``schema`` the columns come from the files, and a column that
+        some loads lack is NULL there.
         """
-        commits = live_commits(self.commits(table))
+        commits = [c for c in live_commits(self.commits(table)) if versions is None or c["version"] in versions]
         attached_versions = self._attached_versions(table)
-        paths = []
-        if table in self.attached and any(c["version"] in attached_versions for c in commits):
-            paths.append(self.attached[table])
-        paths += [self.data_path(table, c["version"]) for c in commits if c["version"] not in attached_versions]
-        if not paths:
+        reader = self.spark.read.schema(schema) if schema is not None else self.spark.read.option("mergeSchema", "true")
+        parts = []
+        stamps = sorted({c["stamp_us"] for c in commits if c["version"] in attached_versions and c["stamp_us"] is not None})
+        if table in self.attached and stamps:
+            rows = reader.parquet(self.attached[table])
+            parts.append(rows.filter(F.col(stamp_col).isin([_micros_literal(m) for m in stamps])))
+        own = [self.data_path(table, c["version"]) for c in commits if c["version"] not in attached_versions]
+        if own:
+            parts.append(reader.parquet(*own))
+        if not parts:
             return self.spark.createDataFrame([], schema or spec.BRONZE_SCHEMA)
-        reader = self.spark.read.schema(schema) if schema is not None else self.spark.read
-        rows = reader.parquet(*paths)
-        stamps = sorted({c["stamp_us"] for c in commits if c["stamp_us"] is not None})
-        return rows.filter(F.col(stamp_col).isin([_micros_literal(m) for m in stamps])) if stamps else rows.limit(0)
+        return parts[0] if len(parts) == 1 else parts[0].unionByName(parts[1], allowMissingColumns=True)
 
     def read_snapshot(self, table: str, schema=None, version: int | None = None) -> DataFrame | None:
         """A committed version of a snapshot table (the newest by default), or None when it has none."""

@@ -35,7 +35,11 @@ def start_export_ingest(
     when files were landed that way (as Spark's partitioned text writer does), else from
     the file's own name without a compression suffix.
     """
-    raw = spark.readStream.format("text").option("wholetext", "true").option("maxFilesPerTrigger", files_per_batch).load(landing)
+    reader = spark.readStream.format("text").option("wholetext", "true").option("maxFilesPerTrigger", files_per_batch)
+    raw = reader.load(landing)
+    if "file_name" in raw.columns:
+        # Named in the schema, a folder's name stays text even if it looks like a number.
+        raw = reader.schema("value string, file_name string").load(landing)
     # Files landed by Spark's partitioned writer sit in `file_name=<export name>/` folders,
     # which the source exposes as a column; otherwise the stored file name is used.
     name = F.col("file_name") if "file_name" in raw.columns else export_name(F.col("_metadata.file_name"))

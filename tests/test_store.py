@@ -123,8 +123,9 @@ def test_incremental_merges_record_the_loads_they_consumed(spark, root):
         store.write(spec.BRONZE, stamp_ingest_time(d, at), "Overwrite" if i == 0 else "Append", "WRITE", at)
     first = jobs.silver_merge_new_loads(store)
     second = jobs.silver_merge_new_loads(store)
-    audit = {r.version: (r.consumed_loads, r.consumed_through_version) for r in store.audit().filter("table_name = 'silver_products'").collect()}
-    assert audit == {first: (2, 1), second: (0, -1)}
+    for seen in (store, LayerStore(spark, root)):
+        assert [(c["version"], c["consumed"]) for c in seen.commits(spec.SILVER)] == [(first, 1)]
+    assert second == first  # nothing new, so silver is not written again
 
 
 def test_mark_from_the_commit_log_equals_a_scan(spark, root, data_dir):
