@@ -47,14 +47,16 @@ class ToxicityModel:
         y = np.array(marks, dtype=np.float64)
         if not 0 < y.sum() < len(y):
             return cls(weights, -20.0 if not y.sum() else 20.0)
-        sets = [np.unique(grams(t)) for t in texts]
-        toxic, other = (np.bincount(np.concatenate([s for s, m in zip(sets, marks, strict=True) if m == k]), minlength=1 << BITS) for k in (1, 0))
+        # The n-grams are made twice, as holding them for all texts would take far more memory.
+        other, toxic = np.zeros((2, 1 << BITS), dtype=np.float32)
+        for text, mark in zip(texts, marks, strict=True):
+            (toxic if mark else other)[np.unique(grams(text))] += 1
         ratio = np.log((toxic + 1) / (y.sum() + 2)) - np.log((other + 1) / (len(y) - y.sum() + 2))
         ratio[(toxic + other < least_texts) | (np.abs(ratio) < least_ratio)] = 0
         used = np.flatnonzero(ratio)
         place = np.zeros(1 << BITS, dtype=np.int32)
         place[used] = np.arange(len(used))
-        sets = [s[ratio[s] != 0] for s in sets]
+        sets = [np.unique(g[ratio[g] != 0]) for g in map(grams, texts)]
         rows = np.repeat(np.arange(len(sets)), [len(s) for s in sets])
         columns = place[np.concatenate(sets)]
         scale = ratio[used]
