@@ -41,7 +41,7 @@ class ToxicityModel:
         self.weights, self.bias = weights, bias
 
     @classmethod
-    def fit(cls, texts: list[str], marks: list[int], least_texts: int = 4, least_ratio: float = 1.5, penalty: float = 1e-4, steps: int = 300) -> ToxicityModel:
+    def fit(cls, texts: list[str], marks: list[int], least_texts: int = 4, least_ratio: float = 1.5, penalty: float = 1e-4, steps: int = 300, block: int = 250) -> ToxicityModel:
         """Features in fewer than ``least_texts`` texts or with a log-ratio under ``least_ratio`` are left out."""
         weights = np.zeros(1 << BITS, dtype=np.float32)
         y = np.array(marks, dtype=np.float64)
@@ -51,25 +51,34 @@ class ToxicityModel:
         other, toxic = np.zeros((2, 1 << BITS), dtype=np.float32)
         for text, mark in zip(texts, marks, strict=True):
             (toxic if mark else other)[np.unique(grams(text))] += 1
-        ratio = np.log((toxic + 1) / (y.sum() + 2)) - np.log((other + 1) / (len(y) - y.sum() + 2))
+        ratio = np.log((toxic + 1) / np.float32(y.sum() + 2)) - np.log((other + 1) / np.float32(len(y) - y.sum() + 2))
         ratio[(toxic + other < least_texts) | (np.abs(ratio) < least_ratio)] = 0
+        del other, toxic
         used = np.flatnonzero(ratio)
         place = np.zeros(1 << BITS, dtype=np.int32)
         place[used] = np.arange(len(used))
-        sets = [np.unique(g[ratio[g] != 0]) for g in map(grams, texts)]
-        rows = np.repeat(np.arange(len(sets)), [len(s) for s in sets])
-        columns = place[np.concatenate(sets)]
-        scale = ratio[used]
+        scale = ratio[used].astype(np.float64)
+        # Blocks of texts: where each one's features end, and the features.
+        blocks = []
+        for first in range(0, len(texts), block):
+            sets = [np.unique(place[g[ratio[g] != 0]]) for g in map(grams, texts[first : first + block])]
+            blocks.append((slice(first, first + len(sets)), np.array([len(s) for s in sets]), np.concatenate(sets)))
+
+        def by_text(values: np.ndarray) -> np.ndarray:
+            return np.concatenate([np.bincount(np.repeat(np.arange(len(n)), n), values[found], len(n)) for _, n, found in blocks])
+
+        def by_feature(values: np.ndarray) -> np.ndarray:
+            return sum(np.bincount(found, np.repeat(values[part], n), len(used)) for part, n, found in blocks)
+
         # Weighted so that both classes count alike; Nesterov's gradient descent.
         share = np.where(y == 1, 0.5 / y.sum(), 0.5 / (len(y) - y.sum()))
         w, bias = np.zeros(len(used)), 0.0
         ahead, ahead_bias = w, bias
-        norms = np.bincount(rows, scale[columns] ** 2, len(y)) + 1
-        rate = 4 / ((share * norms).sum() + penalty)
+        rate = 4 / ((share * (by_text(scale**2) + 1)).sum() + penalty)
         for step in range(steps):
-            margin = np.bincount(rows, (ahead * scale)[columns], len(y)) + ahead_bias
+            margin = by_text(ahead * scale) + ahead_bias
             slope = (1 / (1 + np.exp(-np.clip(margin, -30, 30))) - y) * share
-            new = ahead - rate * (np.bincount(columns, slope[rows], len(used)) * scale + penalty * ahead)
+            new = ahead - rate * (by_feature(slope) * scale + penalty * ahead)
             new_bias = ahead_bias - rate * slope.sum()
             push = step / (step + 3)
             ahead, ahead_bias = new + push * (new - w), new_bias + push * (new_bias - bias)
