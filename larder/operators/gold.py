@@ -108,3 +108,32 @@ def rank_brands_by_country(profile: DataFrame, k: int = 10) -> DataFrame:
     w = Window.partitionBy("country").orderBy(F.asc_nulls_last("avg_grade_score"), F.desc("products"), F.asc("brand"))
     ranked = profile.select("country", F.row_number().over(w).alias("rank"), "brand", "products", "avg_grade_score")
     return ranked.filter(F.col("rank") <= k)
+
+
+def item_spellings(df: DataFrame, col: str, name: str) -> DataFrame:
+    """(spelling, ``name``, products): each list item with the most used spelling of the same text.
+
+    Items that are equal in lower case are the same; ties go to the least by code point.
+    Only counted spellings are compared, so a frequent item is no larger group than a rare one.
+    """
+    counts = item_frequency(df, col, "spelling").withColumn("_same", F.lower("spelling"))
+    best = F.min(F.struct((-F.col("products")).alias("rank"), "spelling"))["spelling"]
+    main = counts.groupBy("_same").agg(best.alias(name))
+    return counts.join(main, "_same").select("spelling", name, "products")
+
+
+def item_pairs(df: DataFrame, col: str, name: str, least_rows: int = 5) -> DataFrame:
+    """Pairs of items of an array column that at least ``least_rows`` rows hold together, with their lift.
+
+    Lift is how much more often a pair occurs than if its items were independent. Pairs
+    are formed inside a row, so their number follows the length of the rows' lists.
+    """
+    a, b = f"{name}_a", f"{name}_b"
+    items = df.select(F.array_sort(distinct_items(col, None)).alias("items")).filter(F.size("items") > 0)
+    total = items.count()
+    later = lambda x, i: F.transform(F.slice("items", i + 2, F.size("items")), lambda y: F.struct(x.alias(a), y.alias(b)))
+    pairs = items.select(F.explode(F.flatten(F.transform("items", later))).alias("pair")).select("pair.*")
+    common = pairs.groupBy(a, b).agg(F.count(F.lit(1)).alias("products")).filter(F.col("products") >= least_rows)
+    single = items.select(F.explode("items").alias("item")).groupBy("item").agg(F.count(F.lit(1)).cast("double").alias("n"))
+    found = common.join(single.select(F.col("item").alias(a), F.col("n").alias("_a")), a).join(single.select(F.col("item").alias(b), F.col("n").alias("_b")), b)
+    return found.select(a, b, "products", (F.col("products") * F.lit(float(total)) / (F.col("_a") * F.col("_b"))).alias("lift"))

@@ -12,6 +12,8 @@ step sees the same partitions.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -45,3 +47,21 @@ def validity_intervals(df: DataFrame, key: str, time_col: str, partitions: int |
     return joined.select(
         F.col(key), F.col(time_col).alias("valid_from"), valid_to.alias("valid_to"), F.col("revisions").cast("long")
     )
+
+
+def value_counts_by_year(newest: DataFrame, key: str, year: str, value: str, values: Sequence[str], count_name: str = "products") -> DataFrame:
+    """Keys per ``value`` as things stood at the end of each year.
+
+    ``newest`` holds one row per key and year in which the key changed; ``value`` is one
+    of ``values`` or NULL. A key adds one to its new value and takes one from its old
+    one, so the running sums per value need no row for years without a change.
+    """
+    before = Window.partitionBy(key).orderBy(year)
+    steps = newest.select(year, value, F.lag(F.struct(value)).over(before).alias("_old"))
+    gained = steps.select(year, value, F.lit(1).alias("_n"))
+    lost = steps.filter("_old is not null").select(year, F.col(f"_old.{value}").alias(value), F.lit(-1).alias("_n"))
+    every = F.explode(F.array(*[F.lit(v) for v in values], F.lit(None).cast("string")))
+    none = newest.select(year).distinct().select(year, every.alias(value), F.lit(0).alias("_n"))
+    changes = gained.unionByName(lost).unionByName(none).groupBy(year, value).agg(F.sum("_n").alias("_n"))
+    so_far = F.sum("_n").over(Window.partitionBy(value).orderBy(year)).cast("long")
+    return changes.select(year, value, so_far.alias(count_name)).filter(F.col(count_name) > 0)

@@ -85,3 +85,31 @@ def merge_newest(target: DataFrame | None, offered: DataFrame, keys: Sequence[st
     untouched = target.join(touched, on=keys, how="left_anti")
     contested = target.join(touched, on=keys, how="left_semi").unionByName(offered)
     return untouched.unionByName(pick(contested))
+
+
+def reconcile(target: DataFrame, source: DataFrame, key: str, time: str) -> DataFrame:
+    """Keys whose target rows are not exactly the one ``source`` row, and what is wrong with them.
+
+    ``status`` is the first that applies: missing (no target row), unsourced (no source
+    row), stale or ahead (older or newer than the source), differs, repeated. ``source``
+    holds one row per key; equal means equal in every column, NULL equal to NULL.
+    """
+    columns = [c for c in source.columns if c != key]
+    t = target.select(key, F.struct(*columns).alias("t"))
+    s = source.select(key, F.struct(*columns).alias("s"))
+    found = t.join(s, key, "full_outer").groupBy(key).agg(
+        F.max(f"s.{time}").alias("source_t"),
+        F.max(f"t.{time}").alias("target_t"),
+        F.count("t").alias("target_rows"),
+        F.count("s").alias("_sourced"),
+        F.bool_and(F.col("t").eqNullSafe(F.col("s"))).alias("_equal"),
+    )
+    status = (
+        F.when(F.col("target_rows") == 0, "missing")
+        .when(F.col("_sourced") == 0, "unsourced")
+        .when(F.col("target_t") < F.col("source_t"), "stale")
+        .when(F.col("target_t") > F.col("source_t"), "ahead")
+        .when(~F.col("_equal"), "differs")
+        .when(F.col("target_rows") > 1, "repeated")
+    )
+    return found.select(key, status.alias("status"), "source_t", "target_t", "target_rows").filter("status is not null")

@@ -119,6 +119,25 @@ def bronze_incremental_load(store: LayerStore, rows: DataFrame, at: dt.datetime
     return LoadResult(version, metrics["appended"], metrics["no_time"], metrics["at_or_below_mark"], mark)
 
 
+def bronze_backfill(store: LayerStore, rows: DataFrame, at: dt.datetime | None = None) -> int | None:
+    """Append the rows that committed bronze lacks, whatever their time; the new version, or None.
+
+    It recovers what the high-water mark skips: late revisions and rows without a time.
+    Rows are compared in all their columns as text, NULL equal to NULL. A missing row
+    that ``rows`` repeats is appended each time; a second run appends nothing.
+    """
+    at = load_instant(store.spark, at)
+    held = store.read_appended(spec.BRONZE).select(*[F.col(c).alias(f"_{c}") for c in rows.columns])
+    same = [F.col(c).eqNullSafe(F.col(f"_{c}")) for c in rows.columns]
+    obs = Observation("bronze_backfill")
+    missing = rows.join(held, same, "left_anti").observe(obs, F.count(F.lit(1)).alias("rows"), F.max(row_time(rows, spec.TIME)).alias("max_time"))
+    version = store.write(spec.BRONZE, _stamp(missing, at), "Append", "WRITE", at, commit=False)
+    if not obs.get["rows"]:
+        return None
+    store.commit(spec.BRONZE, version, "WRITE", "Append", at, max_time=obs.get["max_time"])
+    return version
+
+
 def bronze_load(store: LayerStore, rows: DataFrame, at: dt.datetime | None = None) -> LoadResult:
     """First load when bronze has no commit yet, incremental load otherwise."""
     if not store.commits(spec.BRONZE):

@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from larder import spec
-from larder.functions import clean_tags, enum_value, lenient_long
+from larder.functions import clean_tags, enum_value, epoch_year, lenient_long
 from larder.operators import gold, profile
 from larder.operators.clean import (
     cast_lenient as cast_lenient_op,
@@ -29,6 +29,7 @@ from larder.operators.clean import (
 )
 from larder.operators.dedup import latest_per_key
 from larder.operators.incremental import high_watermark, late_revisions, watermark_reasons, high_watermark_value
+from larder.operators.merge import reconcile
 from larder.plans import cleaning, jobs
 from larder.sources.delimited import audit_export_files, parse_export_files
 from larder.sources.lakehouse import LayerStore, committed_rows, conform_log, scratch_root
@@ -304,6 +305,16 @@ def ingredient_frequency(spark: SparkSession, folder: str) -> DataFrame:
     return gold.item_frequency(silver(spark, folder), spec.TAGS, "ingredient", sep=None)
 
 
+def ingredient_pairs(spark: SparkSession, folder: str) -> DataFrame:
+    """Ingredients that at least five products hold together, and how much more often than by chance."""
+    return gold.item_pairs(silver(spark, folder), spec.TAGS, "ingredient")
+
+
+def brand_spellings(spark: SparkSession, folder: str) -> DataFrame:
+    """Each brand spelling of the dump with the most used spelling of that brand."""
+    return gold.item_spellings(nullify_sentinels_op(dump(spark, folder).select("brands")), "brands", "brand")
+
+
 def label_frequency(spark: SparkSession, folder: str) -> DataFrame:
     """Products per label item."""
     return gold.item_frequency(silver(spark, folder), "labels_en", "label")
@@ -364,6 +375,14 @@ def bronze_incremental_load(spark: SparkSession, folder: str, at: dt.datetime |
     return st.read_version(spec.BRONZE, result.version)
 
 
+def backfill_skipped_revisions(spark: SparkSession, folder: str, at: dt.datetime | None = None) -> DataFrame:
+    """The dump rows that bronze still lacks after an incremental load, appended to it."""
+    st, rows = store(spark, folder), jobs.kept_dump_columns(dump(spark, folder))
+    jobs.bronze_incremental_load(st, rows, at)
+    version = jobs.bronze_backfill(st, rows, at)
+    return st.read_version(spec.BRONZE, version) if version is not None else st.read_appended(spec.BRONZE).limit(0)
+
+
 def watermark_skips(spark: SparkSession, folder: str) -> DataFrame:
     """How an incremental load treats every dump row: appended, no_time or at_or_below_mark."""
     mark = high_watermark_value(committed_bronze(spark, folder))
@@ -418,6 +437,23 @@ def silver_history(spark: SparkSession, folder: str) -> DataFrame:
     return validity_intervals(accepted, spec.KEY, spec.TIME)
 
 
+def grade_mix_by_year(spark: SparkSession, folder: str) -> DataFrame:
+    """Products per grade as the catalogue stood at the end of each UTC year with a revision."""
+    from larder.operators.history import value_counts_by_year
+
+    # The first second of year 1 and the last of year 9999.
+    accepted = cleaning.valid_rows(committed_bronze(spark, folder)).filter(F.col(spec.TIME).between(-62135596800, 253402300799))
+    dated = accepted.withColumn("year", epoch_year(spec.TIME).cast("int"))
+    newest = latest_per_key(dated, [spec.KEY, "year"], spec.TIME, ties="first", tie_columns=cleaning.TIE_COLUMNS)
+    return value_counts_by_year(newest, spec.KEY, "year", spec.GRADE, spec.GRADES)
+
+
+def reconcile_silver(spark: SparkSession, folder: str) -> DataFrame:
+    """Products whose silver rows are missing, outdated or different from what committed bronze gives."""
+    found = reconcile(silver(spark, folder), cleaning.silver_rows(committed_bronze(spark, folder)), spec.KEY, spec.TIME)
+    return found.withColumnsRenamed({"source_t": "bronze_t", "target_t": "silver_t", "target_rows": "silver_rows"})
+
+
 def silver_first_write(spark: SparkSession, folder: str) -> DataFrame:
     """A new silver table from committed bronze: one conformed row per code."""
     st = store(spark, folder)

@@ -448,6 +448,55 @@ SILVER_HISTORY = f"""WITH {COMMITTED_BRONZE},
 pairs AS (SELECT code, last_modified_t AS t, count(*) AS n FROM valid WHERE last_modified_t IS NOT NULL GROUP BY code, last_modified_t)
 SELECT code, t AS valid_from, lead(t) OVER (PARTITION BY code ORDER BY t) AS valid_to, n::BIGINT AS revisions FROM pairs"""
 
+BRAND_SPELLINGS = f"""WITH c AS (SELECT unnest({_items(f"({_nz('brands')})")}) AS spelling FROM product_dump),
+n AS (SELECT spelling, count(*)::BIGINT AS products FROM c GROUP BY spelling)
+SELECT spelling, first_value(spelling) OVER (PARTITION BY lower(spelling) ORDER BY products DESC, spelling) AS brand, products FROM n"""
+
+INGREDIENT_PAIRS = f"""WITH r AS (SELECT row_number() OVER () AS id, {_arr_items('ingredients_tags')} AS items FROM silver_products),
+c AS (SELECT id, unnest(items) AS item FROM r),
+n AS (SELECT item, count(*) AS n FROM c GROUP BY item),
+p AS (
+    SELECT a.item AS a, b.item AS b, count(*)::BIGINT AS products
+    FROM c a JOIN c b ON a.id = b.id AND a.item < b.item GROUP BY a.item, b.item HAVING count(*) >= 5
+)
+SELECT a AS ingredient_a, b AS ingredient_b, products,
+       products::DOUBLE * (SELECT count(DISTINCT id) FROM c) / (na.n::DOUBLE * nb.n) AS lift
+FROM p JOIN n na ON na.item = a JOIN n nb ON nb.item = b"""
+
+GRADE_MIX_BY_YEAR = f"""WITH {COMMITTED_BRONZE},
+{_valid_rows('committed')},
+v AS (
+    SELECT *, year(make_timestamp(last_modified_t * 1000000))::INT AS y FROM valid
+    WHERE last_modified_t BETWEEN -62135596800 AND 253402300799
+),
+years AS (SELECT DISTINCT y AS at_year FROM v),
+standing AS (
+    SELECT at_year, nutriscore_grade FROM years JOIN v ON y <= at_year
+    QUALIFY row_number() OVER (PARTITION BY at_year, code ORDER BY {_newest_first_order()}) = 1
+)
+SELECT at_year AS year, nutriscore_grade, count(*)::BIGINT AS products FROM standing GROUP BY at_year, nutriscore_grade"""
+
+
+def _line(prefix: str = "") -> str:
+    """All silver columns as one comparable value."""
+    return f"row({', '.join(prefix + c for c in spec.SILVER_COLUMNS)})"
+
+
+RECONCILE_SILVER = f"""WITH {COMMITTED_BRONZE},
+{_valid_rows('committed')},
+{_one_per_code()},
+s AS (SELECT code, last_modified_t AS bronze_t, {_line()} AS line FROM one),
+t AS (
+    SELECT p.code, max(p.last_modified_t) AS silver_t, count(*)::BIGINT AS silver_rows,
+           bool_and({_line("p.")} IS NOT DISTINCT FROM s.line) AS same
+    FROM silver_products p LEFT JOIN s ON s.code = p.code GROUP BY p.code
+)
+SELECT code, CASE WHEN t.silver_rows IS NULL THEN 'missing' WHEN bronze_t IS NULL THEN 'unsourced'
+                  WHEN silver_t < bronze_t THEN 'stale' WHEN silver_t > bronze_t THEN 'ahead'
+                  WHEN NOT same THEN 'differs' ELSE 'repeated' END AS status,
+       bronze_t, silver_t, coalesce(silver_rows, 0)::BIGINT AS silver_rows
+FROM s FULL JOIN t USING (code) WHERE NOT coalesce(same AND silver_rows = 1, false)"""
+
 # Query name -> reference SQL, for every query whose result is fully determined.
 BY_QUERY = {
     "select_columns": SELECT_COLUMNS,
@@ -501,6 +550,10 @@ BY_QUERY = {
     "silver_history": SILVER_HISTORY,
     "cleaning_rejects": CLEANING_REJECTS,
     "cleaning_funnel": CLEANING_FUNNEL,
+    "brand_spellings": BRAND_SPELLINGS,
+    "ingredient_pairs": INGREDIENT_PAIRS,
+    "grade_mix_by_year": GRADE_MIX_BY_YEAR,
+    "reconcile_silver": RECONCILE_SILVER,
     "stream_dump_to_silver": STREAM_DUMP_TO_SILVER,
     "stream_grade_country_counts": STREAM_GRADE_COUNTRY_COUNTS,
 }

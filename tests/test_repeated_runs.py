@@ -118,3 +118,13 @@ def test_values_at_the_edges(spark):
 def test_fine_percentiles_are_exact(spark):
     found = column_quantiles(spark.range(1, 200_001).selectExpr("double(id) v"), ["v"], [0.99999, 0.5, 1.0])
     assert {r.p: r.value for r in found.collect()} == {0.99999: 199_998.0, 0.5: 100_000.0, 1.0: 200_000.0}
+
+
+def test_backfill_appends_what_the_mark_skipped_once(spark, store):
+    jobs.bronze_load(store, table(spark, product("1", 100)), DAY)
+    late, untimed = product("2", 50), product("3", "oops")
+    dump = table(spark, product("1", 100), product("1", 100), late, late, untimed, product("1", 100, name="oat drink"))
+    assert jobs.bronze_incremental_load(store, dump, DAY).appended == 0
+    version = jobs.bronze_backfill(store, dump, DAY)
+    assert sorted(r.code for r in store.read_version(spec.BRONZE, version).collect()) == ["1", "2", "2", "3"]
+    assert jobs.bronze_backfill(store, dump, DAY) is None
