@@ -4,7 +4,9 @@ Sets are embedded into tokens (place, smallest hash under that place's permutati
 sets share a token with their Jaccard similarity. Each run walks every set down a tree: a
 node picks one place at random, and sets part by their token there. Nodes are split until
 few sets are left, which are then compared by brute force; the whole walk is repeated with
-new choices until a similar pair is missed with a probability below the target.
+new choices until a similar pair is missed with a probability below the target. Sets whose
+nodes stay crowded are only compared further down, where a pair is more often apart, so
+they walk more often.
 
 What is found only groups sets that may be similar. Inside a group every pair is then
 compared exactly, in blocks, so links and their numbers do not depend on chance twice.
@@ -72,9 +74,23 @@ def _embed(size: int):
     return embed
 
 
-def _walk(runs: int):
+def _runs(level: int, threshold: float, missed: float) -> int:
+    """Runs after which a pair at the threshold has stayed together down to ``level`` in none with a chance of ``missed`` at most.
+
+    The share of a pair's places that agree varies around its similarity.
+    """
+    same = np.arange(PLACES + 1)
+    chance = np.array([math.comb(PLACES, k) * threshold**k * (1 - threshold) ** (PLACES - k) for k in same.tolist()])
+    if missed <= chance[0]:
+        raise ValueError("No number of runs finds that share of the similar pairs.")
+    parted, runs = 1 - (same / PLACES) ** level, 1
+    while chance @ parted**runs > missed:
+        runs += 1
+    return runs
+
+
+def _walk(seeds: np.ndarray):
     """The nodes that each set passes, one row per run."""
-    seeds = _factors(runs, 23)
 
     def walk(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -183,10 +199,12 @@ def similar_documents(docs: DataFrame, threshold: float = 0.8, size: int = 5, re
     similarity of ``threshold`` or more, copies included; ``class_id`` is the smallest id
     among all rows reached over such links. A text without words, or NULL, is similar to
     none. NULL ids count as rows but never name a class unless alone. ``row_key`` is a hash
-    of id and text. ``recall`` is the chance to find a pair right at the threshold when
-    nodes are small at the second level after the first.
+    of id and text. ``recall`` is the least chance to find a pair right at the threshold,
+    however many other sets share its nodes.
     """
-    runs = math.ceil(math.log(1 - recall) / math.log(1 - threshold ** LEVELS[1])) + 2
+    # A pair is missed if it is parted early in all first runs, or before the last level in all runs: half of the misses for each.
+    first, every = (_runs(level, threshold, (1 - recall) / 2) for level in (LEVELS[1], LEVELS[-1]))
+    seeds = _factors(every, 23)
     texts = docs.select(F.xxhash64("doc_id", "text").alias("row_key"), "doc_id", "text")
     rows = stored(texts.mapInArrow(_embed(size), "_row long, doc_id long, _set long, _tokens binary"))
     named = rows.filter("_set is not null")
@@ -194,7 +212,7 @@ def similar_documents(docs: DataFrame, threshold: float = 0.8, size: int = 5, re
     tokens = named.groupBy("_set").agg(F.first("_tokens").alias("_tokens"))
 
     kinds = "_set long, " + ", ".join(f"_n{k} long" for k in LEVELS)
-    active = tokens.mapInArrow(_walk(runs), kinds)
+    active = tokens.mapInArrow(_walk(seeds[:first]), kinds)
     small, large = [], None
     for level in LEVELS:
         node = f"_n{level}"
@@ -203,6 +221,9 @@ def similar_documents(docs: DataFrame, threshold: float = 0.8, size: int = 5, re
         small.append(split.filter(F.col("_size") <= SMALL).select(F.col(node).alias("_node"), "_set"))
         large = split.filter(F.col("_size") > SMALL)
         active = large.drop("_size", node)
+        if level == LEVELS[1]:
+            crowded_sets = tokens.join(active.select("_set").distinct(), "_set", "left_semi")
+            active = active.unionByName(crowded_sets.mapInArrow(_walk(seeds[first:]), kinds).select(active.columns))
     leaves = small[0]
     for more in small[1:]:
         leaves = leaves.unionByName(more)

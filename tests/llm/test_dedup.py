@@ -43,6 +43,15 @@ def test_a_large_group_is_compared_in_blocks(spark):
     assert {(r.class_id, r.n_links) for r in found} == {(0, 1299)}
 
 
+def test_pairs_in_crowded_nodes_are_found(spark, monkeypatch):
+    # Nodes count as crowded from two sets on, so that few texts do for a case that else takes thousands.
+    monkeypatch.setattr(jaccard_join, "SMALL", 1)
+    # Made-up texts: the two of a pair share 40 of 50 runs of five words.
+    rows = [(2 * n + k, " ".join(f"w{n}x{i if i < 44 else i + 9 * k}" for i in range(49))) for n in range(3000) for k in (0, 1)]
+    found = jaccard_join.similar_documents(spark.createDataFrame(rows, "doc_id long, text string"), recall=0.999)
+    assert found.filter("n_links = 0").count() <= 2 * 3
+
+
 def test_components_of_a_long_chain(spark):
     edges = spark.range(30).selectExpr("(id * 7) % 31 AS a", "((id + 1) * 7) % 31 AS b")
     assert {r.root for r in components(edges).collect()} == {0}
