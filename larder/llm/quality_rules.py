@@ -3,7 +3,9 @@
 Each text's counts become a short vector. For every language and source the minimum
 covariance determinant estimate of its centre and spread is found by concentration steps:
 from medians and quartiles, again and again the closest three quarters of the documents
-give the next mean and covariance. Documents far away by Mahalanobis distance are rejected.
+give the next mean and covariance. The same is done for each language as a whole, and the
+fewer documents a source has, the more its estimate is drawn to that of its language.
+Documents far away by Mahalanobis distance are rejected.
 All steps are Spark aggregates; only a few numbers per document are kept between them.
 """
 
@@ -18,6 +20,8 @@ from larder.llm.stored import stored
 #: Standard deviation that each part of the vector is taken to have at least, as most texts agree in some of them.
 LEAST_SPREAD = {"_length": 0.05, "_symbols": 0.05, "_upper": 0.05, "_repeats": 0.15}
 PARTS = list(LEAST_SPREAD)
+PAIRS = [(i, j) for i in range(len(PARTS)) for j in range(i + 1)]
+MOMENTS = [*(f"_m{i}" for i in range(len(PARTS))), *(f"_c{i}{j}" for i, j in PAIRS)]
 
 
 def _vector() -> dict[str, Column]:
@@ -43,6 +47,12 @@ def _triangle(covariance: dict[tuple[int, int], Column]) -> dict[tuple[int, int]
     return low
 
 
+def _fitted(found: DataFrame) -> DataFrame:
+    """Adds the triangle of each group's covariance."""
+    low = _triangle({(i, j): F.col(f"_c{i}{j}") for i, j in PAIRS})
+    return found.withColumns({f"_l{i}{j}": c for (i, j), c in low.items()})
+
+
 def _distance() -> Column:
     """Squared Mahalanobis distance from a row's group, by forward substitution."""
     solved: list[Column] = []
@@ -54,38 +64,39 @@ def _distance() -> Column:
     return sum((z * z for z in solved[1:]), solved[0] * solved[0])
 
 
-def judge_quality(docs: DataFrame, cutoff: float = 50.0, kept_share: float = 0.75, steps: int = 3, least_group: int = 100) -> DataFrame:
+def judge_quality(docs: DataFrame, cutoff: float = 50.0, kept_share: float = 0.75, steps: int = 3, language_weight: float = 100.0) -> DataFrame:
     """One row per document: its counts, ``base_failed``, ``distance`` and ``kept``.
 
     ``base_failed``: under 20 words, or over 30 % of the words in repeated 8-word windows.
-    ``kept``: neither that nor a squared distance over ``cutoff``. Sources with fewer than
-    ``least_group`` documents in a language are judged together. A NULL text has no words
-    and fails; NULL languages and sources are groups of their own. ``content`` is a hash
+    ``kept``: neither that nor a squared distance over ``cutoff``. A source's estimate is
+    averaged with that of its language, which counts as much as ``language_weight``
+    documents of the source. A NULL text has no words and fails; NULL languages and sources are groups of their own. ``content`` is a hash
     of the row's text, language and source, equal for rows that are judged alike.
     """
     rows = document_statistics(docs.withColumn("content", F.xxhash64("text", "lang", "source")), "content", "lang", "source")
     failed = (F.col("n_words") < 20) | (100 * F.col("n_repeat_words") > 30 * F.col("n_words"))
     rows = rows.withColumn("base_failed", failed).withColumns(_vector())
     rows = stored(rows.withColumns({"_lang": F.coalesce("lang", F.lit("")), "_source": F.coalesce("source", F.lit(""))}).drop("lang", "source"))
-    sizes = rows.groupBy("_lang", "_source").count()
-    group = F.when(F.col("count") >= least_group, F.concat(F.lit("="), "_source")).otherwise("")
-    groups = sizes.select("_lang", "_source", group.alias("_group"))
-    rows = rows.join(groups, ["_lang", "_source"])
+    own = F.concat(F.lit("="), "_source")
     keys = ["_lang", "_group"]
+    points = rows.select("_lang", F.explode(F.array(F.lit(""), own)).alias("_group"), *PARTS)
 
-    quartiles = rows.groupBy(keys).agg(*(F.percentile_approx(p, [0.25, 0.5, 0.75], 1000).alias(p) for p in PARTS))
-    spread = {(i, j): (F.pow((F.col(p)[2] - F.col(p)[0]) / 1.349, F.lit(2)) + LEAST_SPREAD[p] ** 2) if i == j else F.lit(0.0) for i, p in enumerate(PARTS) for j in range(i + 1)}
-    found = quartiles.select(*keys, *(F.col(p)[1].alias(f"_m{i}") for i, p in enumerate(PARTS)), *(c.alias(f"_l{i}{j}") for (i, j), c in _triangle(spread).items()))
+    quartiles = points.groupBy(keys).agg(F.count(F.lit(1)).alias("_count"), *(F.percentile_approx(p, [0.25, 0.5, 0.75], 1000).alias(p) for p in PARTS))
+    spread = {(i, j): (F.pow((F.col(PARTS[i])[2] - F.col(PARTS[i])[0]) / 1.349, F.lit(2)) + LEAST_SPREAD[PARTS[i]] ** 2) if i == j else F.lit(0.0) for i, j in PAIRS}
+    found = quartiles.select(*keys, "_count", *(F.col(p)[1].alias(f"_m{i}") for i, p in enumerate(PARTS)), *(c.alias(f"_c{i}{j}") for (i, j), c in spread.items()))
     for _ in range(steps):
-        found = stored(found)
-        near = rows.join(found, keys).select(*keys, *PARTS, _distance().alias("_d"))
+        found = stored(_fitted(found))
+        near = points.join(found, keys).select(*keys, "_count", *PARTS, _distance().alias("_d"))
         edge = near.groupBy(keys).agg(F.percentile_approx("_d", kept_share, 1000).alias("_edge"))
         closest = near.join(edge, keys).filter("_d <= _edge")
-        pairs = {(i, j): F.avg(F.col(PARTS[i]) * F.col(PARTS[j])) for i in range(len(PARTS)) for j in range(i + 1)}
-        moments = closest.groupBy(keys).agg(*(F.avg(p).alias(f"_m{i}") for i, p in enumerate(PARTS)), *(c.alias(f"_c{i}{j}") for (i, j), c in pairs.items()))
-        covariance = {(i, j): F.col(f"_c{i}{j}") - F.col(f"_m{i}") * F.col(f"_m{j}") + (LEAST_SPREAD[PARTS[i]] ** 2 if i == j else 0.0) for i, j in pairs}
-        found = moments.select(*keys, *(f"_m{i}" for i in range(len(PARTS))), *(c.alias(f"_l{i}{j}") for (i, j), c in _triangle(covariance).items()))
-    judged = rows.join(stored(found), keys).withColumn("distance", _distance())
+        products = (F.avg(F.col(PARTS[i]) * F.col(PARTS[j])).alias(f"_c{i}{j}") for i, j in PAIRS)
+        moments = closest.groupBy(*keys, "_count").agg(*(F.avg(p).alias(f"_m{i}") for i, p in enumerate(PARTS)), *products)
+        found = moments.withColumns({f"_c{i}{j}": F.col(f"_c{i}{j}") - F.col(f"_m{i}") * F.col(f"_m{j}") + (LEAST_SPREAD[PARTS[i]] ** 2 if i == j else 0.0) for i, j in PAIRS})
+    found = stored(found)
+    whole = found.filter("_group = ''").select("_lang", F.struct(*MOMENTS).alias("_whole"))
+    share = F.col("_count") / (F.col("_count") + language_weight)
+    blended = found.filter("_group != ''").join(whole, "_lang").select(*keys, *((share * F.col(c) + (1 - share) * F.col(f"_whole.{c}")).alias(c) for c in MOMENTS))
+    judged = rows.withColumn("_group", own).join(stored(_fitted(blended)), keys).withColumn("distance", _distance())
     return judged.select(
         "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed",
         (~F.col("base_failed") & (F.col("distance") <= cutoff)).alias("kept"), "distance", "content",

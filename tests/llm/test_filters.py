@@ -44,6 +44,15 @@ def test_quality_rules_reject_junk_and_keep_the_rest(spark, data_dir, odd_docs,
     assert quality_rules.judge_quality(no_docs).count() == 0
 
 
+def test_distance_does_not_jump_with_the_size_of_a_source(spark):
+    # Made-up texts; one source has longer words than the five others.
+    rows = [(n, " ".join("w" * (4 + (n + i) % 3) for i in range(30 + n % 7)), "en", f"plain{n % 5}") for n in range(400)]
+    rows += [(1000 + n, " ".join("v" * (9 + (n + i) % 3) for i in range(30 + n % 7)), "en", "long") for n in range(101)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string, source string")
+    fewer, more = (quality_rules.judge_quality(docs.filter(F.col("doc_id") < 1000 + n)).filter("doc_id = 1000").first().distance for n in (99, 101))
+    assert abs(fewer - more) < 0.1 * more
+
+
 def accuracy(verdicts, labels, name):
     rows = verdicts.filter("held_out").join(labels, "doc_id").select("predicted", F.col(name).alias("label")).collect()
     return {k: np.mean([r.predicted == k for r in rows if r.label == k]) for k in (0, 1)}
