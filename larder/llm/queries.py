@@ -9,7 +9,8 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from larder.llm import fingerprints, jaccard_join, packing, piece_encoding, quality_model, quality_rules, substring_dedup, token_store, toxicity, url_filter
+from larder.llm import fingerprints, jaccard_join, language, packing, piece_encoding, quality_model, quality_rules, substring_dedup, token_alignment, token_store, toxicity, url_filter
+from larder.llm.stored import stored
 from larder.sources.lakehouse import scratch_root
 
 
@@ -73,3 +74,14 @@ def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
 def similar_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Near-duplicate classes of all documents: five-word n-grams, Jaccard similarity of 0.8 or more."""
     return jaccard_join.similar_documents(_table(spark, folder, "documents")).drop("row_key")
+
+
+def document_languages(spark: SparkSession, folder: str) -> DataFrame:
+    """The language of every document, learned from those with a known one that are not held out."""
+    return language.language_verdicts(_table(spark, folder, "documents"))
+
+
+def aligned_tokenizers(spark: SparkSession, folder: str) -> DataFrame:
+    """How the tokens of two tokenizers group over the same bytes of every document, and how usual its pairs are."""
+    definition, model = tokenizer_file("byte_bpe_50k.json").decode(), tokenizer_file("piece_bpe_32k.model")
+    return token_alignment.alignment_digests(stored(token_alignment.align_tokens(_table(spark, folder, "documents"), definition, model)))

@@ -158,3 +158,15 @@ def byte_level_words(definition: str, batch: int = 4096) -> WordIds:
     special = "|".join("".join("\\" + c if c in string.punctuation else c for c in t["content"]) for t in spec.get("added_tokens", []))
     runs = r"[\s\v\x{85}\p{Z}] [\s\v\x{85}\p{Z}]|[\s\v\x{85}\p{Z}] \z" if keeps_space else ""
     return WordIds(encode_many, "|".join(x for x in (runs, special) if x) or None, spaced=bool(keeps_space), drops_space=not keeps_space)
+
+
+def byte_level_bytes(definition: str) -> list[bytes]:
+    """The bytes that each id of a byte-level vocabulary (JSON text of a ``tokenizers`` file) stands for."""
+    from tokenizers import Tokenizer
+
+    byte_of = {chr(sign): byte for byte, sign in ({b: b for b in range(256)} | _BYTE_SIGNS).items()}
+    vocabulary = Tokenizer.from_str(definition).get_vocab()
+    out = [b""] * (max(vocabulary.values(), default=-1) + 1)
+    for token, i in vocabulary.items():
+        out[i] = bytes(map(byte_of.__getitem__, token)) if all(c in byte_of for c in token) else token.encode()
+    return out
