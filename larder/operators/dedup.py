@@ -24,7 +24,8 @@ from pyspark.sql import types as T
 from larder.functions import nulls_last_key, tags_as_text
 
 
-def _tie_key(df: DataFrame, c: str) -> Column:
+def tie_key(df: DataFrame, c: str) -> Column:
+    """What a column is compared by when times are equal: ascending, NULLs last, arrays as text."""
     dtype = df.schema[c].dataType
     col = F.col(c)
     if isinstance(dtype, T.ArrayType):
@@ -74,7 +75,7 @@ def latest_per_key(
     carried = [c for c in df.columns if c not in set(keys) and c not in from_key and not (integral and c == order_col)]
     sort_key = F.struct(
         *newest_first,
-        *[_tie_key(df, c).alias(f"k{i}") for i, c in enumerate(others)],
+        *[tie_key(df, c).alias(f"k{i}") for i, c in enumerate(others)],
         F.struct(*[F.col(c) for c in carried]).alias("row") if carried else F.lit(None).alias("row"),
     )
     best = source.groupBy(*keys).agg(F.min(sort_key).alias("best"))

@@ -13,6 +13,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from larder.operators.dedup import tie_key
+
 
 def unique_keys_or_fail(source: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The source unchanged, failing at run time if any key occurs twice.
@@ -68,23 +70,21 @@ def upsert_metrics(target: DataFrame, source: DataFrame, keys: Sequence[str]) ->
     )
 
 
-def merge_newest(target: DataFrame | None, offered: DataFrame, keys: Sequence[str], pick) -> DataFrame:
-    """The target after offering one row per key, where ``pick`` decides each contested key.
+def merge_newest(target: DataFrame | None, offered: DataFrame, key: str, time: str, tie_columns: Sequence[str]) -> DataFrame:
+    """The target after offering one row per key, which wins where it is newer.
 
-    Keys the offer does not touch are copied as they are; for touched keys ``pick`` (a
-    function from rows to one row per key, such as newest-wins) chooses among the target
-    row(s) and the offered row. When ``pick`` is a minimum over a total order, merging is
-    associative: offering new rows to a table built by the same rule equals rebuilding it
-    from all rows.
+    Rows are compared by greatest ``time`` (whole numbers), then the least by ``tie_columns``, as
+    ``latest_per_key`` does. That is a total order, so offering rows in any order and number
+    of steps gives the same table as picking from all rows at once. Both sides are read and
+    shuffled once. Keys that are not offered keep their rows; others keep exactly one.
     """
-    keys = list(keys)
     if target is None:
-        return pick(offered)
-    target = target.select(*offered.columns)
-    touched = offered.select(*keys)
-    untouched = target.join(touched, on=keys, how="left_anti")
-    contested = target.join(touched, on=keys, how="left_semi").unionByName(offered)
-    return untouched.unionByName(pick(contested))
+        return offered
+    rows = target.select(*offered.columns, F.lit(False).alias("_offered")).unionByName(offered.withColumn("_offered", F.lit(True)))
+    own = Window.partitionBy(key)
+    rank = F.row_number().over(own.orderBy(F.bitwise_not(F.col(time)), *(tie_key(rows, c) for c in tie_columns)))
+    ranked = rows.withColumns({"_contested": F.max("_offered").over(own), "_rank": rank})
+    return ranked.filter(~F.col("_contested") | (F.col("_rank") == 1)).select(*offered.columns)
 
 
 def reconcile(target: DataFrame, source: DataFrame, key: str, time: str) -> DataFrame:

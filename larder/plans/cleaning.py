@@ -63,8 +63,12 @@ def silver_rows(bronze: DataFrame) -> DataFrame:
     """One row per code: the newest valid revision, ties broken by the other silver columns
     ascending with NULLs last (tag arrays as comma-joined text), conformed to the silver schema.
     """
-    one = latest_per_key(valid_rows(bronze), [spec.KEY], spec.TIME, ties="first", tie_columns=TIE_COLUMNS)
-    return conform_schema(one, spec.SILVER_SCHEMA)
+    return newest_silver_rows(valid_rows(bronze))
+
+
+def newest_silver_rows(valid: DataFrame) -> DataFrame:
+    """The same from rows that ``valid_rows`` gave."""
+    return conform_schema(latest_per_key(valid, [spec.KEY], spec.TIME, ties="first", tie_columns=TIE_COLUMNS), spec.SILVER_SCHEMA)
 
 
 def _clean_view(df: DataFrame) -> dict[str, Column]:
@@ -148,6 +152,7 @@ __all__ = [
     "cleaning_funnel",
     "cleaning_rejects",
     "in_bounds",
+    "newest_silver_rows",
     "not_all_null",
     "rejection_reason",
     "required_rows",

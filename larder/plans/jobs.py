@@ -13,18 +13,18 @@ the previous committed state readable and a rerun heals it:
 from __future__ import annotations
 
 import datetime as dt
-from collections.abc import Sequence
+from collections.abc import Collection, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from larder import spec
-from larder.operators.clean import select_columns
+from larder.operators.clean import conform_schema, select_columns
 from larder.operators.gold import brand_nutrition_profile, grade_by_country, top_ingredients_by_grade
 from larder.operators.incremental import high_watermark_value, row_time, stamp_ingest_time
-from larder.operators.merge import upsert, upsert_metrics
-from larder.plans.cleaning import silver_rows, valid_rows
+from larder.operators.merge import merge_newest, upsert, upsert_metrics
+from larder.plans.cleaning import TIE_COLUMNS, newest_silver_rows, silver_rows, valid_rows
 from larder.sources.delimited import parse_export_files, read_delimited
 from larder.sources.lakehouse import LayerStore, live_commits
 from larder.sources.staging import stage_parquet
@@ -69,7 +69,7 @@ def bronze_first_load(store: LayerStore, rows: DataFrame, at: dt.datetime | None
     observed = rows.observe(obs, F.count(F.lit(1)).alias("rows"), F.max(row_time(rows, spec.TIME)).alias("max_time"))
     version = store.write(spec.BRONZE, _stamp(observed, at), "Overwrite", "WRITE", at, commit=False)
     metrics = obs.get
-    store.commit(spec.BRONZE, version, "WRITE", "Overwrite", at, max_time=metrics["max_time"])
+    version = store.commit(spec.BRONZE, version, "WRITE", "Overwrite", at, max_time=metrics["max_time"])
     return LoadResult(version, metrics["rows"], 0, 0, None)
 
 
@@ -112,8 +112,8 @@ def bronze_incremental_load(store: LayerStore, rows: DataFrame, at: dt.datetime
     version = store.write(spec.BRONZE, _stamp(observed.filter(appended), at), "Append", "WRITE", at, commit=False)
     metrics = obs.get
     if metrics["appended"] > 0:
+        version = store.commit(spec.BRONZE, version, "WRITE", "Append", at, max_time=metrics["max_time"])
         store.record_audit(spec.BRONZE, version, {k: v for k, v in metrics.items() if k != "max_time"})
-        store.commit(spec.BRONZE, version, "WRITE", "Append", at, max_time=metrics["max_time"])
     else:
         version = None
     return LoadResult(version, metrics["appended"], metrics["no_time"], metrics["at_or_below_mark"], mark)
@@ -134,8 +134,7 @@ def bronze_backfill(store: LayerStore, rows: DataFrame, at: dt.datetime | None =
     version = store.write(spec.BRONZE, _stamp(missing, at), "Append", "WRITE", at, commit=False)
     if not obs.get["rows"]:
         return None
-    store.commit(spec.BRONZE, version, "WRITE", "Append", at, max_time=obs.get["max_time"])
-    return version
+    return store.commit(spec.BRONZE, version, "WRITE", "Append", at, max_time=obs.get["max_time"])
 
 
 def bronze_load(store: LayerStore, rows: DataFrame, at: dt.datetime | None = None) -> LoadResult:
@@ -150,34 +149,56 @@ def kept_dump_columns(dump: DataFrame) -> DataFrame:
     return select_columns(dump, spec.KEPT_COLUMNS, strict=True)
 
 
-def _last_load(store: LayerStore) -> int | None:
-    """The newest committed bronze version; taken before bronze is read, so later loads stay new."""
-    return max((c["version"] for c in store.commits(spec.BRONZE)), default=None)
+def _loads(store: LayerStore) -> set[int]:
+    """The committed bronze loads; taken before bronze is read, so later ones stay new."""
+    return {c["version"] for c in live_commits(store.commits(spec.BRONZE))}
+
+
+def _silver(store: LayerStore) -> tuple[DataFrame | None, int]:
+    """The current silver snapshot and its version (None and -1 before the first)."""
+    version = store.next_version(spec.SILVER) - 1
+    target = store.read_snapshot(spec.SILVER, spec.SILVER_SCHEMA)
+    return (None if target is None else target.select(*spec.SILVER_COLUMNS)), version
 
 
 def silver_first_write(store: LayerStore) -> int:
     """Create silver from committed bronze: one typed row per code, replacing any earlier silver."""
-    last = _last_load(store)
-    source = silver_rows(store.read_appended(spec.BRONZE))
-    return store.write(spec.SILVER, source, "Overwrite", "WRITE", consumed=last)
+    loads = _loads(store)
+    source = silver_rows(store.read_appended(spec.BRONZE, versions=loads))
+    return store.write(spec.SILVER, source, "Overwrite", "WRITE", consumed=loads)
 
 
-def silver_merge(store: LayerStore, source: DataFrame, consumed: int | None = None) -> int:
+def silver_merge(store: LayerStore, source: DataFrame, consumed: Collection[int] | None = None) -> int:
     """Upsert ``source`` (one row per code) into the current silver snapshot as a new version.
 
-    ``consumed`` is the last bronze version that ``source`` was built from.
+    ``consumed`` are the bronze loads that ``source`` was built from.
     """
-    target = store.read_snapshot(spec.SILVER, spec.SILVER_SCHEMA)
-    if target is None:
-        return store.write(spec.SILVER, upsert(None, source, [spec.KEY]), "Overwrite", "WRITE", consumed=consumed)
-    merged = upsert(target.select(*spec.SILVER_COLUMNS), source, [spec.KEY])
-    return store.write(spec.SILVER, merged, None, "MERGE", consumed=consumed)
+    target, version = _silver(store)
+    mode, operation = ("Overwrite", "WRITE") if target is None else (None, "MERGE")
+    return store.write(spec.SILVER, upsert(target, source, [spec.KEY]), mode, operation, consumed=consumed, after=version)
 
 
 def silver_upsert(store: LayerStore) -> int:
     """Merge the newest valid revision of every committed bronze product into silver."""
-    last = _last_load(store)
-    return silver_merge(store, silver_rows(store.read_appended(spec.BRONZE)), last)
+    loads = _loads(store)
+    return silver_merge(store, silver_rows(store.read_appended(spec.BRONZE, versions=loads)), loads)
+
+
+def silver_upsert_changed(store: LayerStore) -> int:
+    """``silver_upsert`` for the products in loads that silver has not consumed; the version that holds them.
+
+    Only those products' revisions are compared, over all of bronze. The first time, every product is merged.
+    """
+    fresh = {c["version"] for c in _fresh_loads(store)}
+    own = [c for c in store.commits(spec.SILVER) if c["consumed"] is not None]
+    if not own:
+        return silver_upsert(store)
+    if not fresh:
+        return store.next_version(spec.SILVER) - 1
+    loads = _loads(store)
+    codes = valid_rows(store.read_appended(spec.BRONZE, versions=fresh)).select(spec.KEY).distinct()
+    rows = valid_rows(store.read_appended(spec.BRONZE, versions=loads)).join(codes, spec.KEY, "left_semi")
+    return silver_merge(store, newest_silver_rows(rows), fresh)
 
 
 def silver_upsert_metrics(store: LayerStore) -> DataFrame:
@@ -192,15 +213,13 @@ def silver_upsert_metrics(store: LayerStore) -> DataFrame:
 def _fresh_loads(store: LayerStore) -> list[dict]:
     """Bronze loads that silver has not consumed (all of them when silver has no commit).
 
-    Silver's commits name the last bronze version they read. For attached history, which
-    does not, the commit times decide.
+    Silver's own commits name the loads that went into them, and those of a stream name
+    none. Attached silver names none either, so it is taken to hold what was committed before it.
     """
     silver, bronze = store.commits(spec.SILVER), live_commits(store.commits(spec.BRONZE))
-    consumed = max((c["consumed"] for c in silver if c.get("consumed") is not None), default=None)
-    if consumed is not None:
-        return [c for c in bronze if c["version"] > consumed]
-    last = max((c["committed_us"] for c in silver if c["committed_us"] is not None), default=None)
-    return [c for c in bronze if last is None or (c["committed_us"] is not None and c["committed_us"] > last)]
+    consumed = {v for c in silver for v in c["consumed"] or ()}
+    last = max((c["committed_us"] for c in silver if not c["location"]), default=None)
+    return [c for c in bronze if c["version"] not in consumed and (last is None or c["committed_us"] > last)]
 
 
 def new_bronze_since_silver(store: LayerStore) -> DataFrame:
@@ -216,8 +235,8 @@ def _current_silver(store: LayerStore) -> int | None:
 
 def silver_incremental_update(store: LayerStore) -> int:
     """Merge into silver only the bronze loads that it has not consumed; the version that holds them."""
-    current, last = _current_silver(store), _last_load(store)
-    return current if current is not None else silver_merge(store, silver_rows(new_bronze_since_silver(store)), last)
+    current, fresh = _current_silver(store), {c["version"] for c in _fresh_loads(store)}
+    return current if current is not None else silver_merge(store, silver_rows(store.read_appended(spec.BRONZE, versions=fresh)), fresh)
 
 
 def silver_refresh_run(store: LayerStore, dump: DataFrame, at: dt.datetime | None = None) -> tuple[LoadResult, int]:
@@ -234,17 +253,18 @@ def silver_merge_new_loads(store: LayerStore) -> int:
     a full rebuild from all bronze whenever silver was built by the same rule, late
     backfills included: an older revision never replaces a newer one.
     """
-    from larder.streaming.silver import best_per_code, merge_newest_silver
-
-    current, last = _current_silver(store), _last_load(store)
+    current, fresh = _current_silver(store), {c["version"] for c in _fresh_loads(store)}
     if current is not None:
         return current
-    offered = best_per_code(valid_rows(new_bronze_since_silver(store)))
-    target = store.read_snapshot(spec.SILVER, spec.SILVER_SCHEMA)
-    merged = merge_newest_silver(target, offered)
-    if target is None:
-        return store.write(spec.SILVER, merged, "Overwrite", "WRITE", consumed=last)
-    return store.write(spec.SILVER, merged, None, "MERGE", consumed=last)
+    return offer_to_silver(store, store.read_appended(spec.BRONZE, versions=fresh), consumed=fresh)
+
+
+def offer_to_silver(store: LayerStore, rows: DataFrame, consumed: Collection[int] | None = None, batch: str | None = None) -> int:
+    """Merge raw rows into silver where they hold a newer valid revision of their product; the new version."""
+    target, version = _silver(store)
+    merged = conform_schema(merge_newest(target, silver_rows(rows), spec.KEY, spec.TIME, TIE_COLUMNS), spec.SILVER_SCHEMA)
+    mode, operation = ("Overwrite", "WRITE") if target is None else (None, "MERGE")
+    return store.write(spec.SILVER, merged, mode, operation, consumed=consumed, after=version, batch=batch)
 
 
 def silver_refresh_incremental(store: LayerStore, dump: DataFrame, at: dt.datetime | None = None) -> tuple[LoadResult, int]:

@@ -1,22 +1,16 @@
 """Layer tables (bronze, silver, gold, quarantine) with a commit log, on plain Parquet.
 
-Without a transactional table format, atomicity comes from a folder convention:
-
-* every write attempt goes to its own new directory ``<root>/<table>/v<version>-<id>/``,
-  so a merge never overwrites the files it reads and nothing is ever deleted; a retried
-  write is a new attempt at the same version, and the crashed attempt's files simply
-  stay unreferenced;
-* when the data is written, one row naming that directory is added to the commit log as
-  its own Parquet directory ``<root>/_commit_log/<table>-v<version>``, created with
-  ``errorifexists`` so a version can be committed only once;
-* readers see only committed versions. An append-style table (bronze) is the last full
-  write plus the appends committed after it, and its rows are also filtered to the
-  committed load stamps; a snapshot table (silver) is its newest committed version.
-
-Existing tables can be attached read-only (a data path plus their commit log), so a
-store continues a history that another process started without copying its data.
-The commit log is metadata, one row per write, and is read on the driver as the
-table formats' own logs are. The design assumes one writer per table.
+* Every write goes to its own new folder ``<root>/<table>/v<version>-<id>``. When its rows are
+  there, one row naming the folder is added to the commit log, and only committed folders
+  are read. Nothing is overwritten or deleted: a write that crashed is never named.
+* The row becomes part of the log by moving its folder to one named after the version, which
+  only one writer can do. An appended load then takes the next version. A snapshot replaces
+  what its writer read, so it fails if another one came first.
+* An appended table (bronze) is its last full write and all later loads; a snapshot table
+  (silver, gold) is its newest version.
+
+Tables that another process wrote can be attached read-only by their path and commit log.
+The log has one row per write and is read on the driver, as table formats do.
 """
 
 from __future__ import annotations
@@ -25,7 +19,7 @@ import datetime as dt
 import uuid
 from collections.abc import Collection, Mapping
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -34,25 +28,33 @@ from larder.operators.incremental import epoch_micros
 from larder.sources.staging import path_exists
 
 LOG_DIR = "_commit_log"
+COMMITS_DIR = "_commits"
 AUDIT_DIR = "_load_audit"
 
-# This store's own log rows also name the directory each committed version lives in and,
-# for loads, the greatest row time they added (so the high-water mark needs no scan).
+#: What the log also says about this store's own writes: their folder, their rows and greatest row
+#: time, the versions of the source table that went into them, and the stream's batch they hold.
 OWN_LOG_SCHEMA = T.StructType(
     spec.COMMIT_LOG_SCHEMA.fields
-    + [T.StructField("location", T.StringType(), True), T.StructField("max_time", T.LongType(), True), T.StructField("consumed", T.LongType(), True)]
+    + [
+        T.StructField("location", T.StringType()),
+        T.StructField("rows", T.LongType()),
+        T.StructField("max_time", T.LongType()),
+        T.StructField("consumed", T.ArrayType(T.LongType())),
+        T.StructField("batch", T.StringType()),
+    ]
 )
 
 
-def _attempt_id() -> str:
-    return uuid.uuid4().hex[:12]
-
+class ConflictError(RuntimeError):
+    """Another writer committed the version that a snapshot was to become."""
 
 
+def _attempt_id() -> str:
+    return uuid.uuid4().hex[:12]
 
 
-def _micros_literal(m: int):
-    return F.timestamp_micros(F.lit(int(m)))
+def _micros_literal(m: int | None):
+    return F.timestamp_micros(F.lit(m).cast("long"))
 
 
 def conform_log(log: DataFrame) -> DataFrame:
@@ -149,93 +151,55 @@ class LayerStore:
         self.root = root.rstrip("/")
         self.attached = dict(attached or {})
         self.attached_log = attached_log
-        # The log is read once and then kept in step with this store's own commits
-        # (one writer per table).
         self._commits: dict[str, list[dict]] | None = None
-        self._attached: dict[str, set[int]] | None = None
-        self._pending: dict[tuple[str, int], str] = {}
+        self._names: list[str] = []
+        self._pending: dict[tuple[str, int], tuple[str, int]] = {}
 
     # ---- commit log -------------------------------------------------------------
-    def _own_log(self) -> DataFrame | None:
-        path = f"{self.root}/{LOG_DIR}"
-        if not path_exists(self.spark, path):
-            return None
-        return self.spark.read.option("recursiveFileLookup", "true").schema(OWN_LOG_SCHEMA).parquet(path)
+    def _listed(self, name: str) -> list[str]:
+        path = self.spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{self.root}/{name}")
+        files = path.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
+        return sorted(f.getPath().getName() for f in files.listStatus(path)) if files.exists(path) else []
+
+    def _move(self, source: str, target: str) -> bool:
+        """Give a folder a name that no other one has. Under a taken name it ends up inside that folder, where no reader looks."""
+        path = self.spark.sparkContext._jvm.org.apache.hadoop.fs.Path
+        files = path(self.root).getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
+        files.mkdirs(path(f"{self.root}/{LOG_DIR}"))
+        moved = files.rename(path(f"{self.root}/{source}"), path(f"{self.root}/{target}"))
+        return moved and not files.exists(path(f"{self.root}/{target}/{source.rsplit('/', 1)[-1]}"))
 
     def log(self) -> DataFrame:
-        """Every committed write: attached history first, then this store's commits."""
-        parts = []
-        if self.attached_log is not None:
-            parts.append(conform_log(self.spark.read.parquet(self.attached_log)))
-        own = self._own_log()
-        if own is not None:
-            parts.append(conform_log(own))
-        if not parts:
-            return self.spark.createDataFrame([], spec.COMMIT_LOG_SCHEMA)
-        out = parts[0]
-        for p in parts[1:]:
-            out = out.unionByName(p)
-        return out
-
-    def _load_log(self) -> None:
-        own = self._own_log()
-        extra = [F.lit(None).cast("string").alias("location"), F.lit(None).cast("long").alias("max_time"), F.lit(None).cast("long").alias("consumed")]
-        located = self.log().select("*", *extra)
-        if own is not None:
-            located = (
-                conform_log(self.spark.read.parquet(self.attached_log)).select("*", *extra)
-                if self.attached_log is not None
-                else self.spark.createDataFrame([], OWN_LOG_SCHEMA)
-            ).unionByName(own.select(*[f.name for f in OWN_LOG_SCHEMA.fields]))
-        rows = (
-            located
-            .select(
-                "table_name",
-                "version",
-                "operation",
-                "write_mode",
-                F.unix_micros("committed_at").alias("committed_us"),
-                F.unix_micros("load_stamp").alias("stamp_us"),
-                "location",
-                "max_time",
-                "consumed",
-            )
-            .dropDuplicates(["table_name", "version"])
-            .collect()
-        )
-        self._commits = {}
-        for r in rows:
-            d = r.asDict()
-            self._commits.setdefault(d.pop("table_name"), []).append(d)
-        for v in self._commits.values():
-            v.sort(key=lambda c: c["version"])
-        self._attached = {}
-        if self.attached_log is not None:
-            for r in conform_log(self.spark.read.parquet(self.attached_log)).select("table_name", "version").collect():
-                self._attached.setdefault(r["table_name"], set()).add(r["version"])
+        """Every committed write, attached history first; own writes have a ``location``."""
+        own = self.spark.createDataFrame([], OWN_LOG_SCHEMA)
+        if self._listed(LOG_DIR):
+            own = self.spark.read.schema(OWN_LOG_SCHEMA).parquet(f"{self.root}/{LOG_DIR}/*/*.parquet")
+        if self.attached_log is None:
+            return own
+        return conform_log(self.spark.read.parquet(self.attached_log)).dropDuplicates(["table_name", "version"]).unionByName(own, allowMissingColumns=True)
 
     def commits(self, table: str) -> list[dict]:
-        """The table's commits in version order (epoch-micro times)."""
-        if self._commits is None:
-            self._load_log()
+        """The table's commits in version order (epoch-micro times); read again when the log has grown."""
+        names = self._listed(LOG_DIR)
+        if self._commits is None or names != self._names:
+            times = (F.unix_micros("committed_at").alias("committed_us"), F.unix_micros("load_stamp").alias("stamp_us"))
+            rows = [r.asDict() for r in self.log().select("*", *times).drop("committed_at", "load_stamp").collect()]
+            self._commits = {}
+            for r in sorted(rows, key=lambda r: (r["version"], r["location"] or "")):
+                self._commits.setdefault(r.pop("table_name"), []).append(r)
+            self._names = names
         return list(self._commits.get(table, []))
 
-    def _attached_versions(self, table: str) -> set[int]:
-        if self._attached is None:
-            self._load_log()
-        return set(self._attached.get(table, set()))
-
     def next_version(self, table: str) -> int:
-        commits = self.commits(table)
-        return (commits[-1]["version"] + 1) if commits else 0
+        return max((c["version"] for c in self.commits(table)), default=-1) + 1
 
     def data_path(self, table: str, version: int) -> str:
         """Where a version's data lives: the committed attempt, else the pending one."""
         for c in self.commits(table):
-            if c["version"] == version and c.get("location"):
+            if c["version"] == version and c["location"]:
                 return c["location"]
         if (table, version) in self._pending:
-            return self._pending[(table, version)]
+            return self._pending[table, version][0]
         raise KeyError(f"{table} has no version {version} written by this store")
 
     # ---- writes -----------------------------------------------------------------
@@ -247,21 +211,23 @@ class LayerStore:
         operation: str = "WRITE",
         load_stamp: dt.datetime | None = None,
         commit: bool = True,
-        consumed: int | None = None,
+        consumed: Collection[int] | None = None,
+        after: int | None = None,
+        batch: str | None = None,
     ) -> int:
-        """Write ``df`` as the next version of ``table`` and commit it.
-
-        ``consumed`` records the last version of the table's source that went into it.
+        """Write ``df`` as the next version of ``table``, commit it and return the version.
 
-        ``commit=False`` writes the data only, as a crash before the commit would leave it.
+        ``consumed`` records the versions of the table's source that went into it, and
+        ``batch`` the stream's batch. ``after`` is the version that a snapshot was made from
+        (the newest one by default). ``commit=False`` writes the data only, as a crash before
+        the commit would leave it.
         """
-        version = self.next_version(table)
+        version = self.next_version(table) if after is None else after + 1
         location = f"{self.root}/{table}/v{version:06d}-{_attempt_id()}"
-        df.write.mode("errorifexists").parquet(location)
-        self._pending[(table, version)] = location
-        if commit:
-            self.commit(table, version, operation, write_mode, load_stamp, consumed=consumed)
-        return version
+        counted = Observation()
+        df.observe(counted, F.count(F.lit(1)).alias("rows")).write.mode("errorifexists").parquet(location)
+        self._pending[table, version] = location, counted.get["rows"]
+        return self.commit(table, version, operation, write_mode, load_stamp, consumed=consumed, batch=batch) if commit else version
 
     def commit(
         self,
@@ -271,33 +237,36 @@ class LayerStore:
         write_mode: str | None,
         load_stamp: dt.datetime | None,
         max_time: int | None = None,
-        consumed: int | None = None,
-    ) -> None:
-        """Make the pending attempt of ``version`` the table's committed data.
+        consumed: Collection[int] | None = None,
+        batch: str | None = None,
+    ) -> int:
+        """Make the pending attempt of ``version`` committed data and return its final version.
 
-        ``max_time`` records the greatest row time the version added (loads only).
+        An appended load takes the next free version; for a snapshot a taken one means that
+        another writer was faster, and it fails. ``max_time`` is the greatest row time of a load.
         """
-        location = self._pending.pop((table, version))
-        now = dt.datetime.now(dt.timezone.utc)
-        row = self.spark.range(1).select(
-            F.lit(table).alias("table_name"),
-            F.lit(version).cast("long").alias("version"),
-            F.timestamp_micros(F.lit(epoch_micros(now))).alias("committed_at"),
-            F.lit(operation).alias("operation"),
-            F.lit(write_mode).cast("string").alias("write_mode"),
-            (F.timestamp_micros(F.lit(epoch_micros(load_stamp))) if load_stamp is not None else F.lit(None).cast("timestamp")).alias("load_stamp"),
-            F.lit(location).alias("location"),
-            F.lit(max_time).cast("long").alias("max_time"),
-            F.lit(consumed).cast("long").alias("consumed"),
-        )
-        # A commit that broke off leaves a folder without rows, which the next attempt does not meet.
-        row.coalesce(1).write.mode("errorifexists").parquet(f"{self.root}/{LOG_DIR}/{table}-v{version:06d}-{_attempt_id()}")
-        if self._commits is not None:
-            self._commits.setdefault(table, []).append(
-                {"version": version, "operation": operation, "write_mode": write_mode, "committed_us": epoch_micros(now),
-                 "stamp_us": epoch_micros(load_stamp) if load_stamp is not None else None, "location": location,
-                 "max_time": max_time, "consumed": consumed}
+        location, rows = self._pending.pop((table, version))
+        while True:
+            row = self.spark.range(1).select(
+                F.lit(table).alias("table_name"),
+                F.lit(version).cast("long").alias("version"),
+                _micros_literal(epoch_micros(dt.datetime.now(dt.timezone.utc))).alias("committed_at"),
+                F.lit(operation).alias("operation"),
+                F.lit(write_mode).cast("string").alias("write_mode"),
+                _micros_literal(None if load_stamp is None else epoch_micros(load_stamp)).alias("load_stamp"),
+                F.lit(location).alias("location"),
+                F.lit(rows).cast("long").alias("rows"),
+                F.lit(max_time).cast("long").alias("max_time"),
+                (F.lit(None) if consumed is None else F.array(*map(F.lit, sorted(consumed)))).cast("array<long>").alias("consumed"),
+                F.lit(batch).cast("string").alias("batch"),
             )
+            made = f"{COMMITS_DIR}/{_attempt_id()}"
+            row.coalesce(1).write.mode("errorifexists").parquet(f"{self.root}/{made}")
+            if self._move(made, f"{LOG_DIR}/{table}-v{version:06d}"):
+                return version
+            if write_mode != "Append":
+                raise ConflictError(f"version {version} of {table} was committed by another writer; run the job again")
+            version += 1
 
     def record_audit(self, table: str, version: int, counts: Mapping[str, int]) -> None:
         """Keep a write's row accounting (for example rows skipped by a load) beside the log."""
@@ -316,16 +285,14 @@ class LayerStore:
         return self.spark.read.option("recursiveFileLookup", "true").option("mergeSchema", "true").parquet(path)
 
     def history(self, table: str, stamp_col: str = spec.INGEST_TIME) -> DataFrame:
-        """The table's committed writes with the rows each added (matched by load stamp)."""
+        """The table's committed writes with the rows of each; attached loads are counted by their stamp."""
         log = self.log().filter(F.col("table_name") == table)
-        if not any(c["stamp_us"] is not None for c in self.commits(table)):
-            # Snapshot tables carry no load stamps, so there is nothing to count per write.
-            return log.withColumn("rows_added", F.lit(None).cast("long"))
-        counts = self.read_appended(table).groupBy(F.col(stamp_col).alias("load_stamp")).agg(F.count(F.lit(1)).alias("rows_added"))
-        return log.join(counts, on="load_stamp", how="left").select(
-            "table_name", "version", "committed_at", "operation", "write_mode", "load_stamp",
-            F.coalesce(F.col("rows_added"), F.lit(0)).cast("long").alias("rows_added"),
-        )
+        rows = F.col("rows")
+        if table in self.attached and any(c["stamp_us"] is not None and not c["location"] for c in self.commits(table)):
+            held = self.spark.read.parquet(self.attached[table]).groupBy(F.col(stamp_col).alias("_stamp")).agg(F.count(F.lit(1)).alias("_held"))
+            log = log.join(held, F.col("load_stamp") == F.col("_stamp"), "left")
+            rows = F.when(F.col("location").isNotNull(), rows).when(F.col("load_stamp").isNotNull(), F.coalesce("_held", F.lit(0)))
+        return log.select("table_name", "version", "committed_at", "operation", "write_mode", "load_stamp", rows.cast("long").alias("rows_added"))
 
     # ---- reads ------------------------------------------------------------------
     def read_appended(
@@ -339,14 +306,13 @@ class LayerStore:
         some loads lack is NULL there.
         """
         commits = [c for c in live_commits(self.commits(table)) if versions is None or c["version"] in versions]
-        attached_versions = self._attached_versions(table)
         reader = self.spark.read.schema(schema) if schema is not None else self.spark.read.option("mergeSchema", "true")
         parts = []
-        stamps = sorted({c["stamp_us"] for c in commits if c["version"] in attached_versions and c["stamp_us"] is not None})
+        stamps = sorted({c["stamp_us"] for c in commits if not c["location"] and c["stamp_us"] is not None})
         if table in self.attached and stamps:
             rows = reader.parquet(self.attached[table])
             parts.append(rows.filter(F.col(stamp_col).isin([_micros_literal(m) for m in stamps])))
-        own = [self.data_path(table, c["version"]) for c in commits if c["version"] not in attached_versions]
+        own = [c["location"] for c in commits if c["location"]]
         if own:
             parts.append(reader.parquet(*own))
         if not parts:
@@ -355,33 +321,18 @@ class LayerStore:
 
     def read_snapshot(self, table: str, schema=None, version: int | None = None) -> DataFrame | None:
         """A committed version of a snapshot table (the newest by default), or None when it has none."""
-        commits = self.commits(table)
+        commits = [c for c in self.commits(table) if version is None or c["version"] == version]
         if not commits:
-            return None
-        if version is not None and version not in {c["version"] for c in commits}:
+            if version is None:
+                return None
             raise KeyError(f"{table} has no committed version {version}")
-        last = commits[-1]["version"] if version is None else version
-        if last in self._attached_versions(table):
-            path = self.attached[table]
-        else:
-            path = self.data_path(table, last)
         reader = self.spark.read.schema(schema) if schema is not None else self.spark.read
-        return reader.parquet(path)
+        return reader.parquet(commits[-1]["location"] or self.attached[table])
 
     def unreferenced(self, table: str) -> list[str]:
-        """Data directories of ``table`` under this store that no commit names.
-
-        These are attempts that crashed before committing. The store never deletes them;
-        the list tells an operator what can be removed safely.
-        """
-        jvm = self.spark.sparkContext._jvm
-        base = jvm.org.apache.hadoop.fs.Path(f"{self.root}/{table}")
-        fs = base.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
-        if not fs.exists(base):
-            return []
-        live = {c["location"].rstrip("/").rsplit("/", 1)[-1] for c in self.commits(table) if c.get("location")}
-        names = [st.getPath().getName() for st in fs.listStatus(base) if st.isDirectory()]
-        return sorted(f"{self.root}/{table}/{n}" for n in names if n not in live)
+        """Data folders of ``table`` that no commit names, left by writes that crashed; an operator can remove them."""
+        live = {c["location"].rsplit("/", 1)[-1] for c in self.commits(table) if c["location"]}
+        return [f"{self.root}/{table}/{name}" for name in self._listed(table) if name not in live]
 
     def read_version(self, table: str, version: int | None, schema=spec.BRONZE_SCHEMA) -> DataFrame:
         """The rows one version wrote (empty when ``version`` is None).

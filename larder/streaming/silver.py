@@ -1,11 +1,9 @@
 """Keep silver current from a stream of dump rows.
 
-Each micro-batch is cleaned (steps 1 to 7 of the batch cleaning), reduced to one best
-row per code, and merged into the silver snapshot with the same "newest wins, ties by
-the other columns" rule. That rule is a minimum over a total order, so applying a
-batch twice, or splitting the input differently, gives the same table: a batch that
-is replayed after a crash cannot double-apply, and an older row that arrives late
-never replaces a newer one.
+Each micro-batch offers its newest valid revision per code to silver, which takes it where
+it is newer than what it holds. Offering a batch twice, or splitting the input differently,
+gives the same table, so a batch that is repeated after a crash does no harm, and an older
+row that arrives late never replaces a newer one.
 """
 
 from __future__ import annotations
@@ -14,39 +12,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
-from larder import spec
-from larder.operators.clean import conform_schema
-from larder.operators.dedup import latest_per_key
-from larder.operators.merge import merge_newest
-from larder.plans.cleaning import TIE_COLUMNS, valid_rows
+from larder.plans.jobs import offer_to_silver
 from larder.sources.lakehouse import LayerStore
 
 
-def best_per_code(rows: DataFrame) -> DataFrame:
-    """One row per code: newest time, then the least by the other silver columns."""
-    return latest_per_key(rows, [spec.KEY], spec.TIME, ties="first", tie_columns=TIE_COLUMNS)
-
-
-def merge_newest_silver(target: DataFrame | None, batch_best: DataFrame) -> DataFrame:
-    """Silver after offering ``batch_best`` rows: a code changes only if the offer wins."""
-    merged = merge_newest(
-        None if target is None else target.select(*spec.SILVER_COLUMNS), batch_best.select(*spec.SILVER_COLUMNS), [spec.KEY], best_per_code
-    )
-    return conform_schema(merged, spec.SILVER_SCHEMA)
-
-
-def silver_batch_writer(store: LayerStore):
-    """A foreachBatch function merging each micro-batch of raw dump rows into silver."""
-
-    def write(batch: DataFrame, batch_id: int) -> None:
-        offered = best_per_code(valid_rows(batch))
-        merged = merge_newest_silver(store.read_snapshot(spec.SILVER, spec.SILVER_SCHEMA), offered)
-        target_exists = bool(store.commits(spec.SILVER))
-        store.write(spec.SILVER, merged, None if target_exists else "Overwrite", "MERGE" if target_exists else "WRITE")
-
-    return write
-
-
 def start_dump_to_silver(
     spark: SparkSession,
     source: str,
@@ -56,10 +25,9 @@ def start_dump_to_silver(
     files_per_batch: int = 1,
 ) -> StreamingQuery:
     """Stream Parquet dump files from ``source`` into the store's silver table (available-now)."""
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        offer_to_silver(store, batch)
+
     rows = spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch).parquet(source)
-    return (
-        rows.writeStream.foreachBatch(silver_batch_writer(store))
-        .option("checkpointLocation", checkpoint)
-        .trigger(availableNow=True)
-        .start()
-    )
+    return rows.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint).trigger(availableNow=True).start()

@@ -70,3 +70,14 @@ def test_list_explode_runs_in_generated_code(spark, data_dir):
         spark.conf.set("spark.sql.adaptive.enabled", "true")
     assert "lambdafunction" not in text
     assert any("Generate explode" in line and "*(" in line for line in text.splitlines())
+
+
+def test_newest_wins_merge_reads_each_side_once(spark, data_dir):
+    from larder import spec
+    from larder.operators.merge import merge_newest
+    from larder.plans.cleaning import TIE_COLUMNS, silver_rows
+
+    folder = f"{data_dir}/sf0.01"
+    offered = silver_rows(queries.committed_bronze(spark, folder))
+    text = plan(merge_newest(queries.silver(spark, folder), offered, spec.KEY, spec.TIME, TIE_COLUMNS))
+    assert text.count("FileScan parquet") == 2

@@ -54,7 +54,7 @@ def test_each_run_loads_its_own_files(spark, store):
 
 def test_a_load_committed_during_a_merge_is_merged_next(spark, store, root):
     jobs.bronze_first_load(store, table(spark, product("11", 100)), DAY)
-    last, source = jobs._last_load(store), jobs.silver_rows(store.read_appended(spec.BRONZE))
+    last, source = jobs._loads(store), jobs.silver_rows(store.read_appended(spec.BRONZE))
     jobs.bronze_incremental_load(store, table(spark, product("22", 200)), DAY)  # the same stamp, too
     jobs.silver_merge(store, source, last)
     later = LayerStore(spark, root)

@@ -124,7 +124,7 @@ def test_incremental_merges_record_the_loads_they_consumed(spark, root):
     first = jobs.silver_merge_new_loads(store)
     second = jobs.silver_merge_new_loads(store)
     for seen in (store, LayerStore(spark, root)):
-        assert [(c["version"], c["consumed"]) for c in seen.commits(spec.SILVER)] == [(first, 1)]
+        assert [(c["version"], c["consumed"]) for c in seen.commits(spec.SILVER)] == [(first, [0, 1])]
     assert second == first  # nothing new, so silver is not written again
 
 
@@ -156,3 +156,43 @@ def test_older_versions_and_unreferenced_attempts(spark, root):
     leftovers = store.unreferenced("gold_t")
     assert len(leftovers) == 1 and leftovers[0].split("/")[-1].startswith(f"v{second:06d}-")
     assert [r.x for r in spark.read.parquet(leftovers[0]).collect()] == [9]
+
+
+def test_loads_of_two_writers_are_both_kept(spark, root):
+    one, two = LayerStore(spark, root), LayerStore(spark, root)
+    jobs.bronze_first_load(one, rows(spark, [("A", "10", "a")]), dt.datetime(2026, 1, 1))
+    assert two.next_version(spec.BRONZE) == 1
+    # Both writers saw version 0 when they wrote their rows.
+    pending = [s.write(spec.BRONZE, jobs._stamp(rows(spark, [(c, "20", c)]), dt.datetime(2026, 1, 2)), "Append", commit=False) for s, c in ((one, "B"), (two, "C"))]
+    assert pending == [1, 1]
+    assert [s.commit(spec.BRONZE, 1, "WRITE", "Append", dt.datetime(2026, 1, 2)) for s in (one, two)] == [1, 2]
+    for store in (one, two, LayerStore(spark, root)):
+        assert sorted(r.code for r in store.read_appended(spec.BRONZE).collect()) == ["A", "B", "C"]
+        # Loads that share a stamp are counted apart.
+        assert {r.version: r.rows_added for r in store.history(spec.BRONZE).collect()} == {0: 1, 1: 1, 2: 1}
+
+
+def test_a_snapshot_never_replaces_one_that_it_did_not_read(spark, root):
+    import pytest
+
+    from larder.sources.lakehouse import ConflictError
+
+    one, two = LayerStore(spark, root), LayerStore(spark, root)
+    table = lambda x: spark.createDataFrame([(x,)], "x int")
+    one.write("gold_t", table(1), "Overwrite")
+    slow = two.write("gold_t", table(2), None, "MERGE", commit=False)
+    one.write("gold_t", table(3), None, "MERGE")
+    with pytest.raises(ConflictError):
+        two.commit("gold_t", slow, "MERGE", None, None)
+    assert [r.x for r in two.read_snapshot("gold_t").collect()] == [3]
+    two.write("gold_t", table(4), None, "MERGE")
+    assert [r.x for r in one.read_snapshot("gold_t").collect()] == [4]
+
+
+def test_batches_merge_every_load_after_a_stream_wrote_silver(spark, root):
+    store = LayerStore(spark, root)
+    jobs.bronze_first_load(store, rows(spark, [("A", "10", "a")]), dt.datetime(2026, 1, 1))
+    jobs.offer_to_silver(store, rows(spark, [("B", "20", "b")]))  # as a stream's batch does
+    jobs.silver_merge_new_loads(store)
+    assert sorted(r.code for r in store.read_snapshot(spec.SILVER).collect()) == ["A", "B"]
+    assert jobs._fresh_loads(store) == []
