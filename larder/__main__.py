@@ -1,12 +1,12 @@
 """Command line: run the catalogue jobs or a named query.
 
     python -m larder query NAME --tables FOLDER [--out PATH]
-    python -m larder run --root ROOT --exports PATH [--refresh] [--incremental]
+    python -m larder run --root ROOT --files PATH [--incremental]
     python -m larder list
 
 ``query`` runs one named query over a folder of catalogue tables and writes the result
-as Parquet (or shows the first rows). ``run`` parses the export files found at PATH,
-then loads bronze, merges silver and rebuilds gold in the store at ROOT.
+as Parquet (or shows the first rows). ``run`` loads the dump or export files found at PATH
+into bronze, merges silver and rebuilds gold in the store at ROOT.
 """
 
 from __future__ import annotations
@@ -38,10 +38,7 @@ def main(argv: list[str] | None = None) -> int:
     q.add_argument("--out", help="write the result to this new path as Parquet instead of showing it")
     r = sub.add_parser("run", help="export files -> bronze -> silver -> gold")
     r.add_argument("--root", required=True, help="store folder for the layer tables")
-    source = r.add_mutually_exclusive_group(required=True)
-    source.add_argument("--exports", help="path or glob of export files, each with its own header (.gz allowed)")
-    source.add_argument("--dump", help="path or glob of a dump of any size with one common header (.gz allowed)")
-    r.add_argument("--reuse-stage", action="store_true", help="load the records staged by an earlier run instead of the files")
+    r.add_argument("--files", "--exports", "--dump", dest="files", required=True, help="path or glob of dump or export files of any size, each with its own header (.gz allowed)")
     r.add_argument("--incremental", action="store_true", help="merge only new bronze loads into silver (newest wins)")
     sub.add_parser("list", help="list the named queries")
     args = parser.parse_args(argv)
@@ -62,15 +59,9 @@ def main(argv: list[str] | None = None) -> int:
             df.show(20, truncate=False)
         return 0
     from larder.plans import jobs
-    from larder.sources.delimited import export_files_at
     from larder.sources.lakehouse import LayerStore
 
-    store = LayerStore(spark, args.root)
-    if args.dump:
-        jobs.run_from_dump(store, args.dump, incremental=args.incremental).show(truncate=False)
-        return 0
-    files = export_files_at(spark, args.exports)
-    jobs.run_pipeline(store, files, refresh=not args.reuse_stage, incremental=args.incremental).show(truncate=False)
+    jobs.run_from_dump(LayerStore(spark, args.root), args.files, incremental=args.incremental).show(truncate=False)
     return 0
 
 

@@ -25,9 +25,9 @@ from larder.operators.gold import brand_nutrition_profile, grade_by_country, top
 from larder.operators.incremental import high_watermark_value, row_time, stamp_ingest_time
 from larder.operators.merge import merge_newest, upsert, upsert_metrics
 from larder.plans.cleaning import TIE_COLUMNS, newest_silver_rows, silver_rows, valid_rows
-from larder.sources.delimited import parse_export_files, read_delimited
+from larder.sources.delimited import list_files, parse_export_files, read_delimited
 from larder.sources.lakehouse import LayerStore, live_commits
-from larder.sources.staging import stage_parquet
+from larder.sources.staging import finished_stage, stage_parquet
 
 LOAD_INSTANT_CONF = "spark.larder.loadInstant"
 GOLD_TABLES = ["gold_brand_nutrition_profile", "gold_grade_by_country", "gold_top_ingredients_by_grade"]
@@ -294,14 +294,34 @@ def run_from_export_files(
     return silver_refresh_run(store, staged, at)
 
 
-def run_from_dump(store: LayerStore, paths: str | Sequence[str], at: dt.datetime | None = None, incremental: bool = False) -> DataFrame:
-    """One catalogue dump to gold: files with one common header, read and staged by Spark, then loaded.
+@dataclass
+class DumpRun:
+    """What a run did with a dump: whether it was staged anew, the rows staged, the bronze load and silver's version."""
+
+    restaged: bool
+    staged_rows: int
+    load: LoadResult
+    silver: int
+
 
-    Spark streams through the files (compressed ones too), so their size is not limited.
+def load_dump(store: LayerStore, paths: str | Sequence[str], at: dt.datetime | None = None, incremental: bool = False) -> DumpRun:
+    """Load a catalogue dump, one or more files, through a staged copy and bronze into silver.
+
+    The copy of an earlier run is used again if the files are the same, which their paths,
+    sizes and modification times tell; a newer dump is staged anew.
     """
-    dump = kept_dump_columns(read_delimited(store.spark, paths))
-    staged = stage_parquet(dump, f"{store.root}/_stage", refresh=True)
-    (silver_refresh_incremental if incremental else silver_refresh_run)(store, staged, at)
+    spark, dest = store.spark, f"{store.root}/_stage"
+    files = list_files(spark, paths).select(F.sort_array(F.collect_list(F.concat_ws("|", "path", "length", "modified_us"))).alias("f"))
+    source = files.select(F.sha2(F.array_join("f", "\n"), 256)).first()[0]
+    restaged = finished_stage(spark, dest, source) is None
+    staged = stage_parquet(read_delimited(spark, paths).drop("file_name"), dest, source=source) if restaged else spark.read.parquet(finished_stage(spark, dest, source))
+    load, silver = (silver_refresh_incremental if incremental else silver_refresh_run)(store, staged, at)
+    return DumpRun(restaged, staged.count(), load, silver)
+
+
+def run_from_dump(store: LayerStore, paths: str | Sequence[str], at: dt.datetime | None = None, incremental: bool = False) -> DataFrame:
+    """A catalogue dump to gold: ``load_dump``, then the gold tables; their names, versions and rows."""
+    load_dump(store, paths, at, incremental)
     return gold_refresh(store)
 
 

@@ -31,7 +31,7 @@ from larder.operators.dedup import latest_per_key
 from larder.operators.incremental import high_watermark, late_revisions, watermark_reasons, high_watermark_value
 from larder.operators.merge import reconcile
 from larder.plans import cleaning, jobs
-from larder.sources.delimited import audit_export_files, parse_export_files
+from larder.sources.delimited import audit_files, land_files, parse_export_files
 from larder.sources.lakehouse import LayerStore, committed_rows, conform_log, scratch_root
 
 
@@ -334,7 +334,9 @@ def read_export_files(spark: SparkSession, folder: str) -> DataFrame:
 
 def export_file_audit(spark: SparkSession, folder: str) -> DataFrame:
     """Per export file: header width, missing kept columns, records, short, long and multi-line records."""
-    return audit_export_files(table(spark, folder, "export_files"))
+    landed = f"{scratch_root(spark)}/exports"
+    land_files(table(spark, folder, "export_files"), landed)
+    return audit_files(spark, landed)
 
 
 def stage_dump(spark: SparkSession, folder: str, dest: str | None = None, refresh: bool = False) -> DataFrame:

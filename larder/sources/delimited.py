@@ -1,203 +1,138 @@
-"""Parse tab-separated export files into records.
-
-An export file arrives as one value (a table cell, or a whole file read with
-``wholetext``): a header line naming the columns in any order, then records whose
-quoted fields may hold tabs, line breaks and doubled quotes. Spark's CSV reader takes
-the header of the first file as the schema for all files and cannot read files whose
-column order differs, so each file is parsed inside an Arrow-batched ``mapInPandas``
-task with Python's C-implemented ``csv`` module. Files are the unit of parallelism:
-many files parse in parallel tasks, and the output is ordinary rows that Spark
-partitions from there on.
+"""Read tab-separated export files and dumps with Spark's CSV reader.
+
+Files may name their columns in any order. The headers are looked at first, files that
+share one are read together, and all are combined by column name. Fields in double quotes
+may hold tabs, line breaks and doubled quotes. Spark reads such a file as a stream in one
+task, compressed or not, so its size is not limited; several files are read in parallel.
 """
 
 from __future__ import annotations
 
-import csv
 import gzip
-import io
 import re
 import sys
-from collections.abc import Iterator, Sequence
-from itertools import islice
+from collections.abc import Sequence
+from functools import reduce
+from multiprocessing.pool import ThreadPool
 
 import pandas as pd
 from pyspark import cloudpickle
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from larder import spec
+from larder.sources.lakehouse import scratch_root
 
-# The functions below run inside Python workers. Shipping them by value means executors
-# need no installed copy of this package to parse files.
+# Unzipping runs in Python workers, which need no installed copy of this package.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
+#: The line end is given because Spark would otherwise take a carriage return in a field for one.
+FORMAT = {"sep": "\t", "quote": '"', "escape": '"', "multiLine": True, "lineSep": "\n", "encoding": "utf-8"}
 
-def _decode(body) -> str:
-    """A body as text: bytes are gunzipped when they carry the gzip magic, then UTF-8 decoded."""
-    if body is None:
-        return ""
-    if isinstance(body, (bytes, bytearray, memoryview)):
-        raw = bytes(body)
-        if raw[:2] == b"\x1f\x8b":
-            raw = gzip.decompress(raw)
-        body = raw.decode("utf-8")
-    return body.removeprefix("\ufeff")
-
-
-#: Stands for a carriage return inside a field while a file is parsed.
-_RETURN = "\ue00d"
-
-
-def _records(text: str) -> Iterator[list[str]]:
-    """Fields of each record. Only line feeds (after a carriage return or not) end a record."""
-    csv.field_size_limit(sys.maxsize)  # set here because every worker has its own limit
-    held = _RETURN not in text and re.search(r"\r(?!\n)", text) is not None
-    if held:
-        text = re.sub(r"\r(?!\n)", _RETURN, text)
-    for fields in csv.reader(io.StringIO(text, newline=""), delimiter="\t", quotechar='"', doublequote=True, strict=False):
-        yield [f.replace(_RETURN, "\r") for f in fields] if held else fields
-
-
-def parse_records(text: str, columns: Sequence[str], require_all: bool = False, source: str = "") -> Iterator[list[str | None]]:
-    """Records of one delimited file, projected onto ``columns`` by header name.
-
-    Empty fields become None, short records are padded with None, fields beyond the
-    header are dropped and blank lines are skipped.
-    """
-    reader = _records(text)
-    header = next(reader, None)
-    if header is None:
-        return iter(())
-    position = {name: i for i, name in reversed(list(enumerate(header)))}
-    missing = [c for c in columns if c not in position]
-    if missing and require_all:
-        raise ValueError(f"export file {source!r} lacks columns {missing}")
-    picks = [position.get(c) for c in columns]
-    pick = lambda fields: [(fields[i] or None) if i is not None and i < len(fields) else None for i in picks]
-    return (pick(fields) for fields in reader if fields)
-
+#: The folder that names an export when Spark wrote it there.
+NAME_FOLDER = "file_name"
 
-OUTPUT_CHUNK_ROWS = 50_000
 
+def _file_name() -> Column:
+    """The export's own name: that of its ``file_name=`` folder, or else of its file without a compression suffix."""
+    plain = lambda c: F.url_decode(F.replace(c, F.lit("+"), F.lit("%2B")))
+    folder = F.regexp_extract("_metadata.file_path", rf"/{NAME_FOLDER}=([^/]*)/", 1)
+    # Spark escapes the folder's name, and then the whole path.
+    return F.when(folder != "", plain(plain(folder))).otherwise(F.regexp_replace("_metadata.file_name", r"\.(gz|bz2|deflate|zst|lz4|snappy)$", ""))
 
-def _frame(names: list[str], rows: list[list[str | None]], columns: list[str]) -> pd.DataFrame:
-    frame = pd.DataFrame(rows, columns=columns, dtype=object) if rows else pd.DataFrame({c: pd.Series([], dtype=object) for c in columns})
-    frame.insert(0, "file_name", pd.Series(names, dtype=object))
-    return frame
 
+def list_files(spark: SparkSession, paths: str | Sequence[str]) -> DataFrame:
+    """(path, file_name, length, modified_us) of the files at ``paths``, without reading them."""
+    found = spark.read.format("binaryFile").load(paths if isinstance(paths, str) else list(paths))
+    return found.select("path", _file_name().alias("file_name"), "length", F.unix_micros("modificationTime").alias("modified_us"))
 
-def _parse_batches(columns: list[str], require_all: bool):
-    def parse(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            for name, body in zip(batch["file_name"], batch["body"]):
-                recs = parse_records(_decode(body), columns, require_all, name)
-                # Records are sent on as they are parsed, in bounded chunks.
-                while chunk := list(islice(recs, OUTPUT_CHUNK_ROWS)):
-                    yield _frame([name] * len(chunk), chunk, columns)
 
-    return parse
+def _exact(path: str) -> str:
+    """A path whose characters all stand for themselves."""
+    return re.sub(r"([\[\]{}*?\\])", r"\\\1", path)
 
 
-def _spread(files: DataFrame) -> DataFrame:
-    """Files dealt out over tasks, as one stored partition can hold many of them."""
-    tasks = int(files.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return files.select("file_name", "body").repartition(tasks, "file_name")
+def _by_header(spark: SparkSession, paths: str | Sequence[str]) -> dict[tuple[str | None, ...], list]:
+    """The files at ``paths`` by the names in their first record. Files without one are left out."""
+    files = list_files(spark, paths).orderBy("path").collect()
+    first = lambda f: spark.read.csv(_exact(f["path"]), header=False, **FORMAT).head(1)
+    with ThreadPool(8) as pool:
+        heads = pool.map(first, files)
+    groups: dict[tuple[str | None, ...], list] = {}
+    for file, head in zip(files, heads, strict=True):
+        if head:
+            groups.setdefault(tuple(head[0]), []).append(file)
+    return groups
 
 
-def parse_export_files(
-    files: DataFrame,
-    columns: Sequence[str] = tuple(spec.KEPT_COLUMNS),
-    require_all: bool = False,
-) -> DataFrame:
-    """One row per record of every file: file_name, then ``columns`` (strings) by header name.
+def _records(spark: SparkSession, header: tuple[str | None, ...], files: list, *more: str) -> DataFrame:
+    """The records after the header, with columns ``_c0``, ``_c1`` and so on.
 
-    ``files`` needs ``file_name`` and ``body`` (string, or binary that may be gzipped).
-    ``require_all`` fails the job when a file lacks one of ``columns``.
+    A column named in ``more`` gets the text of records that have fewer or more fields than the header.
     """
-    columns = list(columns)
-    schema = T.StructType(
-        [T.StructField("file_name", T.StringType(), True)] + [T.StructField(c, T.StringType(), True) for c in columns]
-    )
-    return _spread(files).mapInPandas(_parse_batches(columns, require_all), schema)
+    schema = T.StructType([T.StructField(c, T.StringType()) for c in (*(f"_c{i}" for i in range(len(header))), *more)])
+    unequal = {"columnNameOfCorruptRecord": c for c in more}
+    return spark.read.csv([_exact(f["path"]) for f in files], schema=schema, header=True, **unequal, **FORMAT)
 
 
-def read_export_paths(
-    spark: SparkSession,
-    paths: str | Sequence[str],
-    columns: Sequence[str] = tuple(spec.KEPT_COLUMNS),
-    require_all: bool = False,
-) -> DataFrame:
-    """Parse delimited files on storage (``.gz`` files are decompressed by the reader).
+def read_delimited(spark: SparkSession, paths: str | Sequence[str], columns: Sequence[str] = tuple(spec.KEPT_COLUMNS), require_all: bool = True) -> DataFrame:
+    """One row per record of every file: ``file_name``, then ``columns`` by header name, all strings.
 
-    Each file is read whole into one row, then parsed as in ``parse_export_files``.
+    An empty field is NULL, short records are filled up with NULL, and fields beyond the
+    header are dropped. With ``require_all`` a file that lacks one of ``columns`` is an error.
     """
-    return parse_export_files(export_files_at(spark, paths), columns, require_all)
-
-
-def export_files_at(spark: SparkSession, paths: str | Sequence[str]) -> DataFrame:
-    """Files on storage as (file_name, body) rows, one row per whole file (.gz decompressed)."""
-    raw = spark.read.format("text").option("wholetext", "true").load(paths if isinstance(paths, str) else list(paths))
-    return raw.select(export_name(F.col("_metadata.file_name")).alias("file_name"), F.col("value").alias("body"))
-
-
-def export_name(file_name):
-    """The export's own name: the stored file name without a compression suffix."""
-    return F.regexp_replace(file_name, r"\.(gz|bz2|deflate|zst|lz4|snappy)$", "")
-
-
-def read_delimited(spark: SparkSession, path: str | Sequence[str], sep: str = "\t") -> DataFrame:
-    """Spark's own reader for dumps that share one header: header row, quoted line breaks,
-    doubled quotes, every column a string (no type inference, so leading zeros survive)."""
-    return spark.read.csv(
-        path,
-        sep=sep,
-        header=True,
-        multiLine=True,
-        quote='"',
-        escape='"',
-        encoding="utf-8",
-        inferSchema=False,
+    parts = []
+    for header, files in _by_header(spark, paths).items():
+        # Lines that end in a carriage return and a line feed leave the former in their last field.
+        returns = (header[-1] or "").endswith("\r")
+        names = [(n or "").removesuffix("\r") if returns else n for n in header]
+        missing = [c for c in columns if c not in names]
+        if missing and require_all:
+            raise ValueError(f"{files[0]['path']} lacks the columns {missing}")
+        value = lambda i: F.nullif(F.regexp_replace(f"_c{i}", r"\r\z", "") if returns else F.col(f"_c{i}"), F.lit(""))
+        picked = [(value(names.index(c)) if c in names else F.lit(None).cast("string")).alias(c) for c in columns]
+        parts.append(_records(spark, header, files).select(_file_name().alias("file_name"), *picked))
+    if not parts:
+        return spark.createDataFrame([], ", ".join(f"`{c}` string" for c in ("file_name", *columns)))
+    return reduce(DataFrame.unionByName, parts)
+
+
+@F.pandas_udf(T.StringType())
+def _unzipped(bodies: pd.Series) -> pd.Series:
+    return bodies.map(lambda b: None if b is None else (gzip.decompress(b) if b[:2] == b"\x1f\x8b" else b).decode())
+
+
+def land_files(files: DataFrame, folder: str) -> None:
+    """Write the bodies in a table of (file_name, body) as one compressed file each; they may be gzipped already."""
+    body = _unzipped("body") if isinstance(files.schema["body"].dataType, T.BinaryType) else F.col("body")
+    files.select("file_name", body.alias("body")).write.mode("append").partitionBy(NAME_FOLDER).option("compression", "gzip").text(folder)
+
+
+def parse_export_files(files: DataFrame, columns: Sequence[str] = tuple(spec.KEPT_COLUMNS), require_all: bool = False) -> DataFrame:
+    """``read_delimited`` for files that are kept in a table of (file_name, body)."""
+    folder = f"{scratch_root(files.sparkSession)}/exports"
+    land_files(files, folder)
+    return read_delimited(files.sparkSession, folder, columns, require_all)
+
+
+def audit_files(spark: SparkSession, paths: str | Sequence[str], columns: Sequence[str] = tuple(spec.KEPT_COLUMNS)) -> DataFrame:
+    """Per file: header width, ``columns`` it lacks, records, short and long records
+    (fewer or more fields than the header) and records with a line break in a field."""
+    parts, known = [], []
+    for header, files in _by_header(spark, paths).items():
+        known += [(f["file_name"], len(header), sum(c not in header for c in columns)) for f in files]
+        records = _records(spark, header, files, "_text")
+        fields = F.regexp_count(F.regexp_replace("_text", r'"(?:[^"]|"")*"', ""), F.lit("\t")) + 1
+        broken = F.concat_ws("", *(f"_c{i}" for i in range(len(header)))).rlike(r"[\r\n]")
+        parts.append(records.select(_file_name().alias("file_name"), fields.alias("fields"), F.lit(len(header)).alias("width"), broken.alias("broken")))
+    files = spark.createDataFrame(known, "file_name string, header_columns int, missing_kept_columns int")
+    if not parts:
+        parts = [spark.createDataFrame([], "file_name string, fields int, width int, broken boolean")]
+    counts = reduce(DataFrame.unionByName, parts).groupBy("file_name").agg(
+        F.count(F.lit(1)).alias("records"),
+        F.count_if(F.col("fields") < F.col("width")).alias("short_records"),
+        F.count_if(F.col("fields") > F.col("width")).alias("long_records"),
+        F.count_if("broken").alias("multiline_records"),
     )
-
-
-AUDIT_SCHEMA = T.StructType(
-    [
-        T.StructField("file_name", T.StringType(), True),
-        T.StructField("header_columns", T.IntegerType(), True),
-        T.StructField("missing_kept_columns", T.IntegerType(), True),
-        T.StructField("records", T.LongType(), True),
-        T.StructField("short_records", T.LongType(), True),
-        T.StructField("long_records", T.LongType(), True),
-        T.StructField("multiline_records", T.LongType(), True),
-    ]
-)
-
-
-def _audit_file(name: str, text: str, columns: Sequence[str]) -> tuple:
-    reader = _records(text)
-    header = next(reader, None) or []
-    width = len(header)
-    records = short = long_ = multiline = 0
-    for fields in reader:
-        if not fields:
-            continue
-        records += 1
-        short += len(fields) < width
-        long_ += len(fields) > width
-        multiline += any("\n" in f or "\r" in f for f in fields)
-    missing = sum(1 for c in columns if c not in set(header))
-    return (name, width, missing, records, short, long_, multiline)
-
-
-def audit_export_files(files: DataFrame, columns: Sequence[str] = tuple(spec.KEPT_COLUMNS)) -> DataFrame:
-    """Per export file: header width, kept columns it lacks, records, short and long records
-    (fewer or more fields than the header) and records holding a quoted line break."""
-    columns = list(columns)
-
-    def audit(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            rows = [_audit_file(n, _decode(b), columns) for n, b in zip(batch["file_name"], batch["body"])]
-            yield pd.DataFrame(rows, columns=[f.name for f in AUDIT_SCHEMA.fields])
-
-    return _spread(files).mapInPandas(audit, AUDIT_SCHEMA)
+    return files.join(counts, "file_name", "left").fillna(0)

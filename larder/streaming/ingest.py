@@ -1,51 +1,57 @@
-"""Stream export files into bronze as they land.
-
-A file source picks up new files in a landing folder (``.gz`` files are decompressed
-by the reader), each file is read whole and parsed into records, every record of a
-micro-batch is stamped with that batch's instant, and the Parquet file sink appends
-the batch. The sink's own log and the checkpoint make the result exactly-once: a
-restarted stream resumes after the last committed batch, and readers of the output
-folder see only committed files.
+"""Stream export files into the bronze table that the batch jobs read, as they land.
+
+Each micro-batch becomes one committed load, which names the stream and the batch. After a
+crash Spark repeats the last batch; a load that was committed already is then left as it
+is, so every record gets into bronze exactly once.
 """
 
 from __future__ import annotations
 
+import datetime as dt
+import json
 from collections.abc import Sequence
 
-from pyspark.sql import SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from larder import spec
-from larder.sources.delimited import export_name, parse_export_files
+from larder.operators.incremental import stamp_ingest_time
+from larder.plans.jobs import silver_upsert_changed
+from larder.sources.delimited import read_delimited
+from larder.sources.lakehouse import LayerStore
+
+FILES = "path string, modificationTime timestamp, length long, content binary"
 
 
 def start_export_ingest(
     spark: SparkSession,
     landing: str,
-    bronze_path: str,
+    store: LayerStore,
     checkpoint: str,
     files_per_batch: int = 1,
     columns: Sequence[str] = tuple(spec.KEPT_COLUMNS),
     available_now: bool = True,
+    silver: bool = False,
 ) -> StreamingQuery:
     """Start the ingest stream; with ``available_now`` it stops once every landed file is in.
 
-    Each landed file is one export. Its name is taken from a ``file_name=<name>`` folder
-    when files were landed that way (as Spark's partitioned text writer does), else from
-    the file's own name without a compression suffix.
+    Each landed file is one export with its own header. Bronze also gets its ``file_name``.
+    With ``silver``, every batch then merges the products it touched into silver, as a
+    batch job would.
     """
-    reader = spark.readStream.format("text").option("wholetext", "true").option("maxFilesPerTrigger", files_per_batch)
-    raw = reader.load(landing)
-    if "file_name" in raw.columns:
-        # Named in the schema, a folder's name stays text even if it looks like a number.
-        raw = reader.schema("value string, file_name string").load(landing)
-    # Files landed by Spark's partitioned writer sit in `file_name=<export name>/` folders,
-    # which the source exposes as a column; otherwise the stored file name is used.
-    name = F.col("file_name") if "file_name" in raw.columns else export_name(F.col("_metadata.file_name"))
-    files = raw.select(name.alias("file_name"), F.col("value").alias("body"))
-    # In a streaming query current_timestamp() is the micro-batch's instant.
-    stamped = parse_export_files(files, columns).withColumn(spec.INGEST_TIME, F.current_timestamp())
-    writer = stamped.writeStream.format("parquet").option("checkpointLocation", checkpoint).option("path", bronze_path)
-    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
-    return writer.start()
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        # The checkpoint names its stream; a new checkpoint starts another one.
+        stream = json.loads(spark.read.text(f"{checkpoint}/metadata").first()[0])["id"]
+        name = f"{stream}/{batch_id}"
+        if name not in {c["batch"] for c in store.commits(spec.BRONZE)}:
+            rows = read_delimited(spark, [r["path"] for r in batch.collect()], columns, require_all=False)
+            at = dt.datetime.now(dt.timezone.utc)
+            store.write(spec.BRONZE, stamp_ingest_time(rows, at), "Append", load_stamp=at, batch=name)
+        if silver:
+            silver_upsert_changed(store)
+
+    # Only the files' paths travel through the stream.
+    files = spark.readStream.format("binaryFile").schema(FILES).option("maxFilesPerTrigger", files_per_batch).load(landing).select("path")
+    writer = files.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint)
+    return (writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")).start()

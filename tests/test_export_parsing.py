@@ -7,7 +7,7 @@ import io
 import pytest
 
 from larder import spec
-from larder.sources.delimited import parse_export_files, parse_records
+from larder.sources.delimited import audit_files, land_files, parse_export_files, read_delimited
 from larder.sources.staging import stage_parquet
 
 COLS = ["code", "product_name", "brands"]
@@ -45,9 +45,18 @@ def test_gzipped_bodies(spark):
     assert got == sorted(brute_force(FILE_A, COLS), key=str)
 
 
-def test_missing_column_fails_when_required():
+def test_missing_column_fails_when_required(spark):
+    files = spark.createDataFrame([("a.tsv", "code\tbrands\n1\tx\n")], "file_name string, body string")
     with pytest.raises(ValueError):
-        parse_records("code\tbrands\n1\tx\n", COLS, require_all=True)
+        parse_export_files(files, COLS, require_all=True)
+    assert [tuple(r) for r in parse_export_files(files, COLS).collect()] == [("a.tsv", "1", None, "x")]
+
+
+def test_file_names_and_line_ends_survive(spark):
+    # Made-up names with characters that paths escape, and one file with Windows line ends.
+    files = {"a+b c%20=ü.tsv": "code\tbrands\n1\tx\n", "[w]{i}n*.tsv": 'brands\tcode\r\n"a\r\nb"\t2\r\nc\t\r\n', "none.tsv": "code\n"}
+    got = parse_export_files(spark.createDataFrame(list(files.items()), "file_name string, body string"), ["code", "brands"]).collect()
+    assert sorted(map(str, map(tuple, got))) == sorted(map(str, [("a+b c%20=ü.tsv", "1", "x"), ("[w]{i}n*.tsv", "2", "a\r\nb"), ("[w]{i}n*.tsv", None, "c")]))
 
 
 def test_given_export_files_parse_like_brute_force(spark, data_dir):
@@ -69,20 +78,17 @@ def test_stage_is_reused_until_refresh(spark, root):
 
 
 def test_files_on_storage_plain_and_gzipped(spark, root, tmp_path):
-    from larder.sources.delimited import read_export_paths
-
     (tmp_path / "a.tsv").write_text(FILE_A, encoding="utf-8")
     (tmp_path / "b.tsv.gz").write_bytes(gzip.compress(FILE_B.encode("utf-8")))
-    got = sorted((tuple(r) for r in read_export_paths(spark, str(tmp_path), COLS).collect()), key=str)
+    got = sorted((tuple(r) for r in read_delimited(spark, str(tmp_path), COLS).collect()), key=str)
     expected = [("a.tsv",) + r for r in brute_force(FILE_A, COLS)] + [("b.tsv",) + r for r in brute_force(FILE_B, COLS)]
     assert got == sorted(expected, key=str)
 
 
-def test_audit_counts_like_brute_force(spark, data_dir):
-    from larder.sources.delimited import audit_export_files
-
+def test_audit_counts_like_brute_force(spark, data_dir, root):
     files = spark.read.parquet(f"{data_dir}/sf0.1/export_files.parquet")
-    got = {r.file_name: r for r in audit_export_files(files).collect()}
+    land_files(files, root)
+    got = {r.file_name: r for r in audit_files(spark, root).collect()}
     for f in files.collect():
         rows = list(csv.reader(io.StringIO(f.body, newline=""), delimiter="\t"))
         header, body = rows[0], [r for r in rows[1:] if r]
@@ -95,11 +101,9 @@ def test_audit_counts_like_brute_force(spark, data_dir):
 
 
 def test_uniform_dump_with_sparks_reader(spark, tmp_path):
-    from larder.sources.delimited import read_delimited
-
     # A made-up dump: leading zeros, a quoted line break with doubled quotes, a short and a long record.
     text = 'code\tproduct_name\tbrands\n007\t"two\nlines ""q"""\tAcme\n008\tshort\n009\tlong\tB\textra\n'
     path = tmp_path / "dump.tsv.gz"
     path.write_bytes(gzip.compress(text.encode("utf-8")))
-    got = sorted(tuple(r) for r in read_delimited(spark, str(path)).collect())
+    got = sorted(tuple(r)[1:] for r in read_delimited(spark, str(path), COLS).collect())
     assert got == [("007", 'two\nlines "q"', "Acme"), ("008", "short", None), ("009", "long", "B")]

@@ -97,6 +97,14 @@ def test_stored_files_are_parsed_by_several_tasks(spark):
     assert parse_export_files(files).selectExpr("spark_partition_id() p").distinct().count() > 1
 
 
+def test_dump_files_with_different_column_orders(spark, store, tmp_path):
+    (tmp_path / "a.tsv").write_text(export(product("11", 100, "\ue00d left\rright")))
+    with gzip.open(tmp_path / "b.tsv.gz", "wt") as f:
+        f.write(export(product("22", 200, "Rye bread"), columns=COLUMNS[::-1]))
+    jobs.load_dump(store, str(tmp_path), DAY)
+    assert {r.code: (r.last_modified_t, r.product_name) for r in store.read_snapshot(spec.SILVER).collect()} == {"11": (100, "\ue00d left\rright"), "22": (200, "Rye bread")}
+
+
 def test_one_dump_from_storage(spark, store, tmp_path):
     with gzip.open(tmp_path / "dump.tsv.gz", "wt") as f:
         f.write(export(product("0011", 100), product("22", 200), columns=COLUMNS[::-1]))

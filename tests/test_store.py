@@ -77,19 +77,20 @@ def test_history_and_audit_account_for_every_load(spark, root):
 def test_pipeline_from_files_on_storage(spark, root, data_dir, tmp_path):
     import gzip
 
-    from larder.sources.delimited import export_files_at
-
     files = spark.read.parquet(f"{data_dir}/sf0.01/export_files.parquet").collect()
     for f in files:
         (tmp_path / (f.file_name + ".gz")).write_bytes(gzip.compress(f.body.encode("utf-8")))
     store = LayerStore(spark, root)
-    gold = {r.table_name: r.rows for r in jobs.run_pipeline(store, export_files_at(spark, str(tmp_path)), at=dt.datetime(2026, 8, 1)).collect()}
+    gold = {r.table_name: r.rows for r in jobs.run_from_dump(store, str(tmp_path), at=dt.datetime(2026, 8, 1)).collect()}
     assert set(gold) == set(jobs.GOLD_TABLES) and all(v > 0 for v in gold.values())
     # Rerunning with the same files stages nothing new, appends nothing and keeps silver.
     before = sorted(map(str, store.read_snapshot(spec.SILVER).collect()))
-    load, _ = jobs.run_from_export_files(store, export_files_at(spark, str(tmp_path)), at=dt.datetime(2026, 8, 2))
-    assert load.version is None and load.appended == 0
+    run = jobs.load_dump(store, str(tmp_path), at=dt.datetime(2026, 8, 2))
+    assert not run.restaged and run.load.version is None and run.load.appended == 0
     assert sorted(map(str, store.read_snapshot(spec.SILVER).collect())) == before
+    # Changed files are noticed.
+    (tmp_path / (files[0].file_name + ".gz")).write_bytes(gzip.compress((files[0].body + "\n").encode("utf-8")))
+    assert jobs.load_dump(store, str(tmp_path)).restaged
 
 
 def test_incremental_merge_equals_a_full_rebuild_even_with_backfills(spark, root):

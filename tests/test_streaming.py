@@ -19,20 +19,24 @@ def rows_of(df):
 
 def test_export_ingest_resumes_without_repeats(spark, root, data_dir, tmp_path):
     files = spark.read.parquet(f"{data_dir}/sf0.1/export_files.parquet").orderBy("file_id").collect()
-    landing, out, ckpt = tmp_path / "landing", f"{root}/bronze", f"{root}/ckpt"
+    landing, ckpt, store = tmp_path / "landing", f"{root}/ckpt", LayerStore(spark, f"{root}/tables")
     landing.mkdir()
     for i, f in enumerate(files):
         if i % 2:
             (landing / (f.file_name + ".gz")).write_bytes(gzip.compress(f.body.encode("utf-8")))
         else:
             (landing / f.file_name).write_text(f.body, encoding="utf-8")
-        start_export_ingest(spark, str(landing), out, ckpt).awaitTermination()
-    # A restart with nothing new lands nothing.
-    start_export_ingest(spark, str(landing), out, ckpt).awaitTermination()
-    got = spark.read.parquet(out)
+        start_export_ingest(spark, str(landing), store, ckpt, silver=True).awaitTermination()
+    # After a crash the last batch runs again: its commit in the checkpoint is missing then.
+    last = max((tmp_path / root.removeprefix("file:") / "ckpt/commits").glob("[0-9]*"), key=lambda p: int(p.name))
+    last.unlink()
+    last.with_name(f".{last.name}.crc").unlink(missing_ok=True)
+    start_export_ingest(spark, str(landing), store, ckpt, silver=True).awaitTermination()
+    got = store.read_appended(spec.BRONZE)
     want = parse_export_files(spark.createDataFrame([(f.file_name, f.body) for f in files], "file_name string, body string"))
     assert rows_of(got.drop(spec.INGEST_TIME)) == rows_of(want)
     assert got.select("file_name", spec.INGEST_TIME).distinct().count() == len(files)
+    assert rows_of(store.read_snapshot(spec.SILVER, spec.SILVER_SCHEMA)) == rows_of(silver_rows(want))
 
 
 def _waves(spark, data_dir):
