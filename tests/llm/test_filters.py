@@ -2,6 +2,7 @@
 
 import os
 import re
+import time
 from collections import Counter
 
 import numpy as np
@@ -83,3 +84,31 @@ def test_url_parts_and_rules(spark):
     assert found[5] == found[6] == ("", "", None, "allow")
     assert found[7][:2] == ("b:", "//c/d")
     assert found[8][2:] == (None, "block") and found[9][1:] == ("/books\n2", None, "allow")
+
+
+def test_url_scores_equal_a_plain_sum(spark):
+    from pyspark.sql import Observation
+
+    # A session that has observed a query must not keep the classifier from running.
+    seen = Observation("rows")
+    spark.range(3).observe(seen, F.count(F.lit(1)).alias("n")).collect()
+    assert seen.get["n"] == 3
+    model = url_filter.fit_url_model(spark)
+    # Made-up addresses, one of them very long and one repeated.
+    urls = ["http://poker-night.example.org/bonus", "http://poker-night.example.org/bonus", "https://Library.example/books/ü", "x://y", "http://long.example/" + "path" * 20_000]
+    pages = spark.createDataFrame([(i, u, 0.5) for i, u in enumerate(urls)], "page_id long, url string, score double")
+    start = time.monotonic()
+    rows = url_filter.judge_urls(pages, [], [], model).orderBy("page_id").collect()
+    assert time.monotonic() - start < 10
+    grams = [(sign, text[i : i + n]) for r in rows[:4] for sign, text in (("h", f".{r.host}."), ("p", r.path)) for n in url_filter.SIZES for i in range(len(text) - n + 1)]
+    table = spark.createDataFrame([(g[0], *[g[1][k : k + 1] or None for k in range(5)]) for g in set(grams)], "s string, a string, b string, c string, d string, e string")
+    bucket = {}
+    for n in url_filter.SIZES:
+        hashed = F.pmod(F.xxhash64("s", *"abcde"[:n]), F.lit(len(model.weights))).alias("at")
+        exact = table.filter(f"{'abcde'[n - 1]} is not null" + (f" and {'abcde'[n]} is null" if n < 5 else ""))
+        bucket.update({(r.s, "".join(r[c] for c in "abcde"[:n])): r["at"] for r in exact.select("*", hashed).collect()})
+    for r in rows[:4]:
+        own = {bucket[sign, text[i : i + n]] for sign, text in (("h", f".{r.host}."), ("p", r.path)) for n in url_filter.SIZES for i in range(len(text) - n + 1)}
+        assert abs(r.score - 1 / (1 + np.exp(-model.intercept - sum(model.weights[b] for b in own)))) < 1e-4
+    assert rows[0].score == rows[1].score > 0.6 > rows[2].score
+    assert url_filter.judge_urls(pages.limit(0), [], [], model).count() == 0
