@@ -10,7 +10,6 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 
 from larder.llm import fingerprints, jaccard_join, language, packing, piece_encoding, quality_model, quality_rules, substring_dedup, token_alignment, token_store, toxicity, url_filter
-from larder.llm.stored import stored
 from larder.sources.lakehouse import scratch_root
 
 
@@ -84,4 +83,4 @@ def document_languages(spark: SparkSession, folder: str) -> DataFrame:
 def aligned_tokenizers(spark: SparkSession, folder: str) -> DataFrame:
     """How the tokens of two tokenizers group over the same bytes of every document, and how usual its pairs are."""
     definition, model = tokenizer_file("byte_bpe_50k.json").decode(), tokenizer_file("piece_bpe_32k.model")
-    return token_alignment.alignment_digests(stored(token_alignment.align_tokens(_table(spark, folder, "documents"), definition, model)))
+    return token_alignment.alignment_digests(_table(spark, folder, "documents"), definition, model)

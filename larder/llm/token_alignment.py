@@ -23,10 +23,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from larder.llm.piece_encoding import SPACE, PieceEncoder
+from larder.llm.stored import stored
 from larder.llm.word_ids import byte_level_bytes, byte_level_words
 
-#: Documents handed on at a time, so that their lists of ids stay small.
-STEP = 512
+#: Documents aligned at a time, so that the ends of their tokens fit into a processor's cache.
+STEP = 128
 
 
 def shared_ends(a: np.ndarray, b: np.ndarray, texts: np.ndarray) -> np.ndarray:
@@ -49,7 +50,9 @@ def shared_ends(a: np.ndarray, b: np.ndarray, texts: np.ndarray) -> np.ndarray:
         before = _nearest(a, b, middle[~inner], "right", 1)
         left = before > low[~inner]
         found += after[inner] - 1, before[left] - 1
-        low, high = np.concatenate((low[inner], after[inner], low[~inner][left])), np.concatenate((after[inner], high[inner], before[left]))
+        # Both halves side by side, as ascending places are looked up faster.
+        halves = (np.column_stack(x).ravel() for x in ((low[inner], after[inner]), (after[inner], high[inner])))
+        low, high = (np.append(*x) for x in zip(halves, (low[~inner][left], before[left]), strict=True))
     return np.sort(np.concatenate(found))
 
 
@@ -75,116 +78,115 @@ def _lists(flat: np.ndarray, sizes: np.ndarray) -> pa.Array:
     return pa.ListArray.from_arrays(pa.array(np.append(0, np.cumsum(sizes)), pa.int32()), pa.array(flat, pa.int32()))
 
 
-def align_tokens(docs: DataFrame, definition: str, model: bytes) -> DataFrame:
-    """(doc_id, a_ids, b_ids, a_sizes, b_sizes) for each row: the ids of both tokenizers and the tokens in each group.
+class _Aligner:
+    """Aligns the texts of Arrow columns; made by the driver, used by tasks."""
 
-    ``definition`` is the JSON text of a byte-level ``tokenizers`` file and ``model`` a
-    serialised SentencePiece model that puts a space before each text; the first one gets
-    that space too. Names of special tokens in a text are plain text. A text has no tokens
-    if it is NULL or empty, or if a tokenizer does not give back its bytes. Repeated rows
-    are aligned each, and other columns are not carried along.
-    """
-    plain = json.dumps(json.loads(definition) | {"added_tokens": []})
+    def __init__(self, definition: str, model: bytes):
+        # Without its special tokens, the vocabulary takes their names in a text as plain text.
+        self.definition, self.model = json.dumps(json.loads(definition) | {"added_tokens": []}), model
+        library = PieceEncoder(model).full
+        pieces = [bytes([int(p[3:5], 16)]) if library.is_byte(i) else p.replace(SPACE, " ").encode() for i, p in enumerate(map(library.id_to_piece, range(library.get_piece_size())))]
+        self.entries = [pa.array(x, pa.large_binary()) for x in (byte_level_bytes(self.definition), pieces)]
 
-    def align(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        words, pieces = byte_level_words(plain), PieceEncoder(model)
-        library = pieces.full
-        entries = (
-            byte_level_bytes(plain),
-            [bytes([int(p[3:5], 16)]) if library.is_byte(i) else p.replace(SPACE, " ").encode() for i, p in enumerate(map(library.id_to_piece, range(library.get_piece_size())))],
-        )
-        tables = [pa.array(e, pa.large_binary()) for e in entries]
-        widths = [np.array([len(x) for x in e]) for e in entries]
+    def parts(self, batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
+        """For some rows (doc_id, text) at a time: the ids, flat and by text, the ends of groups in both, and the groups by text."""
+        words, pieces = byte_level_words(self.definition), PieceEncoder(self.model)
+        widths = [pc.binary_length(x).to_numpy() for x in self.entries]
         none = np.zeros(0, dtype=np.uint32)
         for batch in batches:
             texts = pc.fill_null(batch.column(1).cast(pa.large_string()), "")
             spaced = pc.binary_join_element_wise(pa.scalar(" ", texts.type), texts, pa.scalar("", texts.type))
-            both = zip(words.encode(spaced), pieces.ids(texts), strict=True)
+            # One after the other, as encoding takes far more memory than the ids.
+            a_ids = list(words.encode(spaced))
+            both = zip(a_ids, pieces.ids(texts), strict=True)
             for first in range(0, batch.num_rows, STEP):
                 part = texts.slice(first, STEP).to_pylist()
                 ids = [next(both) for _ in part]
                 for i, text in enumerate(part):
                     data = f" {text}".encode()
-                    if not text or any(_joined(t, x) != data for t, x in zip(tables, ids[i], strict=True)):
+                    if not text or any(_joined(t, x) != data for t, x in zip(self.entries, ids[i], strict=True)):
                         ids[i] = none, none
-                columns = [batch.column(0).slice(first, STEP)]
                 flat = [np.concatenate(x) for x in zip(*ids, strict=True)]
                 counts = [np.array([len(x) for x in side]) for side in zip(*ids, strict=True)]
-                columns += map(_lists, flat, counts)
                 ends = [np.cumsum(w[x]) for w, x in zip(widths, flat, strict=True)]
                 texts_end = np.cumsum(counts[0])
                 cuts = shared_ends(*ends, texts_end[counts[0] > 0] - 1)
                 groups = np.diff(np.searchsorted(cuts, texts_end), prepend=0)
-                for side in (cuts, np.searchsorted(ends[1], ends[0][cuts])):
-                    columns.append(_lists(np.diff(side, prepend=-1), groups))
-                yield pa.RecordBatch.from_arrays(columns, ["doc_id", "a_ids", "b_ids", "a_sizes", "b_sizes"])
+                yield batch.column(0).slice(first, STEP), flat, counts, (cuts, np.searchsorted(ends[1], ends[0][cuts])), groups
 
-    return docs.select("doc_id", "text").mapInArrow(align, "doc_id long, a_ids array<int>, b_ids array<int>, a_sizes array<int>, b_sizes array<int>")
 
+def align_tokens(docs: DataFrame, definition: str, model: bytes) -> DataFrame:
+    """(doc_id, a_ids, b_ids, a_sizes, b_sizes) for each row: the ids of both tokenizers and the tokens in each group.
+
+    ``definition`` is the JSON text of a byte-level ``tokenizers`` file and ``model`` a
+    serialised SentencePiece model that puts a space before each text; the first one gets
+    that space too. Names of special tokens in a text are plain text. A text has no tokens
+    if it is NULL or empty, or if a tokenizer does not give back its bytes. Repeated rows
+    are aligned each, and other columns are not carried along.
+    """
+    aligner = _Aligner(definition, model)
 
-class _Rows:
-    """The lists of a batch as flat arrays, with the place of each row's first item."""
+    def align(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for doc, flat, counts, cuts, groups in aligner.parts(batches):
+            sizes = (_lists(np.diff(side, prepend=-1), groups) for side in cuts)
+            yield pa.RecordBatch.from_arrays([doc, *map(_lists, flat, counts), *sizes], ["doc_id", "a_ids", "b_ids", "a_sizes", "b_sizes"])
 
-    def __init__(self, batch: pa.RecordBatch):
-        for name in ("a_ids", "b_ids", "a_sizes", "b_sizes"):
-            column = batch.column(name)
-            setattr(self, name, column.flatten().to_numpy(zero_copy_only=False).astype(np.int64))
-            setattr(self, name + "_at", np.concatenate(([0], np.cumsum(pc.list_value_length(column).to_numpy(zero_copy_only=False)))))
-        self.links = self.a_ids[np.cumsum(self.a_sizes) - 1] << 32 | self.b_ids[np.cumsum(self.b_sizes) - 1]
+    return docs.select("doc_id", "text").mapInArrow(align, "doc_id long, a_ids array<int>, b_ids array<int>, a_sizes array<int>, b_sizes array<int>")
 
 
-def count_links(aligned: DataFrame) -> DataFrame:
-    """(a_id, b_id, links): how often each two tokens end together in the rows of ``align_tokens``."""
+def count_links(linked: DataFrame) -> DataFrame:
+    """(pair, links): how often each pair of tokens ends together, from the packed pairs in ``_links``."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            pairs, times = np.unique(_Rows(batch).links, return_counts=True)
-            yield pa.RecordBatch.from_arrays([pa.array(pairs >> 32), pa.array(pairs & 0xFFFFFFFF), pa.array(times, pa.int64())], ["a_id", "b_id", "links"])
+            pairs, times = np.unique(np.frombuffer(b"".join(batch.column(0).to_pylist()), dtype="<u8"), return_counts=True)
+            yield pa.RecordBatch.from_arrays([pa.array(pairs.astype(np.int64)), pa.array(times, pa.int64())], ["pair", "links"])
 
-    return aligned.mapInArrow(count, "a_id long, b_id long, links long").groupBy("a_id", "b_id").agg(F.sum("links").alias("links"))
+    return linked.select("_links").mapInArrow(count, "pair long, links long").groupBy("pair").agg(F.sum("links").alias("links"))
 
 
-def alignment_digests(aligned: DataFrame) -> DataFrame:
-    """Figures of each row of ``align_tokens``, which should be a written table, as it is read twice.
+def alignment_digests(docs: DataFrame, definition: str, model: bytes) -> DataFrame:
+    """Figures of each row's alignment, as ``align_tokens`` makes it, and of how usual it is among all rows.
 
     (doc_id, n_a, n_b, n_groups, n_links, n_best, count_sum, groups_sha256): ``count_sum``
     adds up how often the linked pairs are linked in all rows; ``n_best`` counts the links whose
     second token has no more frequent partner. The digest is of the groups written as
     ``a1,a2|b1;a3|b2,b3``, and empty for a text without tokens.
     """
+    aligner, names = _Aligner(definition, model), ["doc_id", "n_a", "n_b", "n_groups", "groups_sha256", "_links"]
+    size_a, size_b = map(len, aligner.entries)
+
+    def link(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        # Every id of both sides, followed by what stands after it: inside a group, then at its end.
+        signs = pa.array([f"{i}{sign}" for size, ends in ((size_a, ",|"), (size_b, ",;")) for sign in ends for i in range(size)], pa.large_string())
+        for doc, (a, b), counts, (last_a, last_b), groups in aligner.parts(batches):
+            pairs = a[last_a].astype("<u8") * size_b + b[last_b]
+            order = np.empty(len(a) + len(b), dtype=np.int64)
+            shown_a, shown_b = a.astype(np.int64), b.astype(np.int64) + 2 * size_a
+            shown_a[last_a] += size_a
+            shown_b[last_b] += size_b
+            # Each group's tokens of the first kind stand before those of the second.
+            order[np.arange(len(a)) + np.repeat(np.append(0, last_b + 1)[:-1], np.diff(last_a, prepend=-1))] = shown_a
+            order[np.arange(len(b)) + np.repeat(last_a + 1, np.diff(last_b, prepend=-1))] = shown_b
+            ends, links = (np.append(0, np.cumsum(x)).tolist() for x in (counts[0] + counts[1], groups))
+            shas = [hashlib.sha256(_joined(signs, order[s:e])[:-1]).hexdigest() if e > s else "" for s, e in zip(ends, ends[1:], strict=False)]
+            packed = [pairs[s:e].tobytes() for s, e in zip(links, links[1:], strict=False)]
+            yield pa.RecordBatch.from_arrays([doc, *(pa.array(x, pa.int64()) for x in (*counts, groups)), pa.array(shas), pa.array(packed, pa.binary())], names)
+
+    linked = stored(docs.select("doc_id", "text").mapInArrow(link, "doc_id long, n_a long, n_b long, n_groups long, groups_sha256 string, _links binary"))
     # Bounded by the vocabularies, as the module's text explains.
-    counted = count_links(aligned).toArrow()
-    a, b, times = (counted.column(n).to_numpy() for n in ("a_id", "b_id", "links"))
-    order = np.lexsort((b, a))
-    most = np.zeros(int(b.max(initial=0)) + 1, dtype=np.int64)
-    np.maximum.at(most, b, times)
-    pairs, times, best = (a << 32 | b)[order], times[order], (times == most[b])[order]
-    top = int(max(a.max(initial=0), b.max(initial=0)))
-
-    def digest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        size, names = 0, pa.array([], pa.large_string())
+    counted = count_links(linked).toArrow().sort_by("pair")
+    pairs, times = (counted.column(n).to_numpy() for n in ("pair", "links"))
+    most = np.zeros(size_b, dtype=np.int64)
+    np.maximum.at(most, pairs % size_b, times)
+    best = (times == most[pairs % size_b]).astype(np.int64)
+
+    def weigh(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for first in range(0, batch.num_rows, STEP):
-                part = batch.slice(first, STEP)
-                rows = _Rows(part)
-                largest = int(max(rows.a_ids.max(initial=top), rows.b_ids.max(initial=top))) + 1
-                if largest > size:
-                    size = largest
-                    names = pa.array([f"{i}{sign}" for sign in ",|;" for i in range(size)], pa.large_string())
-                # Each group's A tokens stand before its B tokens; the last of each has a sign of its own.
-                last_a, last_b = np.cumsum(rows.a_sizes), np.cumsum(rows.b_sizes)
-                order = np.empty(len(rows.a_ids) + len(rows.b_ids), dtype=np.int64)
-                rows.a_ids[last_a - 1] += size
-                rows.b_ids[last_b - 1] += 2 * size
-                order[np.arange(len(rows.a_ids)) + np.repeat(last_b - rows.b_sizes, rows.a_sizes)] = rows.a_ids
-                order[np.arange(len(rows.b_ids)) + np.repeat(last_a, rows.b_sizes)] = rows.b_ids
-                ends = rows.a_ids_at + rows.b_ids_at
-                shas = [hashlib.sha256(_joined(names, order[s:e])[:-1]).hexdigest() if e > s else "" for s, e in zip(ends[:-1].tolist(), ends[1:].tolist(), strict=True)]
-                at = np.searchsorted(pairs, rows.links)
-                summed = [np.concatenate(([0], np.cumsum(v[at]))) for v in (best, times)]
-                n_a, n_b, n_groups = (np.diff(x) for x in (rows.a_ids_at, rows.b_ids_at, rows.a_sizes_at))
-                found = (n_a, n_b, n_groups, n_groups, *(np.diff(s[rows.a_sizes_at]) for s in summed))
-                yield pa.RecordBatch.from_arrays([part.column("doc_id"), *(pa.array(x, pa.int64()) for x in found), pa.array(shas, pa.string())], names_out)
-
-    names_out = ["doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups_sha256"]
-    return aligned.mapInArrow(digest, ", ".join(f"{n} long" for n in names_out[:-1]) + ", groups_sha256 string")
+            packed = batch.column("_links").to_pylist()
+            at = np.searchsorted(pairs, np.frombuffer(b"".join(packed), dtype="<u8").astype(np.int64))
+            ends = np.append(0, np.cumsum([len(x) // 8 for x in packed])).astype(np.int64)
+            sums = [pa.array(np.diff(np.append(0, np.cumsum(v[at]))[ends]), pa.int64()) for v in (best, times)]
+            yield pa.RecordBatch.from_arrays([*batch.columns[:4], batch.column(3), *sums, batch.column(4)], [*names[:4], "n_links", "n_best", "count_sum", names[4]])
+
+    return linked.mapInArrow(weigh, "doc_id long, n_a long, n_b long, n_groups long, n_links long, n_best long, count_sum long, groups_sha256 string")

@@ -10,7 +10,6 @@ from tokenizers import Tokenizer
 
 from larder.llm import token_alignment
 from larder.llm.queries import tokenizer_file
-from larder.llm.stored import stored
 
 
 def test_every_shared_end_is_found():
@@ -72,7 +71,8 @@ def test_alignment_equals_brute_force(spark, odd_docs, no_docs):
         text = ";".join(f"{','.join(map(str, x))}|{','.join(map(str, y))}" for x, y in groups)
         digest = hashlib.sha256(text.encode()).hexdigest() if groups else ""
         wanted[doc, len(a), len(b), len(groups), len(own), sum(links[p] == best[p[1]] for p in own), sum(links[p] for p in own), digest] += 1
-    aligned = stored(token_alignment.align_tokens(docs, definition, model))
-    assert Counter(tuple(r) for r in token_alignment.alignment_digests(aligned).collect()) == wanted
+    assert Counter(tuple(r) for r in token_alignment.alignment_digests(docs, definition, model).collect()) == wanted
     assert [sum(n == 0 for _, n, *_ in wanted) > 3, wanted[101, 0, 0, 0, 0, 0, 0, ""]] == [True, 1]
-    assert token_alignment.alignment_digests(stored(token_alignment.align_tokens(no_docs, definition, model))).count() == 0
+    lists = Counter((doc, *map(tuple, (a, b, (len(x) for x, _ in groups), (len(y) for _, y in groups)))) for doc, a, b, groups in found)
+    assert Counter((r.doc_id, *map(tuple, r[1:])) for r in token_alignment.align_tokens(docs, definition, model).collect()) == lists
+    assert token_alignment.alignment_digests(no_docs, definition, model).count() == 0
