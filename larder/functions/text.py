@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Mapping
+from collections.abc import Iterable, Mapping, Sequence
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -84,3 +84,11 @@ def keyed_sample_hit(key: str | Column, fraction: float, seed: int) -> Column:
     digest = F.md5(F.concat(F.lit(f"{seed}:"), _col(key)))
     bucket = F.conv(F.substring(digest, 1, 8), 16, 10).cast("long")
     return bucket < F.lit(float(fraction) * 4294967296.0)
+
+
+def row_fingerprint(columns: Sequence[str | Column]) -> Column:
+    """128 bits that are equal for rows with equal texts in all ``columns``, NULL equal to NULL."""
+    texts = [(F.col(c) if isinstance(c, str) else c).cast("string") for c in columns]
+    # Each text follows its length, so that no two rows are written alike.
+    written = [F.coalesce(F.concat(F.octet_length(t).cast("string"), F.lit(":"), t), F.lit("-")) for t in texts]
+    return F.unhex(F.md5(F.concat(*written).cast("binary")))

@@ -13,17 +13,20 @@ the previous committed state readable and a rerun heals it:
 from __future__ import annotations
 
 import datetime as dt
-from collections.abc import Collection, Sequence
+import zlib
+from collections.abc import Callable, Collection, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from larder import spec
-from larder.operators.clean import conform_schema, select_columns
+from larder.functions.text import row_fingerprint
+from larder.operators.clean import cast_lenient, conform_schema, select_columns
 from larder.operators.gold import brand_nutrition_profile, grade_by_country, top_ingredients_by_grade
 from larder.operators.incremental import high_watermark_value, row_time, stamp_ingest_time
 from larder.operators.merge import merge_newest, upsert, upsert_metrics
+from larder.operators.sketches import column_profiles, drift
 from larder.plans.cleaning import TIE_COLUMNS, newest_silver_rows, silver_rows, valid_rows
 from larder.sources.delimited import list_files, parse_export_files, read_delimited
 from larder.sources.lakehouse import LayerStore, live_commits
@@ -119,24 +122,58 @@ def bronze_incremental_load(store: LayerStore, rows: DataFrame, at: dt.datetime
     return LoadResult(version, metrics["appended"], metrics["no_time"], metrics["at_or_below_mark"], mark)
 
 
+def derived_from_loads(store: LayerStore, table: str, derive: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """What ``derive`` makes of the rows of committed bronze, kept in ``table`` load by load.
+
+    Only loads that it does not hold yet are read. ``derive`` must give the same rows for
+    several loads at once as for each alone, or rows that can be combined.
+    """
+    fresh, held = _loads(store), set()
+    for c in store.commits(table):
+        # Left out are parts of a bronze table that was replaced, and loads that two jobs derived at once.
+        if fresh.issuperset(c["consumed"]):
+            fresh.difference_update(c["consumed"])
+            held.add(c["version"])
+    if fresh or not held:
+        held.add(store.write(table, derive(store.read_appended(spec.BRONZE, versions=fresh)), "Append", consumed=fresh))
+    return store.read_appended(table, versions=held)
+
+
 def bronze_backfill(store: LayerStore, rows: DataFrame, at: dt.datetime | None = None) -> int | None:
     """Append the rows that committed bronze lacks, whatever their time; the new version, or None.
 
     It recovers what the high-water mark skips: late revisions and rows without a time.
-    Rows are compared in all their columns as text, NULL equal to NULL. A missing row
+    Rows are compared in all their columns as text, NULL equal to NULL, by fingerprints that
+    are kept for each load, so old loads are not read again. A missing row
     that ``rows`` repeats is appended each time; a second run appends nothing.
     """
     at = load_instant(store.spark, at)
-    held = store.read_appended(spec.BRONZE).select(*[F.col(c).alias(f"_{c}") for c in rows.columns])
-    same = [F.col(c).eqNullSafe(F.col(f"_{c}")) for c in rows.columns]
+    prints = lambda df: df.select(row_fingerprint(rows.columns).alias("_print"))
+    # The table's name says which columns it compares.
+    table = f"bronze_fingerprints_{zlib.crc32(','.join(rows.columns).encode()):08x}"
+    held = derived_from_loads(store, table, lambda df: prints(df).distinct())
     obs = Observation("bronze_backfill")
-    missing = rows.join(held, same, "left_anti").observe(obs, F.count(F.lit(1)).alias("rows"), F.max(row_time(rows, spec.TIME)).alias("max_time"))
+    missing = rows.withColumn("_print", row_fingerprint(rows.columns)).join(held, "_print", "left_anti").drop("_print")
+    missing = missing.observe(obs, F.count(F.lit(1)).alias("rows"), F.max(row_time(rows, spec.TIME)).alias("max_time"))
     version = store.write(spec.BRONZE, _stamp(missing, at), "Append", "WRITE", at, commit=False)
     if not obs.get["rows"]:
         return None
     return store.commit(spec.BRONZE, version, "WRITE", "Append", at, max_time=obs.get["max_time"])
 
 
+def nutrient_drift(store: LayerStore) -> DataFrame:
+    """Median and 95th percentile of each nutrient per bronze load, and over all loads up to it.
+
+    Every load's profile is computed once and kept; loads that share a stamp count as one.
+    """
+    stamp = F.col(spec.INGEST_TIME).alias("load_stamp")
+    numbers = lambda df: cast_lenient(df, doubles=spec.NUTRIENTS, longs=()).select(stamp, *spec.NUTRIENTS)
+    profiles = derived_from_loads(store, "bronze_nutrient_profiles", lambda df: column_profiles(numbers(df), spec.NUTRIENTS, "load_stamp", "nutrient"))
+    stamps = sorted({c["stamp_us"] for c in live_commits(store.commits(spec.BRONZE)) if c["stamp_us"] is not None})
+    grid = store.spark.createDataFrame([(s, n) for s in stamps for n in spec.NUTRIENTS], "us long, nutrient string")
+    return drift(profiles, grid.select(F.timestamp_micros("us").alias("load_stamp"), "nutrient"), "load_stamp", "nutrient", {"median": 0.5, "p95": 0.95})
+
+
 def bronze_load(store: LayerStore, rows: DataFrame, at: dt.datetime | None = None) -> LoadResult:
     """First load when bronze has no commit yet, incremental load otherwise."""
     if not store.commits(spec.BRONZE):

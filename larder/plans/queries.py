@@ -385,6 +385,11 @@ def backfill_skipped_revisions(spark: SparkSession, folder: str, at: dt.datetime
     return st.read_version(spec.BRONZE, version) if version is not None else st.read_appended(spec.BRONZE).limit(0)
 
 
+def nutrient_drift_by_load(spark: SparkSession, folder: str) -> DataFrame:
+    """Each nutrient's median and 95th percentile per bronze load, and over all loads so far."""
+    return jobs.nutrient_drift(store(spark, folder))
+
+
 def watermark_skips(spark: SparkSession, folder: str) -> DataFrame:
     """How an incremental load treats every dump row: appended, no_time or at_or_below_mark."""
     mark = high_watermark_value(committed_bronze(spark, folder))
