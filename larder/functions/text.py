@@ -43,7 +43,7 @@ def grade_score(c: str | Column, scores: Mapping[str, int] = spec.GRADE_SCORES)
     return expr
 
 
-def clean_tags(c: str | Column, prefix_letters: int = spec.TAG_PREFIX_LETTERS) -> Column:
+def clean_tags(c: str | Column, prefix: str = spec.TAG_PREFIX) -> Column:
     """Split a comma-separated tag text into an array: each item loses its outer spaces,
     then one leading language prefix (lower-case ASCII letters and a colon).
 
@@ -55,7 +55,7 @@ def clean_tags(c: str | Column, prefix_letters: int = spec.TAG_PREFIX_LETTERS) -
     """
     text = F.regexp_replace(_col(c), r"(^|,) +", "$1")
     text = F.regexp_replace(text, r" +(,|\z)", "$1")
-    text = F.regexp_replace(text, rf"(^|,)[a-z]{{{prefix_letters}}}:", "$1")
+    text = F.regexp_replace(text, f"(^|,){prefix}", "$1")
     return F.split(text, ",", -1)
 
 

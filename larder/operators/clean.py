@@ -133,9 +133,9 @@ def normalize_enum(df: DataFrame, col: str = spec.GRADE, allowed: Iterable[str]
     return df.select(*[enum_value(c, allowed).alias(c) if c == col else F.col(c) for c in df.columns])
 
 
-def parse_tags(df: DataFrame, col: str = spec.TAGS, prefix_letters: int = spec.TAG_PREFIX_LETTERS) -> DataFrame:
+def parse_tags(df: DataFrame, col: str = spec.TAGS, prefix: str = spec.TAG_PREFIX) -> DataFrame:
     """Split a comma-separated tag text into an array without language prefixes (order and repeats kept)."""
-    return df.select(*[clean_tags(c, prefix_letters).alias(c) if c == col else F.col(c) for c in df.columns])
+    return df.select(*[clean_tags(c, prefix).alias(c) if c == col else F.col(c) for c in df.columns])
 
 
 def conform_schema(df: DataFrame, schema: T.StructType = spec.SILVER_SCHEMA) -> DataFrame:

@@ -75,8 +75,8 @@ GRADES = ["a", "b", "c", "d", "e"]
 # Grade scores used by the brand profile: a=1 (best) to e=5 (worst).
 GRADE_SCORES = {"a": 1, "b": 2, "c": 3, "d": 4, "e": 5}
 
-# A language prefix on an ingredient tag is this many lower-case ASCII letters and a colon.
-TAG_PREFIX_LETTERS = 2
+# A language prefix on an ingredient tag, such as "en:".
+TAG_PREFIX = "[a-z]{2}:"
 
 # Plausible nutrient bounds per 100 g, inclusive.
 NUTRIENT_BOUNDS = {n: (0.0, 100.0) for n in NUTRIENTS}
