@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import zlib
 from collections.abc import Iterator
+from itertools import islice
 
 import numpy as np
 import pyarrow as pa
@@ -38,7 +39,7 @@ class EliasFano:
         self.count, self.width, top = (int(x) for x in np.frombuffer(data[:24], dtype="<i8"))
         low = 24 + (self.count * self.width + 7) // 8
         high = low + ((top >> self.width) + self.count + 8) // 8
-        self.low = np.unpackbits(np.frombuffer(data[24:low], dtype=np.uint8), bitorder="little")[: self.count * self.width]
+        self.low = np.frombuffer(data[24:low], dtype=np.uint8)
         self.high = np.frombuffer(data[low:high], dtype=np.uint8)
         self.places = np.frombuffer(data[high:], dtype="<u4")
 
@@ -54,20 +55,24 @@ class EliasFano:
         head = np.array([len(values), width, top], dtype="<i8").tobytes()
         return head + b"".join(np.packbits(x, bitorder="little").tobytes() for x in (low, high)) + ones[::SAMPLE].astype("<u4").tobytes()
 
-    def _values(self, first: int, ones: np.ndarray) -> np.ndarray:
-        low = self.low[first * self.width : (first + len(ones)) * self.width].reshape(len(ones), self.width)
+    def stretch(self, number: int) -> np.ndarray:
+        """The values from one sampled place to the next, without unpacking any others."""
+        first, start = number * SAMPLE, int(self.places[number])
+        last = number + 1 == len(self.places)
+        ones = np.unpackbits(self.high[start // 8 : None if last else int(self.places[number + 1]) // 8 + 1], bitorder="little")
+        ones = np.flatnonzero(ones[start % 8 :])[: min(SAMPLE, self.count - first)] + start
+        # A stretch's low bits start at a whole byte, as it has a multiple of eight values.
+        low = np.unpackbits(self.low[first * self.width // 8 :][: SAMPLE * self.width // 8], bitorder="little")
+        low = low[: len(ones) * self.width].reshape(len(ones), self.width)
         return (ones - np.arange(first, first + len(ones)) << self.width) + low @ (1 << np.arange(self.width))
 
     def select(self, i: int) -> int:
-        """The value at place ``i``, read from one sampled stretch."""
-        start = int(self.places[i // SAMPLE]) // 8
-        end = int(self.places[i // SAMPLE + 1]) // 8 + 1 if i // SAMPLE + 1 < len(self.places) else len(self.high)
-        ones = np.flatnonzero(np.unpackbits(self.high[start:end], bitorder="little")) + 8 * start
-        ones = ones[ones >= self.places[i // SAMPLE]]
-        return int(self._values(i, ones[i % SAMPLE :][:1])[0])
+        """The value at place ``i``."""
+        return int(self.stretch(i // SAMPLE)[i % SAMPLE])
 
-    def all(self) -> np.ndarray:
-        return self._values(0, np.flatnonzero(np.unpackbits(self.high, bitorder="little")))
+    def stretches(self) -> Iterator[np.ndarray]:
+        """All values in order, some at a time."""
+        return map(self.stretch, range(len(self.places)))
 
 
 def write_tokens(docs: DataFrame, path: str, definition: str, end_id: int) -> None:
@@ -122,16 +127,18 @@ def read_tokens(spark: SparkSession, path: str, with_ids: bool = True) -> DataFr
         for batch in batches:
             for row in batch.to_pylist():
                 ids = np.frombuffer(row["ids"], dtype=f"<u{row['id_bytes']}").astype("<u4")
-                ends = EliasFano(row["ends"]).all()
-                starts = np.concatenate(([0], ends[:-1]))
-                parts = [ids[a:b] for a, b in zip(starts.tolist(), ends.tolist(), strict=True)]
-                columns = [pa.array([row["shard"]] * len(ends), pa.int64()), pa.array(row["doc_ids"], pa.int64()), pa.array(starts, pa.int64()), pa.array(ends - starts, pa.int64())]
-                columns.append(pa.array([zlib.crc32(p.tobytes()) for p in parts], pa.int64()))
-                names = ["shard", "doc_id", "start", "n_tokens", "ids_crc32"]
-                if with_ids:
-                    columns.append(pa.array([p.astype(np.int32) for p in parts], pa.list_(pa.int32())))
-                    names.append("ids")
-                yield pa.RecordBatch.from_arrays(columns, names)
+                docs_, start = iter(row["doc_ids"]), 0
+                for ends in EliasFano(row["ends"]).stretches():
+                    starts, own = np.concatenate(([start], ends[:-1])), list(islice(docs_, len(ends)))
+                    parts = [ids[a:b] for a, b in zip(starts.tolist(), ends.tolist(), strict=True)]
+                    columns = [pa.array([row["shard"]] * len(ends), pa.int64()), pa.array(own, pa.int64()), pa.array(starts, pa.int64()), pa.array(ends - starts, pa.int64())]
+                    columns.append(pa.array([zlib.crc32(p.tobytes()) for p in parts], pa.int64()))
+                    names = ["shard", "doc_id", "start", "n_tokens", "ids_crc32"]
+                    if with_ids:
+                        columns.append(pa.array([p.astype(np.int32) for p in parts], pa.list_(pa.int32())))
+                        names.append("ids")
+                    yield pa.RecordBatch.from_arrays(columns, names)
+                    start = int(ends[-1])
 
     kinds = "shard long, doc_id long, start long, n_tokens long, ids_crc32 long" + ", ids array<int>" * with_ids
     found = stored.drop("n_ids").mapInArrow(unpack, kinds).join(bases, "shard")

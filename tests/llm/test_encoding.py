@@ -108,7 +108,7 @@ def test_elias_fano_returns_every_value():
     for count, top in ((0, 1), (1, 0), (1, 10**9), (1000, 10), (3000, 10**8)):
         values = np.sort(pick.integers(0, top + 1, count))
         stored = token_store.EliasFano(token_store.EliasFano.encode(values))
-        assert stored.all().tolist() == values.tolist()
+        assert [v for part in stored.stretches() for v in part.tolist()] == values.tolist()
         assert [stored.select(i) for i in range(0, count, 7)] == values[::7].tolist()
 
 
