@@ -1,9 +1,13 @@
 """Near duplicates, repeated passages and fingerprints against brute force."""
 
 import hashlib
+import random
 import re
 from collections import Counter
 
+import numpy as np
+import pytest
+
 from larder.llm import fingerprints, jaccard_join, substring_dedup
 from larder.llm.components import components
 
@@ -57,7 +61,23 @@ def test_components_of_a_long_chain(spark):
     assert {r.root for r in components(edges).collect()} == {0}
 
 
-def test_repeated_passages_equal_brute_force(odd_docs, no_docs):
+def test_deep_nodes_of_a_suffix_tree():
+    pick = random.Random(8)
+    # Few different words, so that suffixes agree often and at every depth.
+    segments = [np.array([pick.randrange(2) for _ in range(pick.randrange(7, 40))], dtype=np.uint64) for _ in range(60)]
+    suffixes = [tuple(s[i : i + 7].tolist()) for s in segments for i in range(len(s) - 6)]
+    nodes = substring_dedup.deep_nodes(segments, 7).tolist()
+    assert len(nodes) == len(suffixes) and len(set(zip(nodes, suffixes, strict=True))) == len(set(nodes)) == len(set(suffixes))
+    assert [s for _, s in sorted(zip(nodes, suffixes, strict=True))] == sorted(suffixes)
+
+
+@pytest.mark.parametrize("crowded", [substring_dedup.CROWDED, 1])
+def test_repeated_passages_equal_brute_force(spark, odd_docs, no_docs, monkeypatch, crowded):
+    # With a low limit, every prefix is lengthened, as else only very common ones are.
+    monkeypatch.setattr(substring_dedup, "CROWDED", crowded)
+    # Made-up texts that repeat themselves, so that a standing prefix occurs many times in a row.
+    drone = [(100 + n, " ".join(["la"] * (70 + 90 * n) + [f"end{n}"] + ["do re mi fa so la ti"] * 20), None, None, None, None) for n in range(3)]
+    odd_docs = odd_docs.unionByName(spark.createDataFrame(drone, odd_docs.schema))
     rows, first, wanted = odd_docs.collect(), {}, Counter()
     words = [WORD.findall(r.text or "") for r in rows]
     for row, own in zip(rows, words, strict=True):
@@ -75,6 +95,11 @@ def test_repeated_passages_equal_brute_force(odd_docs, no_docs):
     assert sum(n for _, _, n, _ in wanted) > 150
     assert substring_dedup.drop_repeats(no_docs).count() == 0
     assert Counter(substring_dedup.drop_repeats(odd_docs).columns) == Counter([*odd_docs.columns, "n_removed"])
+    clashing = odd_docs.withColumnsRenamed({"lang": "_row", "source": "_starts"})
+    kept = substring_dedup.drop_repeats(clashing, counts=False)
+    assert kept.columns == clashing.columns
+    own = lambda df: Counter(tuple(r) for r in df.drop("text").collect())
+    assert own(kept) == own(clashing)
 
 
 def test_fingerprints_meet_the_winnowing_guarantee(odd_docs, no_docs):
