@@ -24,6 +24,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from larder.llm.columns import free_name
 from larder.llm.components import components
 from larder.llm.word_hashes import run_hashes, word_hashes
 from larder.llm.stored import stored
@@ -262,5 +263,6 @@ def keep_one_of_each(docs: DataFrame, **settings) -> DataFrame:
     found = similar_documents(docs, **settings)
     lone = F.when(F.col("class_id").isNull() | (F.col("n_links") == 0), F.col("row_key"))
     best = found.groupBy("class_id", lone.alias("_lone")).agg(F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "row_key")).alias("_best"))
-    keys = best.select(F.col("_best.row_key").alias("_row")).distinct()
-    return docs.withColumn("_row", F.xxhash64("doc_id", "text")).join(keys, "_row").dropDuplicates(["_row"]).drop("_row")
+    row = free_name(docs, "_row")
+    keys = best.select(F.col("_best.row_key").alias(row)).distinct()
+    return docs.withColumn(row, F.xxhash64("doc_id", "text")).join(keys, row).dropDuplicates([row]).drop(row)

@@ -14,6 +14,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from larder.llm.columns import free_name
 from larder.llm.text_stats import document_statistics
 from larder.llm.stored import stored
 
@@ -105,7 +106,8 @@ def judge_quality(docs: DataFrame, cutoff: float = 50.0, kept_share: float = 0.7
 
 def keep_good(docs: DataFrame, **settings) -> DataFrame:
     """The documents that ``judge_quality`` keeps, with all their columns."""
-    content = docs.withColumn("_content", F.xxhash64("text", "lang", "source"))
+    key = free_name(docs, "_content")
+    content = docs.withColumn(key, F.xxhash64("text", "lang", "source"))
     out = judge_quality(docs, **settings).filter("not kept").select(F.col("content").alias("_content"), F.col("doc_id").alias("_id")).distinct()
-    same = (content["_content"] == out["_content"]) & content["doc_id"].eqNullSafe(out["_id"])
-    return content.join(out, same, "left_anti").drop("_content")
+    same = (content[key] == out["_content"]) & content["doc_id"].eqNullSafe(out["_id"])
+    return content.join(out, same, "left_anti").drop(key)

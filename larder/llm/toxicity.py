@@ -118,6 +118,13 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel, threshold: float = 0.5
     return scored.withColumn("predicted", (F.col("score") >= threshold).cast("int"))
 
 
+def keep_harmless(docs: DataFrame, model: ToxicityModel) -> DataFrame:
+    """The documents that the model does not find toxic, with all their columns, whatever these are called."""
+    others = F.struct(*(c for c in docs.columns if c != "text")).alias("_others")
+    kept = score_toxicity(docs.select("text", others), model).filter("predicted = 0")
+    return kept.select(*(F.col("text") if c == "text" else F.col("_others")[c].alias(c) for c in docs.columns))
+
+
 def toxicity_verdicts(docs: DataFrame, labels: DataFrame) -> DataFrame:
     """(doc_id, held_out, score, predicted) for every document."""
     scored = score_toxicity(docs.select("doc_id", "text"), fit_toxicity(docs, labels))
