@@ -25,7 +25,7 @@ def good_documents(spark: SparkSession, docs: DataFrame, folder: str) -> DataFra
 def harmless_documents(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Without the documents that the classifier, trained on the folder's labels, finds toxic."""
     model = toxicity.fit_toxicity(docs, spark.read.parquet(f"{folder}/labels.parquet"))
-    return toxicity.score_toxicity(docs, model).filter("predicted = 0").select(docs.columns)
+    return toxicity.keep_harmless(docs, model)
 
 
 def distinct_documents(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -35,7 +35,7 @@ def distinct_documents(spark: SparkSession, docs: DataFrame, folder: str) -> Dat
 
 def new_passages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Texts without the passages of 50 words or more that an earlier document holds."""
-    return substring_dedup.drop_repeats(docs).withColumn("n_chars", F.length("text").cast("long")).select(docs.columns)
+    return substring_dedup.drop_repeats(docs, counts=False).withColumn("n_chars", F.length("text").cast("long"))
 
 
 def packed_sequences(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
