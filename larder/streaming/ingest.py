@@ -19,6 +19,7 @@ from larder.operators.incremental import stamp_ingest_time
 from larder.plans.jobs import silver_upsert_changed
 from larder.sources.delimited import read_delimited
 from larder.sources.lakehouse import LayerStore
+from larder.streaming import batch_limit
 
 FILES = "path string, modificationTime timestamp, length long, content binary"
 
@@ -28,7 +29,7 @@ def start_export_ingest(
     landing: str,
     store: LayerStore,
     checkpoint: str,
-    files_per_batch: int = 1,
+    files_per_batch: int | None = None,
     columns: Sequence[str] = tuple(spec.KEPT_COLUMNS),
     available_now: bool = True,
     silver: bool = False,
@@ -52,6 +53,6 @@ def start_export_ingest(
             silver_upsert_changed(store)
 
     # Only the files' paths travel through the stream.
-    files = spark.readStream.format("binaryFile").schema(FILES).option("maxFilesPerTrigger", files_per_batch).load(landing).select("path")
+    files = spark.readStream.format("binaryFile").schema(FILES).options(**batch_limit(files_per_batch)).load(landing).select("path")
     writer = files.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint)
     return (writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")).start()

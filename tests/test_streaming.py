@@ -39,6 +39,15 @@ def test_export_ingest_resumes_without_repeats(spark, root, data_dir, tmp_path):
     assert rows_of(store.read_snapshot(spec.SILVER, spec.SILVER_SCHEMA)) == rows_of(silver_rows(want))
 
 
+def test_small_files_that_wait_together_become_one_load(spark, root, tmp_path):
+    for i in range(5):  # made up for the test
+        (tmp_path / f"export-{i}.tsv").write_text(f"code\tproduct_name\tlast_modified_t\tfat_100g\n{i}\tOat drink\t{i}\t1\n")
+    store = LayerStore(spark, f"{root}/tables")
+    start_export_ingest(spark, str(tmp_path), store, f"{root}/ckpt", silver=True).awaitTermination()
+    assert len(store.commits(spec.BRONZE)) == len(store.commits(spec.SILVER)) == 1
+    assert sorted(r.code for r in store.read_snapshot(spec.SILVER).collect()) == list("01234")
+
+
 def _waves(spark, data_dir):
     dump = spark.read.parquet(f"{data_dir}/odd/product_dump.parquet")
     return dump, dump.randomSplit([0.5, 0.5], seed=3)
