@@ -1,7 +1,7 @@
 """Read tab-separated export files and dumps with Spark's CSV reader.
 
-Files may name their columns in any order. The headers are looked at first, files that
-share one are read together, and all are combined by column name. Fields in double quotes
+Files may name their columns in any order. The headers are looked at first, files with as
+many columns are read together, and their fields are picked by each file's own order. Fields in double quotes
 may hold tabs, line breaks and doubled quotes. Spark reads such a file as a stream in one
 task, compressed or not, so its size is not limited; several files are read in parallel.
 """
@@ -43,9 +43,9 @@ def _file_name() -> Column:
 
 
 def list_files(spark: SparkSession, paths: str | Sequence[str]) -> DataFrame:
-    """(path, file_name, length, modified_us) of the files at ``paths``, without reading them."""
+    """(path, uri, file_name, length, modified_us) of the files at ``paths``, without reading them."""
     found = spark.read.format("binaryFile").load(paths if isinstance(paths, str) else list(paths))
-    return found.select("path", _file_name().alias("file_name"), "length", F.unix_micros("modificationTime").alias("modified_us"))
+    return found.select("path", F.col("_metadata.file_path").alias("uri"), _file_name().alias("file_name"), "length", F.unix_micros("modificationTime").alias("modified_us"))
 
 
 def _exact(path: str) -> str:
@@ -66,12 +66,12 @@ def _by_header(spark: SparkSession, paths: str | Sequence[str]) -> dict[tuple[st
     return groups
 
 
-def _records(spark: SparkSession, header: tuple[str | None, ...], files: list, *more: str) -> DataFrame:
-    """The records after the header, with columns ``_c0``, ``_c1`` and so on.
+def _records(spark: SparkSession, width: int, files: list, *more: str) -> DataFrame:
+    """The records after the headers of files with ``width`` columns, as ``_c0``, ``_c1`` and so on.
 
     A column named in ``more`` gets the text of records that have fewer or more fields than the header.
     """
-    schema = T.StructType([T.StructField(c, T.StringType()) for c in (*(f"_c{i}" for i in range(len(header))), *more)])
+    schema = T.StructType([T.StructField(c, T.StringType()) for c in (*(f"_c{i}" for i in range(width)), *more)])
     unequal = {"columnNameOfCorruptRecord": c for c in more}
     return spark.read.csv([_exact(f["path"]) for f in files], schema=schema, header=True, **unequal, **FORMAT)
 
@@ -82,7 +82,7 @@ def read_delimited(spark: SparkSession, paths: str | Sequence[str], columns: Seq
     An empty field is NULL, short records are filled up with NULL, and fields beyond the
     header are dropped. With ``require_all`` a file that lacks one of ``columns`` is an error.
     """
-    parts = []
+    widths: dict[int, list[tuple]] = {}
     for header, files in _by_header(spark, paths).items():
         # Lines that end in a carriage return and a line feed leave the former in their last field.
         returns = (header[-1] or "").endswith("\r")
@@ -90,9 +90,24 @@ def read_delimited(spark: SparkSession, paths: str | Sequence[str], columns: Seq
         missing = [c for c in columns if c not in names]
         if missing and require_all:
             raise ValueError(f"{files[0]['path']} lacks the columns {missing}")
-        value = lambda i: F.nullif(F.regexp_replace(f"_c{i}", r"\r\z", "") if returns else F.col(f"_c{i}"), F.lit(""))
-        picked = [(value(names.index(c)) if c in names else F.lit(None).cast("string")).alias(c) for c in columns]
-        parts.append(_records(spark, header, files).select(_file_name().alias("file_name"), *picked))
+        places = [names.index(c) if c in names else None for c in columns]
+        widths.setdefault(len(header), []).append((files, returns, places))
+    parts = []
+    for width, orders in widths.items():
+        records = _records(spark, width, [f for files, *_ in orders for f in files])
+        records = records.select("*", _file_name().alias("file_name"), F.col("_metadata.file_path").alias("_uri"))
+        if len(orders) == 1:
+            _, returns, places = orders[0]
+            returns, fields = F.lit(returns), [F.lit(None).cast("string") if i is None else F.col(f"_c{i}") for i in places]
+        else:
+            # However many orders there are, the files are read in one scan.
+            known = [(f["uri"], returns, places) for files, returns, places in orders for f in files]
+            order = spark.createDataFrame(known, "_uri string, _returns boolean, _places array<int>")
+            records = records.join(F.broadcast(order), "_uri")
+            every = F.array(*(f"_c{i}" for i in range(width)))
+            returns, fields = F.col("_returns"), [F.get(every, F.get("_places", F.lit(i))) for i in range(len(columns))]
+        value = lambda field: F.nullif(F.when(returns, F.regexp_replace(field, r"\r\z", "")).otherwise(field), F.lit(""))
+        parts.append(records.select("file_name", *(value(f).alias(c) for f, c in zip(fields, columns, strict=True))))
     if not parts:
         return spark.createDataFrame([], ", ".join(f"`{c}` string" for c in ("file_name", *columns)))
     return reduce(DataFrame.unionByName, parts)
@@ -122,7 +137,7 @@ def audit_files(spark: SparkSession, paths: str | Sequence[str], columns: Sequen
     parts, known = [], []
     for header, files in _by_header(spark, paths).items():
         known += [(f["file_name"], len(header), sum(c not in header for c in columns)) for f in files]
-        records = _records(spark, header, files, "_text")
+        records = _records(spark, len(header), files, "_text")
         fields = F.regexp_count(F.regexp_replace("_text", r'"(?:[^"]|"")*"', ""), F.lit("\t")) + 1
         broken = F.concat_ws("", *(f"_c{i}" for i in range(len(header)))).rlike(r"[\r\n]")
         parts.append(records.select(_file_name().alias("file_name"), fields.alias("fields"), F.lit(len(header)).alias("width"), broken.alias("broken")))

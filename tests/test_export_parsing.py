@@ -107,3 +107,12 @@ def test_uniform_dump_with_sparks_reader(spark, tmp_path):
     path.write_bytes(gzip.compress(text.encode("utf-8")))
     got = sorted(tuple(r)[1:] for r in read_delimited(spark, str(path), COLS).collect())
     assert got == [("007", 'two\nlines "q"', "Acme"), ("008", "short", None), ("009", "long", "B")]
+
+
+def test_files_with_different_column_orders_are_read_in_one_scan(spark, tmp_path):
+    (tmp_path / "a.tsv").write_text("code\tbrands\n1\tx\n2\n")
+    (tmp_path / "b.tsv").write_text("brands\tcode\n\t3\ny\t4\n")
+    (tmp_path / "c.tsv").write_bytes(b"code\tother\r\n5\tz\r\n")
+    found = read_delimited(spark, str(tmp_path), ["code", "brands"], require_all=False)
+    assert sorted(tuple(r) for r in found.na.fill("-").collect()) == [("a.tsv", "1", "x"), ("a.tsv", "2", "-"), ("b.tsv", "3", "-"), ("b.tsv", "4", "y"), ("c.tsv", "5", "-")]
+    assert found._jdf.queryExecution().optimizedPlan().toString().count(" csv") == 1
