@@ -14,6 +14,7 @@ from pyspark.sql.types import StructType
 
 from larder.plans.jobs import offer_to_silver
 from larder.sources.lakehouse import LayerStore
+from larder.streaming import batch_limit
 
 
 def start_dump_to_silver(
@@ -22,12 +23,12 @@ def start_dump_to_silver(
     schema: StructType,
     store: LayerStore,
     checkpoint: str,
-    files_per_batch: int = 1,
+    files_per_batch: int | None = None,
 ) -> StreamingQuery:
     """Stream Parquet dump files from ``source`` into the store's silver table (available-now)."""
 
     def write(batch: DataFrame, batch_id: int) -> None:
         offer_to_silver(store, batch)
 
-    rows = spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch).parquet(source)
+    rows = spark.readStream.schema(schema).options(**batch_limit(files_per_batch)).parquet(source)
     return rows.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint).trigger(availableNow=True).start()

@@ -48,6 +48,21 @@ def test_small_files_that_wait_together_become_one_load(spark, root, tmp_path):
     assert sorted(r.code for r in store.read_snapshot(spec.SILVER).collect()) == list("01234")
 
 
+def _small_dump(spark, root):
+    """Four landed files with one valid row each, made up for the test."""
+    names = [*spec.KEPT_COLUMNS]
+    values = {"code": "cast(id as string)", "product_name": "'Oat drink'", spec.TIME: "'100'", spec.GRADE: "'a'", "countries_en": "'France'"}
+    rows = spark.range(4, numPartitions=4).selectExpr(*(f"{values.get(c, 'cast(null as string)')} as {c}" for c in names))
+    rows.write.parquet(f"{root}/landing")
+    return rows.schema
+
+
+def test_small_dump_files_are_merged_into_silver_at_once(spark, root):
+    store = LayerStore(spark, f"{root}/tables")
+    start_dump_to_silver(spark, f"{root}/landing", _small_dump(spark, root), store, f"{root}/ckpt").awaitTermination()
+    assert [c["rows"] for c in store.commits(spec.SILVER)] == [4]
+
+
 def _waves(spark, data_dir):
     dump = spark.read.parquet(f"{data_dir}/odd/product_dump.parquet")
     return dump, dump.randomSplit([0.5, 0.5], seed=3)
