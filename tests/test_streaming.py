@@ -63,6 +63,13 @@ def test_small_dump_files_are_merged_into_silver_at_once(spark, root):
     assert [c["rows"] for c in store.commits(spec.SILVER)] == [4]
 
 
+def test_small_dump_files_are_counted_at_once(spark, root):
+    store = LayerStore(spark, f"{root}/tables")
+    start_grade_country_counts(spark, f"{root}/landing", _small_dump(spark, root), store, f"{root}/ckpt").awaitTermination()
+    assert len(store.commits(RESULT_TABLE)) == 1
+    assert rows_of(store.read_snapshot(RESULT_TABLE)) == [("France", "a", 4)]
+
+
 def _waves(spark, data_dir):
     dump = spark.read.parquet(f"{data_dir}/odd/product_dump.parquet")
     return dump, dump.randomSplit([0.5, 0.5], seed=3)
