@@ -29,13 +29,16 @@ from larder.llm.word_ids import byte_level_bytes, byte_level_words
 #: Documents aligned at a time, so that the ends of their tokens fit into a processor's cache.
 STEP = 128
 
-#: Rows of an Arrow batch that are encoded, or whose links are looked up, at a time.
-ROWS = 5000
+#: Bytes of texts that are encoded, or of links that are looked up, at a time; a longer one stands alone.
+BYTES = 8 << 20
 
 
-def _slices(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _slices(batches: Iterator[pa.RecordBatch], column: str) -> Iterator[pa.RecordBatch]:
+    """The batches in parts of about ``BYTES`` in this column, however long its values are."""
     for batch in batches:
-        yield from (batch.slice(i, ROWS) for i in range(0, batch.num_rows, ROWS))
+        part = np.cumsum(pc.fill_null(pc.binary_length(batch.column(column)), 0).to_numpy(), dtype=np.int64) // BYTES
+        cuts = [0, *(np.flatnonzero(np.diff(part)) + 1).tolist(), batch.num_rows]
+        yield from (batch.slice(i, j - i) for i, j in zip(cuts, cuts[1:], strict=False) if j > i)
 
 
 def shared_ends(a: np.ndarray, b: np.ndarray, texts: np.ndarray) -> np.ndarray:
@@ -101,7 +104,7 @@ class _Aligner:
         words, pieces = byte_level_words(self.definition), PieceEncoder(self.model)
         widths = [pc.binary_length(x).to_numpy() for x in self.entries]
         none = np.zeros(0, dtype=np.uint32)
-        for batch in _slices(batches):
+        for batch in _slices(batches, "text"):
             texts = pc.fill_null(batch.column(1).cast(pa.large_string()), "")
             spaced = pc.binary_join_element_wise(pa.scalar(" ", texts.type), texts, pa.scalar("", texts.type))
             # One after the other, as encoding takes far more memory than the ids.
@@ -146,7 +149,7 @@ def count_links(linked: DataFrame) -> DataFrame:
     """(pair, links): how often each pair of tokens ends together, from the packed pairs in ``_links``."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in _slices(batches):
+        for batch in _slices(batches, "_links"):
             pairs, times = np.unique(np.frombuffer(b"".join(batch.column(0).to_pylist()), dtype="<u8"), return_counts=True)
             yield pa.RecordBatch.from_arrays([pa.array(pairs.astype(np.int64)), pa.array(times, pa.int64())], ["pair", "links"])
 
@@ -190,7 +193,7 @@ def alignment_digests(docs: DataFrame, definition: str, model: bytes) -> DataFra
     best = (times == most[pairs % size_b]).astype(np.int64)
 
     def weigh(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in _slices(batches):
+        for batch in _slices(batches, "_links"):
             packed = batch.column("_links").to_pylist()
             at = np.searchsorted(pairs, np.frombuffer(b"".join(packed), dtype="<u8").astype(np.int64))
             ends = np.append(0, np.cumsum([len(x) // 8 for x in packed])).astype(np.int64)

@@ -19,7 +19,10 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 #: Words laid out at a time, which bounds the memory for ids.
-BLOCK_WORDS = 1_000_000
+BLOCK_WORDS = 200_000
+
+#: Distinct words that are Python objects at a time, as these take many times the memory of their text.
+DISTINCT_WORDS = 100_000
 
 #: A run of these after a letter or digit is a word of its own for every supported tokenizer.
 #: The apostrophe is left out because it can start a contraction.
@@ -87,19 +90,23 @@ class WordIds:
         coded = words.flatten().dictionary_encode()
         del words
         codes = coded.indices.to_numpy(zero_copy_only=False).copy()
-        names = coded.dictionary.to_pylist()
+        names = coded.dictionary
         del coded
         if self.spaced and len(texts):
             # The first word of a text has no space before it.
             firsts, at = np.unique(codes[ends[:-1]], return_inverse=True)
             codes[ends[:-1]] = at + len(names)
-            names = [" " + x for x in names] + [names[i] for i in firsts]
-        table = self.encode_words(names)
+            nothing, space = (pa.scalar(x, names.type) for x in ("", " "))
+            names = pa.concat_arrays([pc.binary_join_element_wise(nothing, names, space), names.take(pa.array(firsts))])
+        sizes, packed_ids = np.zeros(len(names), dtype=np.int64), bytearray()
+        for i in range(0, len(names), DISTINCT_WORDS):
+            table = self.encode_words(names.slice(i, DISTINCT_WORDS).to_pylist())
+            sizes[i : i + len(table)] = [len(x) // 4 for x in table]
+            packed_ids += b"".join(table)
+            del table
         del names
-        sizes = np.fromiter(map(len, table), dtype=np.int64, count=len(table)) // 4
         starts = np.cumsum(sizes) - sizes
-        flat = np.frombuffer(b"".join(table), dtype=np.uint32)
-        del table
+        flat = np.frombuffer(packed_ids, dtype=np.uint32)
         first = 0
         while first < len(texts):
             last = max(first + 1, int(np.searchsorted(ends, ends[first] + BLOCK_WORDS, side="right")) - 1)

@@ -5,11 +5,13 @@ import random
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import sentencepiece
 from tokenizers import Tokenizer
 
 from larder.llm import token_alignment
 from larder.llm.queries import tokenizer_file
+from larder.llm.word_ids import DISTINCT_WORDS, WordIds, packed
 
 
 def test_every_shared_end_is_found():
@@ -76,3 +78,26 @@ def test_alignment_equals_brute_force(spark, odd_docs, no_docs):
     lists = Counter((doc, *map(tuple, (a, b, (len(x) for x, _ in groups), (len(y) for _, y in groups)))) for doc, a, b, groups in found)
     assert Counter((r.doc_id, *map(tuple, r[1:])) for r in token_alignment.align_tokens(docs, definition, model).collect()) == lists
     assert token_alignment.alignment_digests(no_docs, definition, model).count() == 0
+
+
+def test_long_texts_are_aligned_few_at_a_time():
+    # Made-up lengths: a row beyond the limit, NULL and empty rows, and many that share a part.
+    texts = ["x" * (9 << 20), None, "", *(["y" * (1 << 20)] * 20)]
+    batch = pa.RecordBatch.from_pydict({"doc_id": list(range(len(texts))), "text": texts})
+    parts = [p.column("text").to_pylist() for p in token_alignment._slices([batch, batch.slice(0, 0)], "text")]
+    assert sum(parts, []) == texts
+    assert all(sum(len(t or "") for t in p[1:]) <= token_alignment.BYTES for p in parts)
+
+
+def test_distinct_words_are_encoded_in_blocks():
+    sizes = []
+
+    def encode(words):
+        sizes.append(len(words))
+        return [packed([int(w)] * (int(w) % 3)) for w in words]
+
+    count = 2 * DISTINCT_WORDS + 10
+    texts = [" ".join(map(str, range(i, count, 2))) for i in range(2)]
+    found = [x.tolist() for x in WordIds(encode, None, encode_words=encode).encode(pa.array(texts))]
+    assert found == [[n for n in range(i, count, 2) for _ in range(n % 3)] for i in range(2)]
+    assert sum(sizes) == count and max(sizes) <= DISTINCT_WORDS
