@@ -33,6 +33,15 @@ from larder.functions import lenient_double, lenient_long, nullify
 TIE_COLUMNS = [c for c in spec.SILVER_COLUMNS if c not in (spec.KEY, spec.TIME)]
 
 
+def computed_once(df: DataFrame) -> DataFrame:
+    """The same rows, as values that later filters read.
+
+    Spark would otherwise move the filters before the projection, and parse each text again
+    for every condition on it. It moves none before a generator that makes their columns.
+    """
+    return df.select(F.inline(F.array(F.struct(*(F.col(f"`{c}`") for c in df.columns)))))
+
+
 def required_rows(df: DataFrame) -> DataFrame:
     """Steps 1 to 3: sentinels to NULL, lenient casts, keep the 17 columns, require code and name."""
     # No placeholder text parses as a number, so the sentinel rule only needs to touch
@@ -41,7 +50,7 @@ def required_rows(df: DataFrame) -> DataFrame:
     step = nullify_sentinels(df, cols=[c for c in df.columns if c not in cast_cols and isinstance(df.schema[c].dataType, T.StringType)])
     step = cast_lenient(step, infinity=False)
     step = select_columns(step, spec.KEPT_COLUMNS, strict=False)
-    return require_non_empty(step)
+    return require_non_empty(computed_once(step))
 
 
 def valid_rows(df: DataFrame) -> DataFrame:

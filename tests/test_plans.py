@@ -1,7 +1,10 @@
 """Physical-plan properties that matter at scale."""
 
+from pyspark.sql import functions as F
+
+from larder import spec
 from larder.plans import queries
-from larder.plans.cleaning import clean_products, valid_rows
+from larder.plans.cleaning import clean_products, silver_rows, valid_rows
 
 
 def plan(df):
@@ -14,6 +17,12 @@ def test_cleaning_has_no_python_and_no_shuffle(spark, data_dir):
     assert "Exchange" not in text
 
 
+def test_each_number_text_is_parsed_once(spark):
+    raw = spark.range(3).select(*(F.col("id").cast("string").alias(c) for c in spec.KEPT_COLUMNS))
+    text = silver_rows(raw)._jdf.queryExecution().optimizedPlan().toString()
+    assert text.count("RLIKE") == len(spec.NUTRIENTS)
+
+
 def test_committed_read_pushes_the_load_filter_to_the_scan(spark, data_dir):
     text = queries.committed_bronze(spark, f"{data_dir}/sf0.01")._jdf.queryExecution().executedPlan().toString()
     assert "PushedFilters: [In(ingest_at_t" in text or "In(ingest_at_t" in text
