@@ -30,7 +30,7 @@ from larder.llm.word_ids import byte_level_bytes, byte_level_words
 STEP = 128
 
 #: Bytes of texts that are encoded, or of links that are looked up, at a time; a longer one stands alone.
-BYTES = 8 << 20
+BYTES = 6 << 20
 
 
 def _slices(batches: Iterator[pa.RecordBatch], column: str) -> Iterator[pa.RecordBatch]:
@@ -109,6 +109,8 @@ class _Aligner:
             spaced = pc.binary_join_element_wise(pa.scalar(" ", texts.type), texts, pa.scalar("", texts.type))
             # One after the other, as encoding takes far more memory than the ids.
             a_ids = list(words.encode(spaced))
+            # What the tokenizers freed would otherwise stay with the process.
+            pa.system_memory_pool().release_unused()
             both = zip(a_ids, pieces.ids(texts), strict=True)
             for first in range(0, batch.num_rows, STEP):
                 part = texts.slice(first, STEP).to_pylist()

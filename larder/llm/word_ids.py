@@ -22,7 +22,7 @@ import pyarrow.compute as pc
 BLOCK_WORDS = 200_000
 
 #: Distinct words that are Python objects at a time, as these take many times the memory of their text.
-DISTINCT_WORDS = 100_000
+DISTINCT_WORDS = 50_000
 
 #: A run of these after a letter or digit is a word of its own for every supported tokenizer.
 #: The apostrophe is left out because it can start a contraction.
