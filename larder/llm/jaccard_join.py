@@ -9,7 +9,9 @@ nodes stay crowded are only compared further down, where a pair is more often ap
 they walk more often.
 
 What is found only groups sets that may be similar. Inside a group every pair is then
-compared exactly, in blocks, so links and their numbers do not depend on chance twice.
+judged exactly, so links and their numbers do not depend on chance twice. Sets that all
+differ little from what most of a large group shares are surely similar to each other, and
+are only counted; all other pairs are compared in blocks.
 Texts with equal sets count as one until the end, and no list of pairs is ever written.
 """
 
@@ -42,6 +44,11 @@ def shingles(words: np.ndarray, size: int) -> np.ndarray:
     return np.unique(run_hashes(words, min(size, len(words)))) if len(words) else words
 
 
+def _grams(texts: pa.ChunkedArray, size: int) -> list[np.ndarray]:
+    words, starts = word_hashes(texts.combine_chunks())
+    return [shingles(words[a:b], size) for a, b in zip(starts[:-1], starts[1:], strict=True)]
+
+
 def _factors(count: int, seed: int) -> np.ndarray:
     return np.random.default_rng(seed).integers(0, 1 << 63, count, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 
@@ -174,8 +181,7 @@ def _exact(size: int, threshold: float):
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for group in _groups(batches):
             sets, copies, side = (group.column(k).to_numpy() for k in (1, 2, 3))
-            words, starts = word_hashes(group.column(4).combine_chunks())
-            grams = [shingles(words[a:b], size) for a, b in zip(starts[:-1], starts[1:], strict=True)]
+            grams = _grams(group.column(4), size)
             sizes = np.array([len(g) for g in grams], dtype=np.float64)
             left = np.flatnonzero(side == 0)
             right = np.flatnonzero(side == 1) if side.any() else left
@@ -188,11 +194,56 @@ def _exact(size: int, threshold: float):
             links[np.ix_(left, right)] = near
             links |= links.T
             np.fill_diagonal(links, False)
-            yield pa.RecordBatch.from_arrays([pa.array(sets), pa.array(sets[_forest(links)]), pa.array(links @ copies)], ["a", "b", "links"])
+            some = links.any(axis=1)
+            yield pa.RecordBatch.from_arrays([pa.array(x[some]) for x in (sets, sets[_forest(links)], links @ copies)], ["a", "b", "links"])
 
     return compare
 
 
+def _centre(size: int):
+    """The n-grams that more than half of a group's texts hold."""
+
+    def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for group in _groups(batches):
+            grams, held = np.unique(np.concatenate(_grams(group.column(1), size)), return_counts=True)
+            centre = grams[2 * held > group.num_rows]
+            yield pa.RecordBatch.from_arrays([pa.array([group.column(0)[0].as_py()], pa.int64()), pa.array([centre.tobytes()], pa.binary())], ["root", "_centre"])
+
+    return find
+
+
+def _close(size: int, threshold: float):
+    """The sets so close to their group's centre that any two of them are similar.
+
+    Two sets that lack x and y n-grams of a centre of n, and hold v and w others, share at
+    least n - x - y of at most n + v + w.
+    """
+
+    def choose(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for group in _groups(batches):
+            centre = np.frombuffer(next((c for c in group.column(3).to_pylist() if c is not None), b""), dtype=np.uint64)
+            group = group.filter(group.column(3).is_null())
+            if not len(centre) or not group.num_rows:
+                continue
+            grams = _grams(group.column(2), size)
+            shared = np.array([np.isin(g, centre, assume_unique=True).sum() for g in grams])
+            apart = len(centre) - shared + threshold * (np.array([len(g) for g in grams]) - shared)
+            yield pa.RecordBatch.from_arrays([group.column(1).combine_chunks().filter(pa.array(2 * apart <= (1 - threshold) * len(centre)))], ["_set"])
+
+    return choose
+
+
+def _surely_similar(members: DataFrame, size: int, threshold: float) -> DataFrame:
+    """(_set) of the ``members`` of large groups that are all similar to each other, in each group."""
+    large = members.filter("_blocks > 1")
+    part = F.xxhash64("root", "_block").alias("_part")
+    first = large.filter("_block = 0").select("root", "text").repartition("root").sortWithinPartitions("root")
+    centres = first.mapInArrow(_centre(size), "root long, _centre binary").join(large.select("root", "_block").distinct(), "root")
+    centres = centres.select(part, F.lit(None).cast("long").alias("_set"), F.lit(None).cast("string").alias("text"), "_centre")
+    texts = large.select(part, "_set", "text", F.lit(None).cast("binary").alias("_centre"))
+    return texts.unionByName(centres).repartition("_part").sortWithinPartitions("_part").mapInArrow(_close(size, threshold), "_set long")
+
+
 def similar_documents(docs: DataFrame, threshold: float = 0.8, size: int = 5, recall: float = 0.999) -> DataFrame:
     """(doc_id, class_id, n_links, row_key) for each row of ``docs``.
 
@@ -236,14 +287,28 @@ def similar_documents(docs: DataFrame, threshold: float = 0.8, size: int = 5, re
     groups = components(maybe.unionByName(large.join(crowds, last).select("a", F.col("_set").alias("b"))))
 
     sizes = groups.groupBy("root").agg(F.ceil(F.count(F.lit(1)) / BLOCK).cast("int").alias("_blocks"))
-    placed = groups.join(sizes, "root").join(sets, groups["node"] == sets["_set"])
-    placed = placed.withColumn("_block", F.pmod(F.xxhash64("_set"), F.col("_blocks")).cast("int"))
-    placed = placed.select("root", "_set", "_copies", "_sample", "_block", F.explode(F.sequence(F.lit(0), F.col("_blocks") - 1)).alias("_other"))
+    grouped = groups.join(sizes, "root").join(sets, groups["node"] == sets["_set"])
+    grouped = grouped.select("root", "_set", "_copies", "_sample", "_blocks", F.pmod(F.xxhash64("_set"), F.col("_blocks")).cast("int").alias("_block"))
+    chosen = texts.select(F.col("row_key").alias("_sample"), "text").join(grouped.select("_sample").distinct(), "_sample").dropDuplicates(["_sample"])
+    members = stored(grouped.join(chosen, "_sample").drop("_sample"))
+    close = stored(_surely_similar(members, size, threshold)).withColumn("_close", F.lit(True))
+    members = members.drop("_blocks", "_block").join(close, "_set", "left").withColumn("_close", F.col("_close").isNotNull())
+
+    # Close sets are numbered in blocks after the others, and meet only those.
+    blocks = lambda which: F.ceil(F.count_if(which) / BLOCK).cast("int")
+    dealt = members.groupBy("root").agg(blocks(~F.col("_close")).alias("_others"), blocks(F.col("_close")).alias("_closes"))
+    place = lambda count: F.pmod(F.xxhash64("_set"), F.greatest(count, F.lit(1))).cast("int")
+    placed = members.join(dealt, "root").filter("_others > 0")
+    placed = placed.withColumn("_block", F.when(F.col("_close"), F.col("_others") + place("_closes")).otherwise(place("_others")))
+    met = F.col("_others") + F.when(F.col("_close"), 0).otherwise(F.col("_closes"))
+    placed = placed.select("root", "_set", "_copies", "text", "_block", F.explode(F.sequence(F.lit(0), met - 1)).alias("_other"))
     pair = F.xxhash64("root", F.least("_block", "_other"), F.greatest("_block", "_other"))
-    placed = placed.select(pair.alias("_pair"), "_set", "_copies", (F.col("_block") > F.col("_other")).cast("int").alias("_side"), "_sample")
-    chosen = texts.select(F.col("row_key").alias("_sample"), "text").join(placed.select("_sample").distinct(), "_sample").dropDuplicates(["_sample"])
-    paired = placed.join(chosen, "_sample").select("_pair", "_set", "_copies", "_side", "text").repartition("_pair").sortWithinPartitions("_pair")
-    linked = stored(paired.mapInArrow(_exact(size, threshold), "a long, b long, links long"))
+    paired = placed.select(pair.alias("_pair"), "_set", "_copies", (F.col("_block") > F.col("_other")).cast("int").alias("_side"), "text")
+    compared = paired.repartition("_pair").sortWithinPartitions("_pair").mapInArrow(_exact(size, threshold), "a long, b long, links long")
+    counted = members.filter("_close").select("root", "_set", "_copies")
+    totals = counted.groupBy("root").agg(F.min("_set").alias("b"), F.sum("_copies").alias("_all"))
+    counted = counted.join(totals, "root").select(F.col("_set").alias("a"), "b", (F.col("_all") - F.col("_copies")).alias("links"))
+    linked = stored(compared.unionByName(counted))
 
     degree = linked.groupBy(F.col("a").alias("_set")).agg(F.sum("links").alias("_links"))
     roots = components(linked).withColumnsRenamed({"node": "_set"})

@@ -8,6 +8,7 @@ from collections import Counter
 import numpy as np
 import pytest
 
+from larder.llm import components as components_module
 from larder.llm import fingerprints, jaccard_join, substring_dedup
 from larder.llm.components import components
 
@@ -47,6 +48,42 @@ def test_a_large_group_is_compared_in_blocks(spark):
     assert {(r.class_id, r.n_links) for r in found} == {(0, 1299)}
 
 
+def edited(count, most):
+    """Made-up texts: one text with up to ``most`` words changed, so that some pairs are similar and some are not."""
+    pick, rows = random.Random(3), []
+    for n in range(count):
+        words = [f"w{i}" for i in range(150)]
+        for k in pick.sample(range(150), pick.randint(1, most)):
+            words[k] = f"new{n}"
+        rows.append((n, " ".join(words)))
+    return rows
+
+
+def test_blocks_of_a_large_group_equal_brute_force(spark, monkeypatch):
+    monkeypatch.setattr(jaccard_join, "BLOCK", 16)
+    rows = edited(120, 5)
+    rows += [(200 + n, text) for n, text in rows[:20]]
+    sets = [grams(text) for _, text in rows]
+    links = {rows[i][0]: sum(j != i and len(a & b) >= 0.8 * len(a | b) for j, b in enumerate(sets)) for i, a in enumerate(sets)}
+    assert len(set(links.values())) > 20
+    assert {r.doc_id: r.n_links for r in jaccard_join.similar_documents(spark.createDataFrame(rows, "doc_id long, text string")).collect()} == links
+
+
+def test_sets_close_to_a_centre_are_counted_once(spark, monkeypatch):
+    monkeypatch.setattr(jaccard_join, "BLOCK", 16)
+    linked, stored = [], jaccard_join.stored
+
+    def watched(df):
+        out = stored(df)
+        linked.extend([out.count()] if "links" in out.columns else [])
+        return out
+
+    monkeypatch.setattr(jaccard_join, "stored", watched)
+    found = jaccard_join.similar_documents(spark.createDataFrame(edited(120, 1), "doc_id long, text string")).collect()
+    assert {(r.class_id, r.n_links) for r in found} == {(0, 119)}
+    assert linked == [120]
+
+
 def test_pairs_in_crowded_nodes_are_found(spark, monkeypatch):
     # Nodes count as crowded from two sets on, so that few texts do for a case that else takes thousands.
     monkeypatch.setattr(jaccard_join, "SMALL", 1)
@@ -61,6 +98,32 @@ def test_components_of_a_long_chain(spark):
     assert {r.root for r in components(edges).collect()} == {0}
 
 
+def test_components_of_scattered_edges(spark):
+    pick = random.Random(4)
+    edges = [(pick.randrange(300), pick.randrange(300)) for _ in range(170)]
+    root = list(range(300))
+    for _ in root:
+        for a, b in edges:
+            root[a] = root[b] = min(root[a], root[b])
+    wanted = {(x, root[x]) for a, b in edges if a != b for x in (a, b)}
+    found = components(spark.createDataFrame(edges, "a long, b long")).collect()
+    assert {tuple(r) for r in found} == wanted and len(found) == len(wanted)
+
+
+def test_settled_edges_are_not_read_again(spark, monkeypatch):
+    kept, stored = [], components_module.stored
+
+    def watched(df):
+        out = stored(df)
+        kept.extend([out.count()] if out.columns == ["a", "b"] else [])
+        return out
+
+    monkeypatch.setattr(components_module, "stored", watched)
+    edges = spark.range(40).selectExpr("id AS a").crossJoin(spark.range(40).selectExpr("id AS b"))
+    assert {r.root for r in components(edges).collect()} == {0}
+    assert kept == [40 * 39 // 2, 0]
+
+
 def test_deep_nodes_of_a_suffix_tree():
     pick = random.Random(8)
     # Few different words, so that suffixes agree often and at every depth.
