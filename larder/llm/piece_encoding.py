@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import hashlib
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -135,6 +136,12 @@ class PieceEncoder:
         return self.full.decode(ids)
 
 
+@lru_cache(maxsize=1)
+def piece_encoder(model: bytes) -> PieceEncoder:
+    """The encoder for a model, which a process keeps for its next tasks."""
+    return PieceEncoder(model)
+
+
 def encode_pieces(docs: DataFrame, model: bytes, end_id: bool = True, spans: bool = True) -> DataFrame:
     """(doc_id, ids, span_starts, span_ends, text) for each row: its ids and their source bytes.
 
@@ -144,7 +151,7 @@ def encode_pieces(docs: DataFrame, model: bytes, end_id: bool = True, spans: boo
     """
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = PieceEncoder(model)
+        encoder = piece_encoder(model)
         for batch, rows in _encoded(batches, encoder, end_id):
             columns: list[list] = [[], [], [], []]
             for text, ids in rows:
@@ -181,7 +188,7 @@ def piece_digests(docs: DataFrame, model: bytes) -> DataFrame:
     """
 
     def digest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = PieceEncoder(model)
+        encoder = piece_encoder(model)
         names = [str(i) for i in range(encoder.full.get_piece_size())]
         for batch, rows in _encoded(batches, encoder, end_id=True):
             out: list[list] = [[], [], [], []]

@@ -22,7 +22,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from larder.llm.piece_encoding import SPACE, PieceEncoder
+from larder.llm.piece_encoding import SPACE, PieceEncoder, piece_encoder
 from larder.llm.stored import stored
 from larder.llm.word_ids import byte_level_bytes, byte_level_words
 
@@ -101,7 +101,7 @@ class _Aligner:
 
     def parts(self, batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
         """For some rows (doc_id, text) at a time: the ids, flat and by text, the ends of groups in both, and the groups by text."""
-        words, pieces = byte_level_words(self.definition), PieceEncoder(self.model)
+        words, pieces = byte_level_words(self.definition), piece_encoder(self.model)
         widths = [pc.binary_length(x).to_numpy() for x in self.entries]
         none = np.zeros(0, dtype=np.uint32)
         for batch in _slices(batches, "text"):

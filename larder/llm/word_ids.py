@@ -13,11 +13,15 @@ import re
 import string
 from array import array
 from collections.abc import Callable, Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
+#: Bytes of texts that are cut into words at a time; a longer text stands alone.
+TEXT_BYTES = 32 << 20
+
 #: Words laid out at a time, which bounds the memory for ids.
 BLOCK_WORDS = 200_000
 
@@ -74,6 +78,12 @@ class WordIds:
     def encode(self, texts: pa.Array) -> Iterator[np.ndarray]:
         """The ids (uint32) of each text, in order; a NULL text counts as an empty one."""
         texts = pc.fill_null(texts.cast(pa.large_string()), "")
+        part = np.cumsum(pc.binary_length(texts).to_numpy()) // TEXT_BYTES
+        cuts = [0, *(np.flatnonzero(np.diff(part)) + 1).tolist(), len(texts)]
+        for i, j in zip(cuts, cuts[1:], strict=False):
+            yield from self._encode_part(texts.slice(i, j - i))
+
+    def _encode_part(self, texts: pa.Array) -> Iterator[np.ndarray]:
         whole: dict[int, np.ndarray] = {}
         if self.irregular:
             odd = np.flatnonzero(pc.match_substring_regex(texts, self.irregular).to_numpy(zero_copy_only=False))
@@ -120,9 +130,13 @@ class WordIds:
             first = last
 
 
+@lru_cache(maxsize=1)
 def byte_level_words(definition: str, batch: int = 4096) -> WordIds:
     """For a tokenizer definition (JSON text) of the ``tokenizers`` library.
 
+    A process keeps the last one for its next tasks: one made anew for each task leaves
+    memory behind that adds up over many small tasks.
+
     Supported are byte-level BPE without a normaliser, where a word keeps its leading
     space, and BPE over lower-cased words from which white space is dropped. Other
     definitions are still encoded right, but text by text.

@@ -13,7 +13,7 @@ import sentencepiece
 from sentencepiece import sentencepiece_model_pb2 as format_
 from tokenizers import Tokenizer
 
-from larder.llm import packing, piece_encoding, token_store
+from larder.llm import packing, piece_encoding, token_store, word_ids
 from larder.llm.queries import tokenizer_file
 from larder.llm.word_ids import byte_level_words
 from larder.sources.lakehouse import scratch_root
@@ -38,6 +38,23 @@ def test_word_ids_equal_the_library(name):
     assert [x.tolist() for x in byte_level_words(definition).encode(pa.array(texts))] == wanted
 
 
+def test_long_texts_are_encoded_some_at_a_time(monkeypatch):
+    definition, texts, seen = tokenizer_file("word_bpe_49k.json").decode(), [*fragments(40), None, "long " * 100], []
+    words = byte_level_words(definition)
+    wanted = [x.tolist() for x in words.encode(pa.array(texts))]
+    monkeypatch.setattr(word_ids, "TEXT_BYTES", 200)
+    monkeypatch.setattr(words, "_encode_part", lambda part, f=words._encode_part: seen.append(part.to_pylist()) or f(part))
+    assert [x.tolist() for x in words.encode(pa.array(texts))] == wanted
+    assert len(seen) > 3 and all(len(part) == 1 or len("".join(part).encode()) <= 400 for part in seen)
+
+
+def test_tasks_of_one_process_share_a_tokenizer():
+    definition, model = tokenizer_file("word_bpe_49k.json"), tokenizer_file("piece_bpe_32k.model")
+    # Each task gets its own copy of the definition.
+    assert byte_level_words(definition.decode()) is byte_level_words(definition.decode())
+    assert piece_encoding.piece_encoder(model) is piece_encoding.piece_encoder(bytes(bytearray(model)))
+
+
 @pytest.mark.parametrize("rule,trims", [(None, False), ("nmt_nfkc", True), ("nfkc_cf", False)])
 def test_piece_ids_and_spans(rule, trims):
     spec = format_.ModelProto.FromString(tokenizer_file("piece_bpe_32k.model"))
